@@ -56,10 +56,15 @@ def previous_position(
     lat: str = "lat",
     lon: str = "lon",
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    tie_breakers: list[str] | None = None,
 ) -> DataFrame:
-    """Add ``lat_previous``, ``lon_previous`` and ``datetime_previous``."""
+    """Add ``lat_previous``, ``lon_previous`` and ``datetime_previous``.
+
+    Rows are ordered by time, latitude, longitude, then ``tie_breakers``.
+    """
+    order = ["datetime", lat, lon] + list(tie_breakers or [])
     out = with_previous(
-        positions, key, "datetime", ["datetime", lat, lon], ["datetime", lat, lon],
+        positions, key, "datetime", order, ["datetime", lat, lon],
         bucket_seconds=bucket_seconds,
     )
     return (
@@ -77,6 +82,7 @@ def movement_steps(
     metric: str = "planar",
     max_speed: float = MAX_SPEED,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    tie_breakers: list[str] | None = None,
 ) -> DataFrame:
     """Add previous position, ``time_delta``, ``dist_delta`` and ``is_valid_coord``.
 
@@ -86,7 +92,7 @@ def movement_steps(
     distance in metres (``metric='haversine'``), 0.0 on the first row.
     ``is_valid_coord`` is ``dist_delta <= time_delta * max_speed``.
     """
-    out = previous_position(positions, key, lat, lon, bucket_seconds)
+    out = previous_position(positions, key, lat, lon, bucket_seconds, tie_breakers)
     prev_secs = F.coalesce(epoch_seconds("datetime_previous"), F.lit(0).cast("long"))
     time_delta = (epoch_seconds("datetime") - prev_secs).cast("long")
     if metric == "planar":
