@@ -261,7 +261,9 @@ def workday_export_job(spark: SparkSession, folder: str) -> DataFrame:
 def write_workday_export(records: DataFrame, input_path: str) -> str:
     """Write the workday rows as header CSV to ``<input>-workdays``; fail if it exists."""
     target = input_path.rstrip("/") + "-workdays"
-    workday_export_rows(records).write.mode("errorifexists").option("header", "true").csv(target)
+    from cdrscope.sources.csv_io import WRITE_OPTIONS
+
+    workday_export_rows(records).write.mode("errorifexists").options(**WRITE_OPTIONS).csv(target)
     return target
 
 

@@ -19,18 +19,33 @@ _TEXT_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "false",
     "mode": "PERMISSIVE",
+    # An unquoted empty field is NULL and a quoted "" is empty text. Spark
+    # compares every field with nullValue, so it must be a text that never
+    # occurs (NUL) for "" to survive as empty text.
+    "nullValue": "\u0000",
+    "emptyValue": "",
 }
 
 
-def csv_scan(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+# Text is written as it is: no trimming of blanks (Spark trims by default).
+WRITE_OPTIONS = {
+    "header": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
+def csv_scan(spark: SparkSession, paths: str | list[str], delivery_columns: bool = True) -> DataFrame:
     """Read header CSV files with every column as text.
 
-    Files that carry no ``file_name`` column get the name of the file each
-    row came from, and files without ``received_at`` get the file's
-    modification time as the arrival time. A ``received_at`` column in the
-    files is read as a timestamp.
+    With ``delivery_columns``, files that carry no ``file_name`` column get
+    the name of the file each row came from, and files without
+    ``received_at`` get the file's modification time as the arrival time;
+    a ``received_at`` column in the files is read as a timestamp.
     """
     df = spark.read.options(**_TEXT_OPTIONS).csv(paths)
+    if not delivery_columns:
+        return df
     names = {c.lower() for c in df.columns}
     if "file_name" not in names:
         df = df.withColumn("file_name", F.col("_metadata.file_name"))
@@ -48,4 +63,4 @@ def csv_sink(df: DataFrame, path: str, mode: str = "errorifexists", single_file:
     repartitions to one task first (for small results meant for people).
     """
     out = df.repartition(1) if single_file else df
-    out.write.mode(mode).option("header", "true").csv(path)
+    out.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
