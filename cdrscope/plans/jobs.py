@@ -334,6 +334,13 @@ def elbow_select_job(spark: SparkSession, folder: str) -> DataFrame:
     return kmeans.elbow_select(cost_curve_job(spark, folder), KEY)
 
 
+def subscriber_gaussian_mixture_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per subscriber: a three-component Gaussian mixture over readable positions."""
+    from cdrscope.operators.mixture import subscriber_mixtures
+
+    return subscriber_mixtures(clusters.valid_positions(_records(spark, folder)))
+
+
 def kmeans_cost_job(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """k-means cost of all geo points together."""
     return clusters.kmeans_cost(_records(spark, folder), k)
