@@ -13,6 +13,30 @@ DISTINCT_RSD = 0.01
 # Rank accuracy of the quantile sketch: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10000
 QUANTILES = [0.5, 0.9, 0.99]
+# Below this estimate a group is counted exactly: at small counts a single
+# register collision in the sketch is already several percent of the count.
+EXACT_BELOW = 10_000
+
+
+def distinct_estimate(rows: DataFrame, groups: list[str], key: str, alias: str,
+                      exact_below: int = EXACT_BELOW) -> DataFrame:
+    """Distinct ``key`` values per group: a sketch, made exact for small groups.
+
+    Large groups keep the HyperLogLog++ estimate (about 1% error). Groups
+    whose estimate is under ``exact_below`` are recounted exactly from their
+    distinct (group, key) pairs, which are few by definition.
+    """
+    sketch = rows.groupBy(*groups).agg(
+        F.approx_count_distinct(key, DISTINCT_RSD).alias("_est")
+    )
+    small = sketch.where(F.col("_est") < exact_below).select(*groups)
+    exact = (
+        rows.join(small, groups, "left_semi")
+        .groupBy(*groups).agg(F.count_distinct(key).alias("_exact"))
+    )
+    return sketch.join(exact, groups, "left").select(
+        *groups, F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias(alias)
+    )
 
 
 def weekly_subscribers(records: DataFrame, key: str = KEY) -> DataFrame:
@@ -22,9 +46,7 @@ def weekly_subscribers(records: DataFrame, key: str = KEY) -> DataFrame:
     rows = records.where(F.col(key).isNotNull() & ts.isNotNull()).select(
         year.alias("week_year"), week.alias("year_week"), key
     )
-    return rows.groupBy("week_year", "year_week").agg(
-        F.approx_count_distinct(key, DISTINCT_RSD).cast("double").alias("subscribers_estimate")
-    )
+    return distinct_estimate(rows, ["week_year", "year_week"], key, "subscribers_estimate")
 
 
 def app_users(requests: DataFrame, key: str = KEY) -> DataFrame:
@@ -32,9 +54,7 @@ def app_users(requests: DataFrame, key: str = KEY) -> DataFrame:
     rows = requests.where(F.col(key).isNotNull()).select(
         F.lower("app_bundle").alias("app_bundle"), key
     )
-    return rows.groupBy("app_bundle").agg(
-        F.approx_count_distinct(key, DISTINCT_RSD).cast("double").alias("users_estimate")
-    )
+    return distinct_estimate(rows, ["app_bundle"], key, "users_estimate")
 
 
 def total_quantiles(profile: DataFrame, column: str = "total") -> DataFrame:
