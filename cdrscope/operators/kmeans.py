@@ -64,6 +64,20 @@ def _split_by_size(points: DataFrame, key: str, max_group_points: int):
     )
 
 
+def spread_by_key(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition by key into a fixed number of partitions.
+
+    Weighted points are small but fitting them is compute-heavy; adaptive
+    execution would coalesce their few bytes into one task. An explicit
+    partition count keeps the fits spread over the cluster, and the grouped
+    stage reuses this partitioning without another shuffle.
+    """
+    spark = df.sparkSession
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                spark.sparkContext.defaultParallelism)
+    return df.repartition(parts, key)
+
+
 def _small_group_costs(points: DataFrame, key: str, features: list[str], weight: str,
                        ks: list[int], max_rounds: int) -> DataFrame:
     key_type = points.schema[key].dataType
@@ -77,7 +91,7 @@ def _small_group_costs(points: DataFrame, key: str, features: list[str], weight:
     def fit(pdf):
         return body(pdf, key, features, weight, ks, max_rounds)
 
-    return points.groupBy(key).applyInPandas(fit, schema)
+    return spread_by_key(points, key).groupBy(key).applyInPandas(fit, schema)
 
 
 def _sqdist(point: Column, centre: Column) -> Column:
@@ -195,10 +209,24 @@ def _large_group_costs(points: DataFrame, key: str, features: list[str], weight:
 
 def group_costs(points: DataFrame, key: str, features: list[str], weight: str = "weight",
                 ks: list[int] | None = None, max_rounds: int = MAX_ROUNDS,
-                max_group_points: int = MAX_GROUP_POINTS) -> DataFrame:
-    """(key, k, cost) for every key of weighted points and every k in ``ks``."""
+                max_group_points: int | None = MAX_GROUP_POINTS) -> DataFrame:
+    """(key, k, cost) for every key of weighted points and every k in ``ks``.
+
+    ``max_group_points=None`` states that no key can have more points than
+    one task handles (behaviour points: at most one per week), which skips
+    the size check. Otherwise the weighted points are checkpointed once, so
+    the size check and the fits read that small table instead of
+    recomputing it from the raw rows.
+    """
     ks = list(ks or K_VALUES)
-    small, large = _split_by_size(points, key, max_group_points)
+    if max_group_points is None:
+        small, large = points, None
+    else:
+        from cdrscope.session import checkpoint_root
+
+        checkpoint_root(points.sparkSession)
+        points = points.checkpoint()
+        small, large = _split_by_size(points, key, max_group_points)
     out = _small_group_costs(small, key, features, weight, ks, max_rounds)
     if large is not None:
         out = out.unionByName(_large_group_costs(large, key, features, weight, ks, max_rounds))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cdrscope.operators import em
-from cdrscope.operators.kmeans import MAX_GROUP_POINTS, weighted_points
+from cdrscope.operators.kmeans import MAX_GROUP_POINTS, spread_by_key, weighted_points
 from cdrscope.sources.tables import KEY
 
 cloudpickle.register_pickle_by_value(em)
@@ -81,7 +81,7 @@ def subscriber_mixtures(positions: DataFrame, k: int = COMPONENTS, max_iter: int
         small = points.join(F.broadcast(points.sparkSession.createDataFrame(
             [(x,) for x in large], T.StructType([T.StructField(KEY, points.schema[KEY].dataType)]))),
             KEY, "left_anti")
-    out = small.groupBy(KEY).applyInPandas(fit, schema)
+    out = spread_by_key(small, KEY).groupBy(KEY).applyInPandas(fit, schema)
     if large:
         out = reduce(DataFrame.unionByName, [out] + [_large_fit(points, s, k, max_iter) for s in large])
     return out

@@ -109,7 +109,12 @@ def behaviour_points(records: DataFrame, by_year: bool = False, key: str = KEY)
 
 
 def behaviour_cost_curves(records: DataFrame, by_year: bool = False, key: str = KEY, **opts) -> DataFrame:
-    """Per subscriber and k = 2..6: cost and drop on weekly activity vectors."""
+    """Per subscriber and k = 2..6: cost and drop on weekly activity vectors.
+
+    A subscriber has at most one point per week (53 a year), so every
+    subscriber fits in one task and no size check is needed.
+    """
+    opts.setdefault("max_group_points", None)
     costs = kmeans.group_costs(behaviour_points(records, by_year, key), key, PROFILE_COLUMNS, **opts)
     return kmeans.cost_curve(costs, key)
 
