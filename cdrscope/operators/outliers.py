@@ -6,8 +6,9 @@ and population standard deviation per axis (an axis with zero deviation adds
 are outliers, so at most a tenth of a subscriber's rows are marked and tied
 scores share the flag.
 
-The threshold is found on distinct scores with their multiplicity, so a
-subscriber's repeated positions collapse before the running count.
+The threshold is an exact order statistic found in two steps (value bins,
+then the one bin holding the rank), so even a subscriber with a large share
+of all rows never has all its scores sorted in one task.
 """
 
 from __future__ import annotations
@@ -37,22 +38,43 @@ def gaussian_scores(positions: DataFrame, key: str = KEY, lat: str = "lat", lon:
     return scored.withColumn("score", z2(lat, "_mlat", "_slat") + z2(lon, "_mlon", "_slon"))
 
 
+def _kth_smallest(scored: DataFrame, key: str, rank: F.Column, bins: int) -> DataFrame:
+    """Per key, the score of the given rank (1-based, ascending), exactly.
+
+    Scores are first counted in ``bins`` equal-width bins per key (a grouped
+    count with map-side partial aggregation), the bin holding the rank is
+    found from cumulative bin counts, and only that bin's distinct scores
+    are sorted. No task sorts all scores of a key.
+    """
+    bounds = scored.groupBy(key).agg(F.min("score").alias("_lo"), F.max("score").alias("_hi"),
+                                     F.first(rank).alias("_rank"))
+    width = (F.col("_hi") - F.col("_lo")) / F.lit(bins)
+    binned = scored.join(bounds, key).withColumn(
+        "_bin",
+        F.when(width > 0, F.least(F.floor((F.col("score") - F.col("_lo")) / width), F.lit(bins - 1)))
+        .otherwise(F.lit(0)).cast("int"),
+    )
+    per_bin = binned.groupBy(key, "_bin").agg(F.count(F.lit(1)).alias("_c"), F.first("_rank").alias("_rank"))
+    upto = Window.partitionBy(key).orderBy("_bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    per_bin = per_bin.withColumn("_cum", F.sum("_c").over(upto))
+    target = per_bin.where(F.col("_cum") >= F.col("_rank")).groupBy(key).agg(
+        F.min_by(F.struct("_bin", (F.col("_rank") - F.col("_cum") + F.col("_c")).alias("_within")), "_bin").alias("_t")
+    ).select(key, F.col("_t._bin").alias("_bin"), F.col("_t._within").alias("_within"))
+    in_bin = binned.join(target, [key, "_bin"]).groupBy(key, "_bin", "score").agg(
+        F.count(F.lit(1)).alias("_c"), F.first("_within").alias("_within"))
+    upto_score = Window.partitionBy(key, "_bin").orderBy("score").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    in_bin = in_bin.withColumn("_cum", F.sum("_c").over(upto_score))
+    return in_bin.where(F.col("_cum") >= F.col("_within")).groupBy(key).agg(F.min("score").alias("_s"))
+
+
 def mark_outliers(positions: DataFrame, key: str = KEY, lat: str = "lat", lon: str = "lon",
-                  keep_share: float = KEEP_SHARE) -> DataFrame:
+                  keep_share: float = KEEP_SHARE, bins: int = 1024) -> DataFrame:
     """Add ``score`` and ``is_outlier`` to each position row."""
     scored = gaussian_scores(positions, key, lat, lon)
-    distinct = scored.groupBy(key, "score").agg(
-        F.count(F.lit(1)).alias("_c"), F.first("_n").alias("_n")
-    )
-    running = Window.partitionBy(key).orderBy("score").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
     # Exact decimal product: ceil(70 * 0.9) in doubles would be 64.
     rank_needed = F.ceil(F.col("_n") * F.lit(str(keep_share)).cast("decimal(12,6)"))
-    with_cum = distinct.withColumn("_cum", F.sum("_c").over(running))
-    threshold = with_cum.where(F.col("_cum") >= rank_needed).groupBy(key).agg(
-        F.min("score").alias("_s")
-    )
+    threshold = _kth_smallest(scored, key, rank_needed, bins)
     out = scored.join(threshold, key)
     return out.withColumn("is_outlier", F.col("score") > F.col("_s")).drop(
         "_mlat", "_slat", "_mlon", "_slon", "_n", "_s"

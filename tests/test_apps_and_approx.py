@@ -74,3 +74,11 @@ def test_mixture_weights(spark, data_dir):
         sums = mix.groupBy("hash_number_A").agg(F.sum("weight").alias("w")).collect()
         assert sums and all(abs(r["w"] - 1.0) < 1e-6 for r in sums)
         assert mix.where((F.col("var_lat") < 0) | (F.col("var_lon") < 0)).count() == 0
+
+
+def test_outlier_threshold_does_not_depend_on_bins(spark, data_dir):
+    positions = clusters.valid_positions(call_records(spark, f"{data_dir}/odd"))
+    cols = ["hash_number_A", "lat", "lon", "score", "is_outlier"]
+    coarse = mark_outliers(positions, bins=3).select(*cols)
+    fine = mark_outliers(positions).select(*cols)
+    assert coarse.exceptAll(fine).count() == 0 and fine.exceptAll(coarse).count() == 0
