@@ -80,6 +80,34 @@ def latest_per_group(versions: DataFrame, group: list[str]) -> DataFrame:
     return kept.select(*[F.col(f"v.`{c}`").alias(c) for c in versions.columns if c != BATCH])
 
 
+def write_replacing(rows: DataFrame, markers: DataFrame, folder: str, batch_id: int) -> None:
+    """Write a batch's rows and its replace-from markers (key, ``_from``).
+
+    A marker says: from this time on, this batch's rows for the key replace
+    every row written for the key by earlier batches.
+    """
+    write_batch(rows, f"{folder}/rows", batch_id)
+    write_batch(markers, f"{folder}/markers", batch_id)
+
+
+def current_rows(spark: SparkSession, folder: str, key: str, time: str,
+                 schema: T.StructType, marker_schema: T.StructType) -> DataFrame:
+    """Rows not replaced by a later batch's marker for their key.
+
+    A row written by batch b at time t is current unless a batch b' > b
+    wrote a marker for the same key with ``_from <= t``.
+    """
+    rows = read_batches(spark, f"{folder}/rows", schema).alias("r")
+    markers = read_batches(spark, f"{folder}/markers", marker_schema).alias("m")
+    replaced = (
+        (F.col(f"r.{key}") == F.col(f"m.{key}"))
+        & (F.col(f"m.{BATCH}") > F.col(f"r.{BATCH}"))
+        & (F.col("m._from") <= F.col(f"r.{time}"))
+    )
+    kept = rows.join(markers, replaced, "left_anti")
+    return kept.select(*[F.col(f"r.`{c}`").alias(c) for c in schema.fieldNames()])
+
+
 def semi_join_keys(rows: DataFrame, keys: DataFrame, key: str, broadcast_limit: int = 1_000_000) -> DataFrame:
     """Rows whose key is among ``keys``; the key list is broadcast while small."""
     small = keys.limit(broadcast_limit + 1).count() <= broadcast_limit

@@ -13,6 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cdrscope.operators import activity, dedup, movement
 from cdrscope.operators import sessions as session_ops
@@ -23,12 +24,14 @@ from cdrscope.sources.typed import route_records
 from cdrscope.streaming.common import (
     BATCH,
     StreamFolders,
+    current_rows,
     latest_per_group,
     read_batches,
     record_stream,
     run_to_end,
     semi_join_keys,
     write_batch,
+    write_replacing,
 )
 
 
@@ -153,23 +156,111 @@ def keyed_table(spark: SparkSession, work_folder: str) -> DataFrame:
     return latest_per_group(spark.read.parquet(folders.table("result")), [KEY])
 
 
-def run_sessions(spark: SparkSession, input_folder: str, work_folder: str, **source) -> None:
-    """Sessions with a 300-second gap; late rows may extend or merge sessions."""
-    _run_keyed(spark, input_folder, work_folder, session_ops.timed_events,
-               session_ops.sessions, **source)
+MOVEMENT_COLUMNS = [
+    KEY, "datetime", "lat", "lon", "lat_previous", "lon_previous",
+    "time_delta", "dist_delta", "is_valid_coord",
+]
+SESSION_COLUMNS = [KEY, "session_start", "session_end", "events"]
+
+
+def _marker_schema(key_type) -> T.StructType:
+    return T.StructType([T.StructField(KEY, key_type), T.StructField("_from", T.TimestampType())])
+
+
+def _history(spark: SparkSession, folder: str, schema: T.StructType, batch_id: int,
+             keys: DataFrame) -> DataFrame:
+    stored = read_batches(spark, folder, schema).where(F.col(BATCH) <= batch_id).drop(BATCH)
+    return semi_join_keys(stored, keys, KEY)
 
 
 def run_movement(spark: SparkSession, input_folder: str, work_folder: str, **source) -> None:
-    """Movement validation; a late row takes its place in event-time order."""
+    """Movement validation; a late row takes its place in event-time order.
+
+    Per subscriber with new rows, only rows from its earliest new event on
+    are recomputed, seeded with the one stored row just before it (found by
+    aggregation); they replace the earlier output from that time on. Old
+    history is read but never re-sorted.
+    """
+    use_utc(spark)
+    folders = StreamFolders(work_folder)
+    history_folder = folders.table("history")
+    stream = record_stream(spark, input_folder, **source)
+    empty = spark.createDataFrame([], stream.schema)
+    pos_schema = movement.timed_positions(empty).schema
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        write_batch(movement.timed_positions(batch), history_folder, batch_id)
+        new = spark.read.parquet(f"{history_folder}/{BATCH}={batch_id}")
+        cut = new.groupBy(KEY).agg(F.min("datetime").alias("_from"))
+        hist = _history(spark, history_folder, pos_schema, batch_id, cut.select(KEY)).join(cut, KEY)
+        tail = hist.where(F.col("datetime") >= F.col("_from")).select(
+            KEY, "datetime", "lat", "lon", F.lit(False).alias("_anchor"))
+        before = hist.where(F.col("datetime") < F.col("_from")).groupBy(KEY).agg(
+            F.max(F.struct("datetime", "lat", "lon")).alias("_a"))
+        anchor = before.select(KEY, "_a.datetime", "_a.lat", "_a.lon", F.lit(True).alias("_anchor"))
+        steps = movement.movement_steps(tail.unionByName(anchor)).where(~F.col("_anchor"))
+        write_replacing(steps.select(*MOVEMENT_COLUMNS), cut, folders.table("movement"), batch_id)
+
+    _start(stream, folders, each)
 
-    def compute(positions: DataFrame) -> DataFrame:
-        steps = movement.movement_steps(positions)
-        return steps.select(
-            KEY, "datetime", "lat", "lon", "lat_previous", "lon_previous",
-            "time_delta", "dist_delta", "is_valid_coord",
-        )
 
-    _run_keyed(spark, input_folder, work_folder, movement.timed_positions, compute, **source)
+def movement_table(spark: SparkSession, work_folder: str) -> DataFrame:
+    """The current movement validation rows."""
+    folders = StreamFolders(work_folder)
+    rows = spark.read.parquet(f"{folders.table('movement')}/rows")
+    schema = T.StructType([f for f in rows.schema.fields if f.name != BATCH])
+    return current_rows(spark, folders.table("movement"), KEY, "datetime", schema,
+                        _marker_schema(schema[KEY].dataType))
+
+
+def run_sessions(spark: SparkSession, input_folder: str, work_folder: str, **source) -> None:
+    """Sessions with a 300-second gap; late rows may extend or merge sessions.
+
+    Per subscriber with new events, sessions are rebuilt from a cut: the
+    earliest new event, or, when that event is within the gap of the stored
+    event before it, the start of that event's current session. Rebuilt
+    sessions replace all earlier output of the subscriber from the cut on.
+    """
+    use_utc(spark)
+    folders = StreamFolders(work_folder)
+    history_folder = folders.table("history")
+    out_folder = folders.table("sessions")
+    stream = record_stream(spark, input_folder, **source)
+    ev_schema = session_ops.timed_events(spark.createDataFrame([], stream.schema)).schema
+    markers_schema = _marker_schema(ev_schema[KEY].dataType)
+    gap = session_ops.SESSION_GAP_SECONDS
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        write_batch(session_ops.timed_events(batch), history_folder, batch_id)
+        new = spark.read.parquet(f"{history_folder}/{BATCH}={batch_id}")
+        first = new.groupBy(KEY).agg(F.min("event_time").alias("_first"))
+        hist = _history(spark, history_folder, ev_schema, batch_id, first.select(KEY)).join(first, KEY)
+        last_before = hist.where(F.col("event_time") < F.col("_first")).groupBy(KEY).agg(
+            F.max("event_time").alias("_last"))
+        joins = first.join(last_before, KEY, "left").where(
+            F.unix_timestamp("_first") - F.unix_timestamp("_last") <= gap)
+        sessions_schema = T.StructType([
+            T.StructField(KEY, ev_schema[KEY].dataType), T.StructField("session_start", T.TimestampType()),
+            T.StructField("session_end", T.TimestampType()), T.StructField("events", T.LongType())])
+        current = current_rows(spark, out_folder, KEY, "session_start", sessions_schema, markers_schema)
+        open_start = current.join(joins, KEY).where(F.col("session_start") <= F.col("_last")).groupBy(KEY).agg(
+            F.max("session_start").alias("_open"))
+        cut = first.join(open_start, KEY, "left").select(
+            KEY, F.coalesce("_open", "_first").alias("_from"))
+        tail = hist.drop("_first").join(cut, KEY).where(F.col("event_time") >= F.col("_from"))
+        rebuilt = session_ops.sessions(tail.select(KEY, "event_time"))
+        write_replacing(rebuilt.select(*SESSION_COLUMNS), cut, out_folder, batch_id)
+
+    _start(stream, folders, each)
+
+
+def sessions_table(spark: SparkSession, work_folder: str) -> DataFrame:
+    """The current sessions."""
+    folders = StreamFolders(work_folder)
+    rows = spark.read.parquet(f"{folders.table('sessions')}/rows")
+    schema = T.StructType([f for f in rows.schema.fields if f.name != BATCH])
+    return current_rows(spark, folders.table("sessions"), KEY, "session_start", schema,
+                        _marker_schema(schema[KEY].dataType))
 
 
 def run_geo_incremental(spark: SparkSession, input_folder: str, work_folder: str, **source) -> None:
