@@ -71,25 +71,42 @@ def ingest_table(spark: SparkSession, work_folder: str, name: str = "typed") ->
 
 # De-duplication across files.
 
+DATE_BUCKETS = 4096
+
+
+def _date_bucket() -> F.Column:
+    """Bucket of the event date text (its first seven characters).
+
+    Copies of a record share all delivered columns, so they share this
+    bucket; a batch only has to look at the buckets of its own dates.
+    """
+    return F.pmod(F.xxhash64(F.substring("event_start_date", 1, 7)), F.lit(DATE_BUCKETS)).cast("int")
+
+
 def run_dedup(spark: SparkSession, input_folder: str, work_folder: str, **source) -> None:
     """Append each distinct record once, at its first arrival.
 
     Within a micro-batch the earliest copy is chosen exactly; records
     already emitted by earlier batches are then removed with an anti-join
-    on all 21 delivered columns (NULL equal to NULL).
+    on all 21 delivered columns (NULL equal to NULL). Emitted records are
+    stored by event-date bucket, so the anti-join reads only the buckets of
+    the dates in the batch instead of the whole history.
     """
     use_utc(spark)
     folders = StreamFolders(work_folder)
     out = folders.table("records")
     stream = record_stream(spark, input_folder, **source)
-    schema = stream.schema
+    stored_schema = T.StructType(stream.schema.fields + [T.StructField("_bucket", T.IntegerType())])
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        first = dedup.first_arrivals(batch)
-        seen = read_batches(spark, out, schema).where(F.col(BATCH) < batch_id)
-        cond = [first[c].eqNullSafe(seen[c]) for c in DELIVERED_COLUMNS]
+        first = dedup.first_arrivals(batch).withColumn("_bucket", _date_bucket()).persist()
+        buckets = [r[0] for r in first.select("_bucket").distinct().collect()]
+        seen = read_batches(spark, out, stored_schema).where(
+            (F.col(BATCH) < batch_id) & F.col("_bucket").isin(buckets))
+        cond = [first[c].eqNullSafe(seen[c]) for c in DELIVERED_COLUMNS + ["_bucket"]]
         new = first.join(seen, cond, "left_anti")
-        write_batch(new, out, batch_id)
+        new.write.mode("overwrite").partitionBy("_bucket").parquet(f"{out}/{BATCH}={batch_id}")
+        first.unpersist()
 
     _start(stream, folders, each)
 
