@@ -296,12 +296,27 @@ def geo_clusters_job(spark: SparkSession, folder: str) -> DataFrame:
     return clusters.geo_clusters(_records(spark, folder))
 
 
-def write_geo_clusters(spark: SparkSession, input_path: str, output_path: str) -> None:
-    """Read call records from ``input_path`` (Parquet) and write the result as CSV."""
-    from cdrscope.sources.csv_io import csv_sink
+def read_delivered(spark: SparkSession, input_path: str, input_format: str = "csv") -> DataFrame:
+    """Delivered call records: header CSV files (every column text) or Parquet."""
+    from cdrscope.sources.csv_io import csv_scan
 
     use_utc(spark)
-    csv_sink(clusters.geo_clusters(spark.read.parquet(input_path)), output_path)
+    if input_format == "csv":
+        return csv_scan(spark, input_path)
+    if input_format == "parquet":
+        return spark.read.parquet(input_path)
+    raise ValueError(f"unknown input format: {input_format}")
+
+
+def write_geo_clusters(spark: SparkSession, input_path: str, output_path: str,
+                       input_format: str = "csv") -> None:
+    """Geo clusters from delivered records at ``input_path``, written as header CSV.
+
+    Fails if ``output_path`` exists.
+    """
+    from cdrscope.sources.csv_io import csv_sink
+
+    csv_sink(clusters.geo_clusters(read_delivered(spark, input_path, input_format)), output_path)
 
 
 def geo_clusters_drop_invalid_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -351,12 +366,15 @@ def behaviour_clusters_job(spark: SparkSession, folder: str) -> DataFrame:
     return clusters.behaviour_clusters(_records(spark, folder))
 
 
-def write_behaviour_clusters(spark: SparkSession, input_path: str, output_path: str) -> None:
-    """Read call records from ``input_path`` (Parquet) and write the result as CSV."""
+def write_behaviour_clusters(spark: SparkSession, input_path: str, output_path: str,
+                             input_format: str = "csv") -> None:
+    """Behaviour clusters from delivered records at ``input_path``, written as header CSV.
+
+    Fails if ``output_path`` exists.
+    """
     from cdrscope.sources.csv_io import csv_sink
 
-    use_utc(spark)
-    csv_sink(clusters.behaviour_clusters(spark.read.parquet(input_path)), output_path)
+    csv_sink(clusters.behaviour_clusters(read_delivered(spark, input_path, input_format)), output_path)
 
 
 def behaviour_clusters_by_year_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from cdrscope.operators import apps, approx
@@ -82,3 +84,15 @@ def test_outlier_threshold_does_not_depend_on_bins(spark, data_dir):
     coarse = mark_outliers(positions, bins=3).select(*cols)
     fine = mark_outliers(positions).select(*cols)
     assert coarse.exceptAll(fine).count() == 0 and fine.exceptAll(coarse).count() == 0
+
+
+def test_hashed_tf_keeps_every_request(spark, data_dir):
+    counts = apps.app_usage_counts(ad_requests(spark, f"{data_dir}/odd"))
+    hashed = apps.app_usage_hashed_tfidf(counts)
+    per_sub = counts.groupBy("hash_number_A").agg(F.sum("requests").alias("n"))
+    hashed_sub = hashed.groupBy("hash_number_A").agg(F.sum("tf").alias("n"))
+    assert per_sub.exceptAll(hashed_sub).count() == 0
+    assert hashed.where((F.col("bucket") < 0) | (F.col("bucket") >= apps.HASH_BUCKETS)).count() == 0
+    n = counts.select("hash_number_A").distinct().count()
+    for r in hashed.groupBy("bucket").agg(F.count(F.lit(1)).alias("df"), F.first("idf").alias("idf")).collect():
+        assert r["idf"] == pytest.approx(math.log((n + 1) / (r["df"] + 1)))

@@ -153,3 +153,20 @@ def test_kmeans_cost_matches_python(spark, data_dir):
     pts = [(r["lat"], r["lon"]) for r in clusters.geo_positions(records).collect()]
     assert got["k"] == 4
     assert got["cost"] == pytest.approx(_python_costs(pts, ks=(4,))[0], rel=1e-9, abs=1e-9)
+
+
+def test_cost_curves_on_tables_match_python(spark, data_dir):
+    from cdrscope.operators.activity import PROFILE_COLUMNS, weekly_profile
+
+    records = call_records(spark, f"{data_dir}/sf0.001")
+    geo = clusters.geo_positions(records).collect()
+    curve = {(r[0], r["k"]): r["cost"] for r in clusters.geo_cost_curve(clusters.geo_positions(records)).collect()}
+    keys = sorted({r[0] for r in geo})
+    for key in keys:
+        want = _python_costs([(r["lat"], r["lon"]) for r in geo if r[0] == key])
+        assert [curve[(key, k)] for k in range(2, 7)] == pytest.approx(want, rel=1e-9, abs=1e-9)
+    prof = weekly_profile(records).where("hash_number_A is not null").collect()
+    beh = {(r[0], r["k"]): r["cost"] for r in clusters.behaviour_cost_curves(records).collect()}
+    for key in sorted({r[0] for r in prof}):
+        pts = [tuple(float(r[c]) for c in PROFILE_COLUMNS) for r in prof if r[0] == key]
+        assert [beh[(key, k)] for k in range(2, 7)] == pytest.approx(_python_costs(pts), rel=1e-9, abs=1e-9)

@@ -82,3 +82,19 @@ def test_dedup_law(spark, data_dir):
     assert out.count() == records.select(*DELIVERED_COLUMNS).distinct().count()
     once = ads.ad_requests_once(ad_requests(spark, f"{data_dir}/odd"))
     assert once.count() == once.select("request_id").distinct().count()
+
+
+def test_feature_jobs_from_delivered_csv(spark, data_dir):
+    root = tempfile.mkdtemp(prefix="cdrscope-cli-")
+    source = f"{root}/delivered"
+    call_records(spark, f"{data_dir}/sf0.001").write.options(
+        header="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false").csv(source)
+    jobs.write_geo_clusters(spark, source, f"{root}/geo")
+    back = csv_scan(spark, f"{root}/geo", delivery_columns=False)
+    want = jobs.geo_clusters_job(spark, f"{data_dir}/sf0.001")
+    assert back.count() == want.count()
+    assert back.columns == ["hash_number_A", "number_geo_clusters", "geo_cluster_error"]
+    jobs.write_behaviour_clusters(spark, f"{data_dir}/sf0.001/call_records.parquet", f"{root}/beh",
+                                  input_format="parquet")
+    with pytest.raises(AnalysisException):
+        jobs.write_behaviour_clusters(spark, source, f"{root}/beh")
