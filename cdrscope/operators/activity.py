@@ -27,14 +27,15 @@ PROFILE_COLUMNS = IN_COLUMNS + OUT_COLUMNS + TOTAL_COLUMNS + ["in_total", "out_t
 def working_week_rows(
     df: DataFrame,
     time_text: str = "event_start_date",
-    week_rule: str = "iso",
+    week_rule: str | tuple[int, int] = "iso",
 ) -> DataFrame:
     """Rows kept for weekly activity, with ``weekday`` and week columns.
 
     Keeps rows with both coordinates valid, a readable event time and an ISO
     weekday 1..5. ``week_rule`` is ``iso`` (week number only, so equal weeks
-    of different years merge), ``iso_year`` (ISO week-based year and week) or
-    ``us`` (Sunday-start weeks, week 1 holds 1 January, with its year).
+    of different years merge), ``iso_year`` (ISO week-based year and week),
+    ``us`` (Sunday-start weeks, week 1 holds 1 January, with its year), or a
+    pair ``(first_day, min_days)`` for any other locale's rule, with its year.
     """
     ts = parse_event_time(time_text)
     df = valid_coordinates(df).withColumn("_event_time", ts)
@@ -44,8 +45,9 @@ def working_week_rows(
     elif week_rule == "iso_year":
         year, week = week_fields("_event_time", 1, 4)
         df = df.withColumn("week_year", year).withColumn("year_week", week)
-    elif week_rule == "us":
-        year, week = week_fields("_event_time", 7, 1)
+    elif week_rule == "us" or isinstance(week_rule, tuple):
+        first_day, min_days = (7, 1) if week_rule == "us" else week_rule
+        year, week = week_fields("_event_time", first_day, min_days)
         df = df.withColumn("week_year", year).withColumn("year_week", week)
     else:
         raise ValueError(f"unknown week rule: {week_rule}")
@@ -69,7 +71,7 @@ def weekly_profile(
     df: DataFrame,
     key: str = KEY,
     direction: str = "network_service_direction",
-    week_rule: str = "iso",
+    week_rule: str | tuple[int, int] = "iso",
 ) -> DataFrame:
     """Per subscriber and week: 18 counts of incoming/outgoing events.
 

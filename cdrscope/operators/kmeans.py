@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cdrscope.operators import lloyd
+from cdrscope.session import cut_lineage
 
 cloudpickle.register_pickle_by_value(lloyd)
 
@@ -112,14 +113,11 @@ def _large_group_costs(points: DataFrame, key: str, features: list[str], weight:
                        ks: list[int], max_rounds: int) -> DataFrame:
     """Distributed version of :func:`lloyd.cost_curve` for oversized keys."""
     spark = points.sparkSession
-    from cdrscope.session import checkpoint_root
-
-    checkpoint_root(spark)
-    pts = points.select(
+    pts = cut_lineage(points.select(
         F.col(key), F.array(*[F.col(f).cast("double") for f in features]).alias("_p"),
         F.col(weight).cast("double").alias("_w"),
-    ).checkpoint()
-    counts = pts.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).checkpoint()
+    ))
+    counts = cut_lineage(pts.groupBy(key).agg(F.count(F.lit(1)).alias("_n")))
     kmax = max(ks)
 
     def small_side(df: DataFrame) -> DataFrame:
@@ -130,7 +128,7 @@ def _large_group_costs(points: DataFrame, key: str, features: list[str], weight:
 
     # Farthest-first seeds: the smallest point, then repeatedly the point
     # farthest from its nearest seed, the smallest point on ties.
-    seeds = pts.groupBy(key).agg(F.array(F.min("_p")).alias("_seeds")).checkpoint()
+    seeds = cut_lineage(pts.groupBy(key).agg(F.array(F.min("_p")).alias("_seeds")))
     for _ in range(kmax - 1):
         scored = pts.join(small_side(seeds), key).withColumn("_d", _nearest(F.col("_p"), F.col("_seeds"))["d"])
         pick = scored.groupBy(key).agg(
@@ -138,20 +136,19 @@ def _large_group_costs(points: DataFrame, key: str, features: list[str], weight:
             F.min_by("_p", F.struct(-F.col("_d"), F.col("_p"))).alias("_next"),
             F.max("_d").alias("_far"),
         )
-        seeds = pick.select(
+        seeds = cut_lineage(pick.select(
             key,
             F.when(F.col("_far") > 0, F.concat("_seeds", F.array("_next")))
             .otherwise(F.col("_seeds")).alias("_seeds"),
-        ).checkpoint()
+        ))
 
     k_table = spark.createDataFrame([(k,) for k in ks], "k int")
-    state = (
+    state = cut_lineage(
         seeds.join(counts, key).crossJoin(F.broadcast(k_table))
         .where(F.col("k") < F.col("_n"))
         .select(key, "k", F.slice("_seeds", 1, F.col("k")).alias("_c"),
                 F.lit(None).cast("long").alias("_sig"), F.lit(False).alias("_done"),
                 F.lit(None).cast("double").alias("_cost"))
-        .checkpoint()
     )
     dims = len(features)
     for round_no in range(max_rounds + 1):
@@ -190,7 +187,7 @@ def _large_group_costs(points: DataFrame, key: str, features: list[str], weight:
             converged.alias("_done"),
             F.col("_round_cost").alias("_cost"),
         )
-        state = state.where(F.col("_done")).unionByName(updated).checkpoint()
+        state = cut_lineage(state.where(F.col("_done")).unionByName(updated))
 
     # Groups stopped by the round limit: cost against their last centres.
     open_groups = state.where(~F.col("_done"))
@@ -222,10 +219,7 @@ def group_costs(points: DataFrame, key: str, features: list[str], weight: str =
     if max_group_points is None:
         small, large = points, None
     else:
-        from cdrscope.session import checkpoint_root
-
-        checkpoint_root(points.sparkSession)
-        points = points.checkpoint()
+        points = cut_lineage(points)
         small, large = _split_by_size(points, key, max_group_points)
     out = _small_group_costs(small, key, features, weight, ks, max_rounds)
     if large is not None:

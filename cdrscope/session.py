@@ -46,3 +46,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, unused path under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """Checkpoint ``df`` to the checkpoint folder, computing it only once.
+
+    A reliable checkpoint runs its plan once to count and once more to write
+    the files; persisting first makes the second run read the first run's
+    blocks. The persisted copy is released once the files are written.
+    """
+    checkpoint_root(df.sparkSession)
+    kept = df.persist()
+    out = kept.checkpoint()
+    kept.unpersist()
+    return out

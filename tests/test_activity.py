@@ -87,3 +87,13 @@ def test_by_year_sums_to_profile(spark, data_dir):
         *[F.sum(c).cast("int").alias(c) for c in PROFILE_COLUMNS])
     assert merged.exceptAll(by_year.select(*merged.columns)).count() == 0
     assert by_year.select(*merged.columns).exceptAll(merged).count() == 0
+
+
+def test_week_rule_pairs(spark, data_dir):
+    records = call_records(spark, f"{data_dir}/sf0.01")
+    us = weekly_profile(records, week_rule="us")
+    pair = weekly_profile(records, week_rule=(7, 1))
+    assert us.exceptAll(pair).count() == 0 and pair.exceptAll(us).count() == 0
+    iso = weekly_profile(records, week_rule="iso_year")
+    iso_pair = weekly_profile(records, week_rule=(1, 4))
+    assert iso.exceptAll(iso_pair).count() == 0
