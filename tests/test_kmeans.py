@@ -170,3 +170,25 @@ def test_cost_curves_on_tables_match_python(spark, data_dir):
     for key in sorted({r[0] for r in prof}):
         pts = [tuple(float(r[c]) for c in PROFILE_COLUMNS) for r in prof if r[0] == key]
         assert [beh[(key, k)] for k in range(2, 7)] == pytest.approx(_python_costs(pts), rel=1e-9, abs=1e-9)
+
+
+def test_cluster_laws_on_odd_rows(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    records = call_records(spark, f"{data_dir}/odd")
+    geo = clusters.geo_clusters(records)
+    rows = geo.collect()
+    keys = [r[0] for r in rows]
+    assert None not in keys and len(keys) == len(set(keys))
+    assert all(3 <= r["number_geo_clusters"] <= 6 for r in rows)
+    distinct = clusters.position_weights(clusters.geo_positions(records)).groupBy("hash_number_A").agg(
+        F.count(F.lit(1)).alias("n"))
+    few = {r[0] for r in distinct.where("n <= 2").collect()}
+    for r in rows:
+        if r[0] in few:
+            assert (r["number_geo_clusters"], r["geo_cluster_error"]) == (6, 0.0)
+    beh = clusters.behaviour_clusters(records).collect()
+    assert all(3 <= r["number_beh_clusters"] <= 6 and r["beh_cluster_error"] >= 0 for r in beh)
+    feats = clusters.subscriber_features(records)
+    assert feats.count() == feats.select("hash_number_A").distinct().count()
+    assert feats.count() >= max(len(rows), len(beh))
