@@ -428,6 +428,18 @@ SELECT app_bundle, chi_square, rank FROM (
 ) WHERE rank <= 50
 """
 
+SUBSCRIBER_ACTIVITY_SUMMARY_SQL = f"""
+SELECT hash_number_A, count(*) AS events,
+  {", ".join(f"CAST(sum(CASE WHEN lower(event) = '{k}' THEN 1 ELSE 0 END) AS BIGINT) AS {k}_events" for k in ["call", "sms", "data", "mms"])},
+  count(DISTINCT hash_number_B) AS distinct_parties,
+  coalesce(sum(CASE WHEN regexp_full_match(call_duration_minutes, {_PLAIN})
+                    THEN CAST(call_duration_minutes AS DOUBLE) END), 0.0) AS call_minutes,
+  coalesce(sum(CASE WHEN regexp_full_match(data_volume_mb, {_PLAIN})
+                    THEN CAST(data_volume_mb AS DOUBLE) END), 0.0) AS data_mb,
+  coalesce(sum(CASE WHEN regexp_full_match(cost, {_PLAIN}) THEN CAST(cost AS DOUBLE) END), 0.0) AS total_cost
+FROM call_records WHERE hash_number_A IS NOT NULL GROUP BY hash_number_A
+"""
+
 # Job name -> SQL, for every job SQL can state.
 EXPECTED_SQL = {
     "decimal_text_check": DECIMAL_TEXT_CHECK_SQL,
@@ -470,4 +482,5 @@ EXPECTED_SQL = {
     "ad_active_devices": AD_ACTIVE_DEVICES_SQL,
     "seed_labels_load": SEED_LABELS_LOAD_SQL,
     "chi_square_top_apps": CHI_SQUARE_TOP_APPS_SQL,
+    "subscriber_activity_summary": SUBSCRIBER_ACTIVITY_SUMMARY_SQL,
 }

@@ -272,6 +272,13 @@ def call_sessions_job(spark: SparkSession, folder: str) -> DataFrame:
     return session_ops.sessions(session_ops.timed_events(_records(spark, folder)))
 
 
+def subscriber_activity_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per subscriber: events by kind, distinct other parties, minutes, MB and charges."""
+    from cdrscope.operators.summary import activity_summary
+
+    return activity_summary(_records(spark, folder))
+
+
 # Reports.
 
 def coordinate_quality_report_job(spark: SparkSession, folder: str) -> DataFrame:
