@@ -112,7 +112,6 @@ def _nearest(point: Column, centres: Column) -> Column:
 def _large_group_costs(points: DataFrame, key: str, features: list[str], weight: str,
                        ks: list[int], max_rounds: int) -> DataFrame:
     """Distributed version of :func:`lloyd.cost_curve` for oversized keys."""
-    spark = points.sparkSession
     pts = cut_lineage(points.select(
         F.col(key), F.array(*[F.col(f).cast("double") for f in features]).alias("_p"),
         F.col(weight).cast("double").alias("_w"),
@@ -142,9 +141,9 @@ def _large_group_costs(points: DataFrame, key: str, features: list[str], weight:
             .otherwise(F.col("_seeds")).alias("_seeds"),
         ))
 
-    k_table = spark.createDataFrame([(k,) for k in ks], "k int")
+    each_k = F.explode(F.array(*[F.lit(k) for k in ks])).alias("k")
     state = cut_lineage(
-        seeds.join(counts, key).crossJoin(F.broadcast(k_table))
+        seeds.join(counts, key).select("*", each_k)
         .where(F.col("k") < F.col("_n"))
         .select(key, "k", F.slice("_seeds", 1, F.col("k")).alias("_c"),
                 F.lit(None).cast("long").alias("_sig"), F.lit(False).alias("_done"),
@@ -198,7 +197,7 @@ def _large_group_costs(points: DataFrame, key: str, features: list[str], weight:
     )
     done = state.where(F.col("_done")).select(key, "k", F.col("_cost").alias("cost"))
     zero = (
-        counts.crossJoin(F.broadcast(k_table)).where(F.col("k") >= F.col("_n"))
+        counts.select("*", each_k).where(F.col("k") >= F.col("_n"))
         .select(key, "k", F.lit(0.0).alias("cost"))
     )
     return reduce(DataFrame.unionByName, [done, final_cost, zero])
