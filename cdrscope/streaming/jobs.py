@@ -281,16 +281,20 @@ def sessions_table(spark: SparkSession, work_folder: str) -> DataFrame:
 
 
 def run_geo_incremental(spark: SparkSession, input_folder: str, work_folder: str, **source) -> None:
-    """Geo clusters kept current by reclustering only subscribers with new rows."""
+    """Geo clusters kept current by reclustering only subscribers with new rows.
 
-    def prepare(records: DataFrame) -> DataFrame:
-        return clusters.geo_positions(records)
+    Each batch stores its positions already collapsed into weighted points,
+    so a refit reads one row per distinct position and batch, not every row.
+    """
+    from cdrscope.operators import kmeans
 
-    def compute(positions: DataFrame) -> DataFrame:
-        from cdrscope.operators import kmeans
+    def prepare(records: DataFrame) -> DataFrame:
+        return kmeans.weighted_points(clusters.geo_positions(records), KEY, clusters.GEO_FEATURES)
 
-        curve = clusters.geo_cost_curve(positions)
-        chosen = kmeans.elbow_select(curve, KEY)
+    def compute(stored: DataFrame) -> DataFrame:
+        points = stored.groupBy(KEY, *clusters.GEO_FEATURES).agg(F.sum("weight").alias("weight"))
+        costs = kmeans.group_costs(points, KEY, clusters.GEO_FEATURES)
+        chosen = kmeans.elbow_select(kmeans.cost_curve(costs, KEY), KEY)
         return chosen.select(
             KEY, F.col("k").cast("int").alias("number_geo_clusters"),
             F.col("cost").alias("geo_cluster_error"),
