@@ -37,12 +37,10 @@ def sessions(
 ) -> DataFrame:
     """One row per session: key, session_start, session_end, events."""
     rows = with_previous(events.select(key, time), key, time, [time], [time],
-                         bucket_seconds=bucket_seconds)
+                         bucket_seconds=bucket_seconds, keep_bucket=True)
     gap = F.unix_timestamp(F.col(time)) - F.unix_timestamp(F.col("prev_" + time))
     starts = F.when(F.col("prev_" + time).isNull() | (gap > gap_seconds), F.col(time))
     rows = rows.withColumn("_start", starts)
-    bucket = F.floor(F.unix_timestamp(F.col(time)) / F.lit(bucket_seconds)).cast("long")
-    rows = rows.withColumn("_bucket", bucket)
     running = Window.partitionBy(key, "_bucket").orderBy(time).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )

@@ -26,6 +26,7 @@ def with_previous(
     values: list[str],
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     prefix: str = "prev_",
+    keep_bucket: bool = False,
 ) -> DataFrame:
     """Add ``prefix + v`` for each ``v`` in ``values``: the previous row's value.
 
@@ -33,13 +34,17 @@ def with_previous(
     extra ``order`` columns. The first row of a key gets NULLs. ``values``
     must be among ``[time] + order`` so the previous row can be recovered
     from a per-bucket maximum. Rows with a NULL key or time are not allowed.
+    With ``keep_bucket`` the ``_bucket`` column stays, so a later step by
+    (key, bucket) can reuse the partitioning.
     """
     sort_cols = [time] + [c for c in order if c != time]
     for v in values:
         if v not in sort_cols:
             raise ValueError(f"{v} must be one of the ordering columns {sort_cols}")
     bucket = F.floor(F.unix_timestamp(F.col(time)) / F.lit(bucket_seconds)).cast("long")
-    rows = df.withColumn("_bucket", bucket)
+    # One shuffle by (key, bucket) feeds both the window and the per-bucket
+    # summary; Spark reuses the exchange instead of reading the input twice.
+    rows = df.withColumn("_bucket", bucket).repartition(key, "_bucket")
 
     in_bucket = Window.partitionBy(key, "_bucket").orderBy(*sort_cols)
     sort_struct = F.struct(*[F.col(c).alias(c) for c in sort_cols])
@@ -55,4 +60,5 @@ def with_previous(
     out = joined
     for v in values:
         out = out.withColumn(prefix + v, prev[v])
-    return out.drop("_bucket", "_prev", "_carried")
+    out = out.drop("_prev", "_carried")
+    return out if keep_bucket else out.drop("_bucket")
