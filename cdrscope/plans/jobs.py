@@ -453,36 +453,42 @@ def staff_features_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _staff_job(spark: SparkSession, folder: str, family: str) -> DataFrame:
-    features = staff_features_job(spark, folder).checkpoint()
-    return staff.train_and_score(features, family)[0]
+    """Fit one model family, save it under the checkpoint folder, log its AUC."""
+    from cdrscope.session import cut_lineage
+
+    features = cut_lineage(staff_features_job(spark, folder))
+    model_path = fresh_folder(spark, f"staff-{family}")
+    scores, fitted = staff.train_and_score(features, family, model_path)
+    staff.report(fitted, model_path)
+    return scores
 
 
 def staff_logistic_model_job(spark: SparkSession, folder: str) -> DataFrame:
     """Regularised logistic regression scores of eligible subscribers."""
-    fresh_folder(spark, "staff")
     return _staff_job(spark, folder, "logistic")
 
 
 def staff_naive_bayes_job(spark: SparkSession, folder: str) -> DataFrame:
     """Naive Bayes scores of eligible subscribers."""
-    fresh_folder(spark, "staff")
     return _staff_job(spark, folder, "naive_bayes")
 
 
 def staff_random_forest_job(spark: SparkSession, folder: str) -> DataFrame:
     """Random forest scores of eligible subscribers."""
-    fresh_folder(spark, "staff")
     return _staff_job(spark, folder, "random_forest")
 
 
 def staff_gbt_job(spark: SparkSession, folder: str) -> DataFrame:
     """Gradient-boosted tree scores of eligible subscribers."""
-    fresh_folder(spark, "staff")
     return _staff_job(spark, folder, "gbt")
 
 
 def staff_prediction_job(spark: SparkSession, folder: str) -> DataFrame:
     """Scores from the best of the four staff classifiers, reloaded from disk."""
+    from cdrscope.session import cut_lineage
+
     model_root = fresh_folder(spark, "staff-models")
-    features = staff_features_job(spark, folder).checkpoint()
-    return staff.predict_with_best(features, model_root)[0]
+    features = cut_lineage(staff_features_job(spark, folder))
+    scores, best = staff.predict_with_best(features, model_root)
+    staff.report(best, f"{model_root}/{best.family}")
+    return scores

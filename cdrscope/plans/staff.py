@@ -11,6 +11,7 @@ distributed like any other Spark job.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -31,6 +32,7 @@ from cdrscope.operators.apps import active_subscribers, app_usage_tfidf, chi_squ
 from cdrscope.sources.tables import KEY
 
 CLUSTER_COLUMNS = ["number_geo_clusters", "geo_cluster_error", "number_beh_clusters", "beh_cluster_error"]
+LOG = logging.getLogger("cdrscope.staff")
 SEED = 20171207
 HELD_OUT = 0.2
 MODEL_FAMILIES = ["logistic", "naive_bayes", "random_forest", "gbt"]
@@ -148,6 +150,16 @@ def score(model: PipelineModel | None, features: DataFrame, key: str = KEY,
     )
 
 
+def report(model: StaffModel, path: str | None = None) -> str:
+    """Log and return a one-line account of a fitted model and its held-out AUC."""
+    auc = "unknown (held-out part has one class or none)" if model.held_out_auc is None else f"{model.held_out_auc:.4f}"
+    line = f"staff model {model.family}: held-out area under ROC {auc}"
+    if path and model.model is not None:
+        line += f"; saved to {path}"
+    LOG.info(line)
+    return line
+
+
 def save(model: StaffModel, path: str) -> None:
     """Save a fitted model, replacing what is at ``path`` (no model, no files)."""
     if model.model is not None:

@@ -23,3 +23,16 @@ def test_scores_follow_the_laws(spark, data_dir):
     assert best.family in staff.MODEL_FAMILIES
     assert best.held_out_auc is None or 0.0 <= best.held_out_auc <= 1.0
     assert features.where(F.col("label").isNotNull()).count() > 20
+
+
+def test_saved_model_reloads_and_reports(spark, data_dir):
+    from pyspark.ml import PipelineModel
+
+    features = jobs.staff_features_job(spark, f"{data_dir}/sf0.1").checkpoint()
+    path = tempfile.mkdtemp(prefix="cdrscope-nb-") + "/model"
+    scores, fitted = staff.train_and_score(features, "naive_bayes", path)
+    line = staff.report(fitted, path)
+    assert "naive_bayes" in line and path in line
+    again = staff.score(PipelineModel.load(path), features, only_label=fitted.only_label)
+    cols = ["hash_number_A", "probability", "prediction"]
+    assert scores.select(*cols).exceptAll(again.select(*cols)).count() == 0
