@@ -83,3 +83,16 @@ def test_week_rule_matches_calendar_for_a_run_of_dates(spark):
     for d, row in zip(days, got):
         assert (row["y"], row["w"]) == tuple(d.isocalendar())[:2]
     assert F is not None
+
+
+def test_calendar_fields_do_not_depend_on_session_zone(spark):
+    rows = [("31DEC17:23:30:00",), ("01JAN18:00:30:00",), ("04DEC17:09:00:00",)]
+    df = spark.createDataFrame(rows, "s string").withColumn("t", parse_event_time("s"))
+    cols = [epoch_seconds("t").alias("e"), iso_weekday("t").alias("d"), iso_week("t").alias("w")]
+    before = [tuple(r) for r in df.select(*cols).collect()]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        after = [tuple(r) for r in df.select(*cols).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after == [(1514763000, 7, 52), (1514766600, 1, 1), (1512378000, 1, 49)]
