@@ -192,3 +192,15 @@ def test_cluster_laws_on_odd_rows(spark, data_dir):
     feats = clusters.subscriber_features(records)
     assert feats.count() == feats.select("hash_number_A").distinct().count()
     assert feats.count() >= max(len(rows), len(beh))
+
+
+def test_mixed_paths_equal_single_path(spark, data_dir):
+    records = call_records(spark, f"{data_dir}/sf0.01")
+    sizes = clusters.position_weights(clusters.geo_positions(records)).groupBy("hash_number_A").count()
+    limit = sorted(r["count"] for r in sizes.collect())[-5]
+    one = {r[0]: (r[1], r[2]) for r in clusters.geo_clusters(records).collect()}
+    mixed = {r[0]: (r[1], r[2]) for r in clusters.geo_clusters(records, max_group_points=limit - 1).collect()}
+    assert one.keys() == mixed.keys()
+    for k in one:
+        assert one[k][0] == mixed[k][0]
+        assert one[k][1] == pytest.approx(mixed[k][1], rel=1e-9, abs=1e-9)
