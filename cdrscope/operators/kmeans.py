@@ -109,6 +109,29 @@ def _nearest(point: Column, centres: Column) -> Column:
     return F.array_min(scored)
 
 
+def farthest_first_seeds(pts: DataFrame, key: str, count: int, small_side) -> DataFrame:
+    """(key, ``_seeds``): up to ``count`` farthest-first seeds per key, in order.
+
+    The smallest point first, then repeatedly the point farthest from its
+    nearest seed, the smallest point on ties; one aggregation per seed.
+    ``pts`` holds ``_p``, the point as a double array.
+    """
+    seeds = cut_lineage(pts.groupBy(key).agg(F.array(F.min("_p")).alias("_seeds")))
+    for _ in range(count - 1):
+        scored = pts.join(small_side(seeds), key).withColumn("_d", _nearest(F.col("_p"), F.col("_seeds"))["d"])
+        pick = scored.groupBy(key).agg(
+            F.first("_seeds").alias("_seeds"),
+            F.min_by("_p", F.struct(-F.col("_d"), F.col("_p"))).alias("_next"),
+            F.max("_d").alias("_far"),
+        )
+        seeds = cut_lineage(pick.select(
+            key,
+            F.when(F.col("_far") > 0, F.concat("_seeds", F.array("_next")))
+            .otherwise(F.col("_seeds")).alias("_seeds"),
+        ))
+    return seeds
+
+
 def _large_group_costs(points: DataFrame, key: str, features: list[str], weight: str,
                        ks: list[int], max_rounds: int) -> DataFrame:
     """Distributed version of :func:`lloyd.cost_curve` for oversized keys."""
@@ -125,21 +148,7 @@ def _large_group_costs(points: DataFrame, key: str, features: list[str], weight:
 
     n_groups = counts.count()
 
-    # Farthest-first seeds: the smallest point, then repeatedly the point
-    # farthest from its nearest seed, the smallest point on ties.
-    seeds = cut_lineage(pts.groupBy(key).agg(F.array(F.min("_p")).alias("_seeds")))
-    for _ in range(kmax - 1):
-        scored = pts.join(small_side(seeds), key).withColumn("_d", _nearest(F.col("_p"), F.col("_seeds"))["d"])
-        pick = scored.groupBy(key).agg(
-            F.first("_seeds").alias("_seeds"),
-            F.min_by("_p", F.struct(-F.col("_d"), F.col("_p"))).alias("_next"),
-            F.max("_d").alias("_far"),
-        )
-        seeds = cut_lineage(pick.select(
-            key,
-            F.when(F.col("_far") > 0, F.concat("_seeds", F.array("_next")))
-            .otherwise(F.col("_seeds")).alias("_seeds"),
-        ))
+    seeds = farthest_first_seeds(pts, key, kmax, small_side)
 
     each_k = F.explode(F.array(*[F.lit(k) for k in ks])).alias("k")
     state = cut_lineage(

@@ -71,11 +71,18 @@ def test_mixture_weights(spark, data_dir):
     from cdrscope.operators.mixture import subscriber_mixtures
 
     positions = clusters.valid_positions(call_records(spark, f"{data_dir}/sf0.001"))
+    fits = {}
     for limit in (200_000, 100):
         mix = subscriber_mixtures(positions, max_group_points=limit)
         sums = mix.groupBy("hash_number_A").agg(F.sum("weight").alias("w")).collect()
         assert sums and all(abs(r["w"] - 1.0) < 1e-6 for r in sums)
         assert mix.where((F.col("var_lat") < 0) | (F.col("var_lon") < 0)).count() == 0
+        fits[limit] = {(r[0], r[1]): r for r in mix.collect()}
+    # Subscribers over 100 distinct positions took the distributed path.
+    assert fits[200_000].keys() == fits[100].keys()
+    for k, row in fits[200_000].items():
+        for c in ("weight", "mean_lat", "mean_lon", "var_lat", "var_lon", "log_likelihood"):
+            assert fits[100][k][c] == pytest.approx(row[c], rel=1e-6, abs=1e-9)
 
 
 def test_outlier_threshold_does_not_depend_on_bins(spark, data_dir):
