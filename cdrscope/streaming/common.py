@@ -114,6 +114,94 @@ def semi_join_keys(rows: DataFrame, keys: DataFrame, key: str, broadcast_limit:
     return rows.join(F.broadcast(keys) if small else keys, key, "left_semi")
 
 
+def join_small(rows: DataFrame, small: DataFrame, key: str, broadcast_limit: int = 1_000_000) -> DataFrame:
+    """Inner join with a one-row-per-key table, broadcast while it is small."""
+    fits = small.limit(broadcast_limit + 1).count() <= broadcast_limit
+    return rows.join(F.broadcast(small) if fits else small, key)
+
+
+class Cut:
+    """Per-key start times of one micro-batch's recomputation (key, ``_from``).
+
+    Computed once per batch: the table is kept in memory, and its size (for
+    the broadcast choice) and earliest day are read once.
+    """
+
+    def __init__(self, table: DataFrame, key: str, broadcast_limit: int = 1_000_000):
+        from cdrscope.functions import event_date
+
+        self.table = table.select(key, "_from").persist()
+        facts = self.table.agg(F.count(F.lit(1)), F.min(event_date(F.col("_from")))).first()
+        self.small = facts[0] <= broadcast_limit
+        self.first_day = facts[1]
+        self.key = key
+
+    def join(self, rows: DataFrame) -> DataFrame:
+        side = F.broadcast(self.table) if self.small else self.table
+        return rows.join(side, self.key)
+
+    def release(self) -> None:
+        self.table.unpersist()
+
+
+class DayHistory:
+    """Stored rows of a keyed stream, by micro-batch and by event day.
+
+    Next to the rows, each batch stores a summary with the last row (the
+    maximum of ``order``) per key and day. "All rows from time t on" then
+    reads only the day partitions from t's day, and "the last row before t"
+    reads the summary plus t's own day, so neither grows with the number of
+    stored rows of a key.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: T.StructType, key: str,
+                 time: str, order: list[str]):
+        self.spark, self.folder, self.key, self.time, self.order = spark, folder, key, time, order
+        self.schema = T.StructType(schema.fields + [T.StructField("_day", T.DateType())])
+        self.summary_schema = T.StructType([
+            schema[key], T.StructField("_day", T.DateType()),
+            T.StructField("_last", T.StructType([schema[c] for c in order])),
+        ])
+
+    def _day(self) -> F.Column:
+        from cdrscope.functions import event_date
+
+        return event_date(F.col(self.time))
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store one batch's rows, one file per event day, and its day summary."""
+        dated = rows.withColumn("_day", self._day())
+        dated.repartition("_day").write.mode("overwrite").partitionBy("_day").parquet(
+            f"{self.folder}/rows/{BATCH}={batch_id}")
+        last = dated.groupBy(self.key, "_day").agg(F.max(F.struct(*self.order)).alias("_last"))
+        write_batch(last, f"{self.folder}/last", batch_id)
+
+    def batch_rows(self, batch_id: int) -> DataFrame:
+        return self.spark.read.parquet(f"{self.folder}/rows/{BATCH}={batch_id}").drop("_day")
+
+    def _rows_from(self, cut: Cut, batch_id: int) -> DataFrame:
+        stored = read_batches(self.spark, f"{self.folder}/rows", self.schema)
+        stored = stored.where((F.col(BATCH) <= batch_id) & (F.col("_day") >= F.lit(cut.first_day)))
+        return cut.join(stored.drop(BATCH))
+
+    def tail(self, cut: Cut, batch_id: int) -> DataFrame:
+        """Stored rows of each key of ``cut`` at or after its ``_from``."""
+        return self._rows_from(cut, batch_id).where(F.col(self.time) >= F.col("_from")).drop("_day", "_from")
+
+    def last_before(self, cut: Cut, batch_id: int) -> DataFrame:
+        """(key, ``_a``): the last stored row of each key before its ``_from``."""
+        from cdrscope.functions import event_date
+
+        cut_day = event_date(F.col("_from"))
+        summary = read_batches(self.spark, f"{self.folder}/last", self.summary_schema)
+        earlier = cut.join(summary.where(F.col(BATCH) <= batch_id))
+        earlier = earlier.where(F.col("_day") < cut_day).select(self.key, F.col("_last").alias("_a"))
+        same_day = self._rows_from(cut, batch_id).where(
+            (F.col("_day") == cut_day) & (F.col(self.time) < F.col("_from")))
+        same_day = same_day.select(self.key, F.struct(*self.order).alias("_a"))
+        return earlier.unionByName(same_day).groupBy(self.key).agg(F.max("_a").alias("_a"))
+
+
 def run_to_end(query) -> None:
     """Wait for an available-now query to finish and surface its failure."""
     query.awaitTermination()

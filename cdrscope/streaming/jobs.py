@@ -23,6 +23,8 @@ from cdrscope.sources.tables import DELIVERED_COLUMNS, KEY, RECORD_COLUMNS
 from cdrscope.sources.typed import route_records
 from cdrscope.streaming.common import (
     BATCH,
+    Cut,
+    DayHistory,
     StreamFolders,
     current_rows,
     latest_per_group,
@@ -184,39 +186,31 @@ def _marker_schema(key_type) -> T.StructType:
     return T.StructType([T.StructField(KEY, key_type), T.StructField("_from", T.TimestampType())])
 
 
-def _history(spark: SparkSession, folder: str, schema: T.StructType, batch_id: int,
-             keys: DataFrame) -> DataFrame:
-    stored = read_batches(spark, folder, schema).where(F.col(BATCH) <= batch_id).drop(BATCH)
-    return semi_join_keys(stored, keys, KEY)
-
-
 def run_movement(spark: SparkSession, input_folder: str, work_folder: str, **source) -> None:
     """Movement validation; a late row takes its place in event-time order.
 
     Per subscriber with new rows, only rows from its earliest new event on
-    are recomputed, seeded with the one stored row just before it (found by
-    aggregation); they replace the earlier output from that time on. Old
-    history is read but never re-sorted.
+    are recomputed, seeded with the one stored row just before it; they
+    replace the earlier output from that time on. Stored rows are kept by
+    event day with a per-day last-row summary, so a batch reads the days it
+    touches and the summary, not a subscriber's whole history.
     """
     use_utc(spark)
     folders = StreamFolders(work_folder)
-    history_folder = folders.table("history")
     stream = record_stream(spark, input_folder, **source)
-    empty = spark.createDataFrame([], stream.schema)
-    pos_schema = movement.timed_positions(empty).schema
+    pos_schema = movement.timed_positions(spark.createDataFrame([], stream.schema)).schema
+    history = DayHistory(spark, folders.table("history"), pos_schema, KEY, "datetime",
+                         ["datetime", "lat", "lon"])
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        write_batch(movement.timed_positions(batch), history_folder, batch_id)
-        new = spark.read.parquet(f"{history_folder}/{BATCH}={batch_id}")
-        cut = new.groupBy(KEY).agg(F.min("datetime").alias("_from"))
-        hist = _history(spark, history_folder, pos_schema, batch_id, cut.select(KEY)).join(cut, KEY)
-        tail = hist.where(F.col("datetime") >= F.col("_from")).select(
-            KEY, "datetime", "lat", "lon", F.lit(False).alias("_anchor"))
-        before = hist.where(F.col("datetime") < F.col("_from")).groupBy(KEY).agg(
-            F.max(F.struct("datetime", "lat", "lon")).alias("_a"))
+        history.append(movement.timed_positions(batch), batch_id)
+        cut = Cut(history.batch_rows(batch_id).groupBy(KEY).agg(F.min("datetime").alias("_from")), KEY)
+        tail = history.tail(cut, batch_id).select(KEY, "datetime", "lat", "lon", F.lit(False).alias("_anchor"))
+        before = history.last_before(cut, batch_id)
         anchor = before.select(KEY, "_a.datetime", "_a.lat", "_a.lon", F.lit(True).alias("_anchor"))
         steps = movement.movement_steps(tail.unionByName(anchor)).where(~F.col("_anchor"))
-        write_replacing(steps.select(*MOVEMENT_COLUMNS), cut, folders.table("movement"), batch_id)
+        write_replacing(steps.select(*MOVEMENT_COLUMNS), cut.table, folders.table("movement"), batch_id)
+        cut.release()
 
     _start(stream, folders, each)
 
@@ -237,36 +231,35 @@ def run_sessions(spark: SparkSession, input_folder: str, work_folder: str, **sou
     earliest new event, or, when that event is within the gap of the stored
     event before it, the start of that event's current session. Rebuilt
     sessions replace all earlier output of the subscriber from the cut on.
+    Stored events are kept by event day with a per-day last-event summary.
     """
     use_utc(spark)
     folders = StreamFolders(work_folder)
-    history_folder = folders.table("history")
     out_folder = folders.table("sessions")
     stream = record_stream(spark, input_folder, **source)
     ev_schema = session_ops.timed_events(spark.createDataFrame([], stream.schema)).schema
     markers_schema = _marker_schema(ev_schema[KEY].dataType)
+    sessions_schema = T.StructType([
+        T.StructField(KEY, ev_schema[KEY].dataType), T.StructField("session_start", T.TimestampType()),
+        T.StructField("session_end", T.TimestampType()), T.StructField("events", T.LongType())])
+    history = DayHistory(spark, folders.table("history"), ev_schema, KEY, "event_time", ["event_time"])
     gap = session_ops.SESSION_GAP_SECONDS
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        write_batch(session_ops.timed_events(batch), history_folder, batch_id)
-        new = spark.read.parquet(f"{history_folder}/{BATCH}={batch_id}")
-        first = new.groupBy(KEY).agg(F.min("event_time").alias("_first"))
-        hist = _history(spark, history_folder, ev_schema, batch_id, first.select(KEY)).join(first, KEY)
-        last_before = hist.where(F.col("event_time") < F.col("_first")).groupBy(KEY).agg(
-            F.max("event_time").alias("_last"))
-        joins = first.join(last_before, KEY, "left").where(
-            F.unix_timestamp("_first") - F.unix_timestamp("_last") <= gap)
-        sessions_schema = T.StructType([
-            T.StructField(KEY, ev_schema[KEY].dataType), T.StructField("session_start", T.TimestampType()),
-            T.StructField("session_end", T.TimestampType()), T.StructField("events", T.LongType())])
+        history.append(session_ops.timed_events(batch), batch_id)
+        first = Cut(history.batch_rows(batch_id).groupBy(KEY).agg(F.min("event_time").alias("_from")), KEY)
+        last = history.last_before(first, batch_id).select(KEY, F.col("_a.event_time").alias("_last"))
+        joins = first.table.join(last, KEY).where(
+            F.unix_timestamp("_from") - F.unix_timestamp("_last") <= gap)
         current = current_rows(spark, out_folder, KEY, "session_start", sessions_schema, markers_schema)
         open_start = current.join(joins, KEY).where(F.col("session_start") <= F.col("_last")).groupBy(KEY).agg(
             F.max("session_start").alias("_open"))
-        cut = first.join(open_start, KEY, "left").select(
-            KEY, F.coalesce("_open", "_first").alias("_from"))
-        tail = hist.drop("_first").join(cut, KEY).where(F.col("event_time") >= F.col("_from"))
-        rebuilt = session_ops.sessions(tail.select(KEY, "event_time"))
-        write_replacing(rebuilt.select(*SESSION_COLUMNS), cut, out_folder, batch_id)
+        cut = Cut(first.table.join(open_start, KEY, "left").select(
+            KEY, F.coalesce("_open", "_from").alias("_from")), KEY)
+        rebuilt = session_ops.sessions(history.tail(cut, batch_id).select(KEY, "event_time"))
+        write_replacing(rebuilt.select(*SESSION_COLUMNS), cut.table, out_folder, batch_id)
+        cut.release()
+        first.release()
 
     _start(stream, folders, each)
 
