@@ -80,24 +80,43 @@ def latest_per_group(versions: DataFrame, group: list[str]) -> DataFrame:
     return kept.select(*[F.col(f"v.`{c}`").alias(c) for c in versions.columns if c != BATCH])
 
 
-def write_replacing(rows: DataFrame, markers: DataFrame, folder: str, batch_id: int) -> None:
+def write_replacing(rows: DataFrame, markers: DataFrame, folder: str, batch_id: int,
+                    day_of: str | None = None) -> None:
     """Write a batch's rows and its replace-from markers (key, ``_from``).
 
     A marker says: from this time on, this batch's rows for the key replace
-    every row written for the key by earlier batches.
+    every row written for the key by earlier batches. With ``day_of``, rows
+    are stored by the UTC day of that timestamp column (``_day``), so
+    readers can skip whole days.
     """
-    write_batch(rows, f"{folder}/rows", batch_id)
+    if day_of is None:
+        write_batch(rows, f"{folder}/rows", batch_id)
+    else:
+        from cdrscope.functions import event_date
+
+        dated = rows.withColumn("_day", event_date(F.col(day_of))).repartition("_day")
+        dated.write.mode("overwrite").partitionBy("_day").parquet(f"{folder}/rows/{BATCH}={batch_id}")
     write_batch(markers, f"{folder}/markers", batch_id)
 
 
 def current_rows(spark: SparkSession, folder: str, key: str, time: str,
-                 schema: T.StructType, marker_schema: T.StructType) -> DataFrame:
+                 schema: T.StructType, marker_schema: T.StructType,
+                 since_day=None) -> DataFrame:
     """Rows not replaced by a later batch's marker for their key.
 
     A row written by batch b at time t is current unless a batch b' > b
-    wrote a marker for the same key with ``_from <= t``.
+    wrote a marker for the same key with ``_from <= t``. For rows stored by
+    day, ``since_day`` reads only the days from that date on.
     """
-    rows = read_batches(spark, f"{folder}/rows", schema).alias("r")
+    if since_day is not None or "_day" in schema.fieldNames():
+        stored_schema = schema if "_day" in schema.fieldNames() else T.StructType(
+            schema.fields + [T.StructField("_day", T.DateType())])
+        rows = read_batches(spark, f"{folder}/rows", stored_schema)
+        if since_day is not None:
+            rows = rows.where(F.col("_day") >= F.lit(since_day))
+        rows = rows.drop("_day").alias("r")
+    else:
+        rows = read_batches(spark, f"{folder}/rows", schema).alias("r")
     markers = read_batches(spark, f"{folder}/markers", marker_schema).alias("m")
     replaced = (
         (F.col(f"r.{key}") == F.col(f"m.{key}"))
@@ -105,7 +124,7 @@ def current_rows(spark: SparkSession, folder: str, key: str, time: str,
         & (F.col("m._from") <= F.col(f"r.{time}"))
     )
     kept = rows.join(markers, replaced, "left_anti")
-    return kept.select(*[F.col(f"r.`{c}`").alias(c) for c in schema.fieldNames()])
+    return kept.select(*[F.col(f"r.`{c}`").alias(c) for c in schema.fieldNames() if c != "_day"])
 
 
 def semi_join_keys(rows: DataFrame, keys: DataFrame, key: str, broadcast_limit: int = 1_000_000) -> DataFrame:

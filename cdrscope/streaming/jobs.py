@@ -9,12 +9,14 @@ The matching ``*_table`` function reads the job's current result.
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cdrscope.functions import event_date
 from cdrscope.operators import activity, dedup, movement
 from cdrscope.operators import sessions as session_ops
 from cdrscope.plans import clusters
@@ -250,14 +252,19 @@ def run_sessions(spark: SparkSession, input_folder: str, work_folder: str, **sou
         first = Cut(history.batch_rows(batch_id).groupBy(KEY).agg(F.min("event_time").alias("_from")), KEY)
         last = history.last_before(first, batch_id).select(KEY, F.col("_a.event_time").alias("_last"))
         joins = first.table.join(last, KEY).where(
-            F.unix_timestamp("_from") - F.unix_timestamp("_last") <= gap)
-        current = current_rows(spark, out_folder, KEY, "session_start", sessions_schema, markers_schema)
+            F.unix_timestamp("_from") - F.unix_timestamp("_last") <= gap).persist()
+        # The session holding an event ends on or after it: skip earlier end days.
+        since = joins.agg(F.min(event_date(F.col("_last")))).first()[0]
+        current = current_rows(spark, out_folder, KEY, "session_start", sessions_schema, markers_schema,
+                               since_day=since or datetime.date.max)
         open_start = current.join(joins, KEY).where(F.col("session_start") <= F.col("_last")).groupBy(KEY).agg(
             F.max("session_start").alias("_open"))
         cut = Cut(first.table.join(open_start, KEY, "left").select(
             KEY, F.coalesce("_open", "_from").alias("_from")), KEY)
         rebuilt = session_ops.sessions(history.tail(cut, batch_id).select(KEY, "event_time"))
-        write_replacing(rebuilt.select(*SESSION_COLUMNS), cut.table, out_folder, batch_id)
+        write_replacing(rebuilt.select(*SESSION_COLUMNS), cut.table, out_folder, batch_id,
+                        day_of="session_end")
+        joins.unpersist()
         cut.release()
         first.release()
 
@@ -270,7 +277,7 @@ def sessions_table(spark: SparkSession, work_folder: str) -> DataFrame:
     rows = spark.read.parquet(f"{folders.table('sessions')}/rows")
     schema = T.StructType([f for f in rows.schema.fields if f.name != BATCH])
     return current_rows(spark, folders.table("sessions"), KEY, "session_start", schema,
-                        _marker_schema(schema[KEY].dataType))
+                        _marker_schema(schema[KEY].dataType)).select(*SESSION_COLUMNS)
 
 
 def run_geo_incremental(spark: SparkSession, input_folder: str, work_folder: str, **source) -> None:
