@@ -133,12 +133,6 @@ def semi_join_keys(rows: DataFrame, keys: DataFrame, key: str, broadcast_limit:
     return rows.join(F.broadcast(keys) if small else keys, key, "left_semi")
 
 
-def join_small(rows: DataFrame, small: DataFrame, key: str, broadcast_limit: int = 1_000_000) -> DataFrame:
-    """Inner join with a one-row-per-key table, broadcast while it is small."""
-    fits = small.limit(broadcast_limit + 1).count() <= broadcast_limit
-    return rows.join(F.broadcast(small) if fits else small, key)
-
-
 class Cut:
     """Per-key start times of one micro-batch's recomputation (key, ``_from``).
 
