@@ -13,9 +13,11 @@ DISTINCT_RSD = 0.01
 # Rank accuracy of the quantile sketch: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10000
 QUANTILES = [0.5, 0.9, 0.99]
-# Below this estimate a group is counted exactly: at small counts a single
-# register collision in the sketch is already several percent of the count.
-EXACT_BELOW = 10_000
+# Below this estimate a group is counted exactly. At small counts a single
+# register collision in the sketch is already several percent of the count
+# (1/20 at 20); from about a thousand on, 5% would take dozens of excess
+# collisions, many standard deviations away.
+EXACT_BELOW = 1_000
 
 
 def distinct_estimate(rows: DataFrame, groups: list[str], key: str, alias: str,
@@ -24,7 +26,8 @@ def distinct_estimate(rows: DataFrame, groups: list[str], key: str, alias: str,
 
     Large groups keep the HyperLogLog++ estimate (about 1% error). Groups
     whose estimate is under ``exact_below`` are recounted exactly from their
-    distinct (group, key) pairs, which are few by definition.
+    distinct (group, key) pairs, which are few by definition; only their
+    rows take part in the recount.
     """
     sketch = rows.groupBy(*groups).agg(
         F.approx_count_distinct(key, DISTINCT_RSD).alias("_est")
