@@ -136,3 +136,9 @@ def subscriber_features(records: DataFrame, key: str = KEY) -> DataFrame:
     return geo.join(beh, key, "full_outer").select(
         key, "number_geo_clusters", "geo_cluster_error", "number_beh_clusters", "beh_cluster_error"
     )
+
+
+def write_subscriber_features(records: DataFrame, path: str, mode: str = "errorifexists",
+                              key: str = KEY) -> None:
+    """Write the per-subscriber feature table as Parquet; by default fail if it exists."""
+    subscriber_features(records, key).write.mode(mode).parquet(path)

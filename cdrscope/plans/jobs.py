@@ -488,7 +488,8 @@ def staff_prediction_job(spark: SparkSession, folder: str) -> DataFrame:
     from cdrscope.session import cut_lineage
 
     model_root = fresh_folder(spark, "staff-models")
+    scores_path = fresh_folder(spark, "staff-scores")
     features = cut_lineage(staff_features_job(spark, folder))
-    scores, best = staff.predict_with_best(features, model_root)
+    _, best = staff.predict_with_best(features, model_root, output_path=scores_path)
     staff.report(best, f"{model_root}/{best.family}")
-    return scores
+    return spark.read.parquet(scores_path)

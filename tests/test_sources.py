@@ -98,3 +98,15 @@ def test_feature_jobs_from_delivered_csv(spark, data_dir):
                                   input_format="parquet")
     with pytest.raises(AnalysisException):
         jobs.write_behaviour_clusters(spark, source, f"{root}/beh")
+
+
+def test_feature_table_writer(spark, data_dir):
+    from cdrscope.plans.clusters import subscriber_features, write_subscriber_features
+
+    records = call_records(spark, f"{data_dir}/sf0.001")
+    path = tempfile.mkdtemp(prefix="cdrscope-features-") + "/table"
+    write_subscriber_features(records, path)
+    back = spark.read.parquet(path)
+    assert back.count() == subscriber_features(records).count()
+    with pytest.raises(AnalysisException):
+        write_subscriber_features(records, path)
