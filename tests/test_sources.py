@@ -110,3 +110,18 @@ def test_feature_table_writer(spark, data_dir):
     assert back.count() == subscriber_features(records).count()
     with pytest.raises(AnalysisException):
         write_subscriber_features(records, path)
+
+
+def test_csv_scan_takes_delivery_columns_from_the_files(spark, data_dir):
+    from cdrscope.sources.csv_io import WRITE_OPTIONS
+    from cdrscope.sources.tables import DELIVERED_COLUMNS
+
+    root = tempfile.mkdtemp(prefix="cdrscope-delivery-")
+    records = call_records(spark, f"{data_dir}/sf0.001").select(*DELIVERED_COLUMNS)
+    records.coalesce(2).write.options(**WRITE_OPTIONS).csv(f"{root}/in")
+    scanned = csv_scan(spark, f"{root}/in")
+    assert scanned.columns == DELIVERED_COLUMNS + ["file_name", "received_at"]
+    names = {r[0] for r in scanned.select("file_name").distinct().collect()}
+    assert names == {n for n in os.listdir(f"{root}/in") if n.endswith(".csv")}
+    assert scanned.where(F.col("received_at").isNull()).count() == 0
+    assert scanned.select(*DELIVERED_COLUMNS).exceptAll(records).count() == 0
