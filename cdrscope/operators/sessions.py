@@ -57,3 +57,14 @@ def sessions(
     return rows.groupBy(key, "session_start").agg(
         F.max(time).alias("session_end"), F.count(F.lit(1)).alias("events")
     )
+
+
+def session_features(session_rows: DataFrame, key: str = KEY) -> DataFrame:
+    """Per subscriber: sessions, average and longest length in seconds, events per session."""
+    length = F.unix_timestamp("session_end") - F.unix_timestamp("session_start")
+    return session_rows.groupBy(key).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.avg(length).alias("avg_session_seconds"),
+        F.max(length).cast("long").alias("max_session_seconds"),
+        F.avg("events").alias("avg_events_per_session"),
+    )

@@ -440,6 +440,15 @@ SELECT hash_number_A, count(*) AS events,
 FROM call_records WHERE hash_number_A IS NOT NULL GROUP BY hash_number_A
 """
 
+SESSION_FEATURES_SQL = f"""
+WITH s AS ({CALL_SESSIONS_SQL})
+SELECT hash_number_A, count(*) AS sessions,
+  avg(epoch(session_end) - epoch(session_start)) AS avg_session_seconds,
+  CAST(max(epoch(session_end) - epoch(session_start)) AS BIGINT) AS max_session_seconds,
+  avg(events) AS avg_events_per_session
+FROM s GROUP BY hash_number_A
+"""
+
 # Job name -> SQL, for every job SQL can state.
 EXPECTED_SQL = {
     "decimal_text_check": DECIMAL_TEXT_CHECK_SQL,
@@ -483,4 +492,5 @@ EXPECTED_SQL = {
     "seed_labels_load": SEED_LABELS_LOAD_SQL,
     "chi_square_top_apps": CHI_SQUARE_TOP_APPS_SQL,
     "subscriber_activity_summary": SUBSCRIBER_ACTIVITY_SUMMARY_SQL,
+    "session_features": SESSION_FEATURES_SQL,
 }

@@ -279,6 +279,11 @@ def subscriber_activity_summary_job(spark: SparkSession, folder: str) -> DataFra
     return activity_summary(_records(spark, folder))
 
 
+def session_features_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per subscriber: number of sessions, their average and longest length, events per session."""
+    return session_ops.session_features(call_sessions_job(spark, folder))
+
+
 # Reports.
 
 def coordinate_quality_report_job(spark: SparkSession, folder: str) -> DataFrame:
