@@ -9,7 +9,6 @@ The matching ``*_table`` function reads the job's current result.
 
 from __future__ import annotations
 
-import datetime
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -255,17 +254,22 @@ def run_sessions(spark: SparkSession, input_folder: str, work_folder: str, **sou
             F.unix_timestamp("_from") - F.unix_timestamp("_last") <= gap).persist()
         # The session holding an event ends on or after it: skip earlier end days.
         since = joins.agg(F.min(event_date(F.col("_last")))).first()[0]
-        current = current_rows(spark, out_folder, KEY, "session_start", sessions_schema, markers_schema,
-                               since_day=since or datetime.date.max)
-        open_start = current.join(joins, KEY).where(F.col("session_start") <= F.col("_last")).groupBy(KEY).agg(
-            F.max("session_start").alias("_open"))
-        cut = Cut(first.table.join(open_start, KEY, "left").select(
-            KEY, F.coalesce("_open", "_from").alias("_from")), KEY)
+        if since is None:
+            # No new event joins a stored session: rebuild from the new events.
+            cut = first
+        else:
+            current = current_rows(spark, out_folder, KEY, "session_start", sessions_schema,
+                                   markers_schema, since_day=since)
+            open_start = current.join(joins, KEY).where(F.col("session_start") <= F.col("_last")).groupBy(
+                KEY).agg(F.max("session_start").alias("_open"))
+            cut = Cut(first.table.join(open_start, KEY, "left").select(
+                KEY, F.coalesce("_open", "_from").alias("_from")), KEY)
         rebuilt = session_ops.sessions(history.tail(cut, batch_id).select(KEY, "event_time"))
         write_replacing(rebuilt.select(*SESSION_COLUMNS), cut.table, out_folder, batch_id,
                         day_of="session_end")
         joins.unpersist()
-        cut.release()
+        if cut is not first:
+            cut.release()
         first.release()
 
     _start(stream, folders, each)
