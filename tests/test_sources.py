@@ -125,3 +125,26 @@ def test_csv_scan_takes_delivery_columns_from_the_files(spark, data_dir):
     assert names == {n for n in os.listdir(f"{root}/in") if n.endswith(".csv")}
     assert scanned.where(F.col("received_at").isNull()).count() == 0
     assert scanned.select(*DELIVERED_COLUMNS).exceptAll(records).count() == 0
+
+
+def test_other_writers_refuse_existing_paths(spark, data_dir):
+    from cdrscope.operators.dedup import write_first_arrivals
+    from cdrscope.sources.tables import seed_rows
+
+    folder = f"{data_dir}/odd"
+    root = tempfile.mkdtemp(prefix="cdrscope-writers-")
+    records = call_records(spark, folder)
+    seeds.write_seed_labels(seed_rows(spark, folder), f"{root}/labels", f"{root}/rejected")
+    typed.write_time_quarantine(records, f"{root}/no-time")
+    write_first_arrivals(records, f"{root}/records")
+    assert spark.read.parquet(f"{root}/no-time").count() == typed.time_parse_quarantine(records).count()
+    assert spark.read.parquet(f"{root}/records").count() == first_arrivals(records).count()
+    labels = spark.read.parquet(f"{root}/labels")
+    assert labels.count() == labels.select("hash_number_A").distinct().count()
+    for write in (
+        lambda: seeds.write_seed_labels(seed_rows(spark, folder), f"{root}/labels", f"{root}/other"),
+        lambda: typed.write_time_quarantine(records, f"{root}/no-time"),
+        lambda: write_first_arrivals(records, f"{root}/records"),
+    ):
+        with pytest.raises(AnalysisException):
+            write()
