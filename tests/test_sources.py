@@ -148,3 +148,13 @@ def test_other_writers_refuse_existing_paths(spark, data_dir):
     ):
         with pytest.raises(AnalysisException):
             write()
+
+
+def test_command_line(spark, data_dir):
+    from cdrscope.__main__ import main
+
+    out = tempfile.mkdtemp(prefix="cdrscope-cmd-") + "/beh"
+    main(["behaviour", "-i", f"{data_dir}/sf0.001/call_records.parquet", "-o", out, "--input-format", "parquet"])
+    back = csv_scan(spark, out, delivery_columns=False)
+    assert back.columns == ["hash_number_A", "number_beh_clusters", "beh_cluster_error"]
+    assert back.count() == jobs.behaviour_clusters_job(spark, f"{data_dir}/sf0.001").count()
