@@ -132,5 +132,5 @@ def read_token_blocks(spark: SparkSession, path: str) -> DataFrame:
                 "ids": [ids[a:b].tobytes() for a, b in spans],
             })
 
-    return blocks.mapInArrow(decode, DOCUMENT_DDL).join(starts, "shard").select(
+    return blocks.mapInArrow(decode, DOCUMENT_DDL).join(F.broadcast(starts), "shard").select(
         "doc_id", (F.col("base") + F.col("first")).alias("start"), "n_tokens", "ids")
