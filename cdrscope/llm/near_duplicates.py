@@ -9,9 +9,10 @@
 4. Pairs that are left are confirmed on their full shingle sets.
 
 A bucket can hold a large share of a corpus, so its pairs are never listed.
-Only connections count: a few leaders per bucket are compared with the rest,
-found links merge groups, and a bucket is done once all its members without a
-turn as leader are in one group. No bucket or member is ever skipped.
+Only connections count: each bucket's most typical member is compared with the
+others first, and most buckets are then one group. The documents left outside
+are compared with the rest of their bucket in cells of bounded size, which
+return only the links that connect them. No bucket or member is skipped.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -59,13 +60,12 @@ def odd_sketch(samples: np.ndarray) -> np.ndarray:
 def most_flipped_bits(similarity: int, samples: int) -> int:
     """Differing sketch bits that a pair at ``similarity`` percent stays below.
 
-    The number of samples that differ is binomial; six standard deviations
-    above its mean are allowed for, and four more for bits hit twice.
+    The number of samples that differ is binomial; five standard deviations
+    above its mean are allowed for. Each such sample flips up to two bits.
     """
     share = 1 - similarity / 100
-    differing = samples * share + 6 * (samples * share * (1 - share)) ** 0.5
-    expected = SKETCH_BITS / 2 * (1 - np.exp(-4 * differing / SKETCH_BITS))
-    return int(expected + 4 * (expected * (1 - expected / SKETCH_BITS)) ** 0.5)
+    differing = samples * share + 5 * (samples * share * (1 - share)) ** 0.5
+    return int(SKETCH_BITS / 2 * (1 - np.exp(-4 * differing / SKETCH_BITS)))
 
 
 def sign_documents(documents: DataFrame, shingle_words: int, bands: int, rows: int) -> DataFrame:
@@ -115,64 +115,123 @@ def confirm_pairs(pairs: DataFrame, texts: DataFrame, similarity: int, shingle_w
     return both.mapInArrow(confirm, "a long, b long")
 
 
+def connecting_links(sets: list[np.ndarray], similarity: int) -> list[tuple[int, int]]:
+    """Links (places in ``sets``) that connect all sets at least ``similarity`` percent alike."""
+    sizes = np.array([len(s) for s in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = np.cumsum(count > 1) - 1  # only elements of two sets or more add to overlaps
+    chosen = count[column] > 1
+    owner, column = owner[chosen], common[column[chosen]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for at in range(0, int(common[-1]) + 1, 4096):
+        low, high = np.searchsorted(column, [at, at + 4096])
+        has = np.zeros((len(sets), 4096), np.float32)
+        has[owner[low:high], column[low:high] - at] = 1
+        shared += has @ has.T
+    shared = shared.astype(np.int64)
+    alike = 100 * shared >= similarity * (sizes[:, None] + sizes - shared)
+    links, waiting = [], np.ones(len(sets), bool)
+    for start in range(len(sets)):
+        reached = [start] if waiting[start] else []
+        waiting[start] = False
+        while reached:
+            at = reached.pop()
+            new = np.flatnonzero(alike[at] & waiting)
+            waiting[new] = False
+            links += [(at, other) for other in new.tolist()]
+            reached += new.tolist()
+    return links
+
+
+def link_outsiders(
+    members: DataFrame, texts: DataFrame, similarity: int, shingle_words: int, cell_shingles: int,
+) -> DataFrame:
+    """Links a, b between members of one family that are in different groups.
+
+    ``members`` has family, doc_id, n_shingles and inside: whether the member
+    is in its family's main group. Families are cut into blocks of about
+    ``cell_shingles`` shingles, and every pair of blocks forms a cell, but for
+    pairs of blocks from inside.
+    """
+
+    def link(key: tuple, cell: pa.Table) -> pa.Table:
+        cell = cell.sort_by("doc_id")
+        ids = cell["doc_id"].to_pylist()
+        sets = [np.unique(hash_ngrams(hash_words(split_words(t)), shingle_words))
+                for t in cell["text"].to_pylist()]
+        links = connecting_links(sets, similarity)
+        return pa.table({"a": pa.array([ids[i] for i, _ in links], pa.int64()),
+                         "b": pa.array([ids[j] for _, j in links], pa.int64())})
+
+    blocks = lambda inside: F.ceil(
+        F.sum(F.when(F.col("inside") == inside, F.col("n_shingles")).otherwise(0)) / cell_shingles)
+    sizes = members.groupBy("family").agg(
+        blocks(False).alias("outer"), blocks(True).alias("inner"),
+        (F.sum("n_shingles") <= cell_shingles).alias("small"))
+    own = F.when(F.col("inside"), F.col("outer") + F.pmod(F.xxhash64("doc_id"), "inner")).otherwise(
+        F.pmod(F.xxhash64("doc_id"), "outer"))
+    last = F.when(F.col("inside"), F.col("outer")).otherwise(F.col("outer") + F.col("inner")) - 1
+    dealt = (
+        members.join(sizes, "family")
+        .withColumn("block", F.when(F.col("small"), 0).otherwise(own))
+        .withColumn("other", F.explode(F.when(F.col("small"), F.array(F.lit(0).cast("long"))).otherwise(
+            F.sequence(F.lit(0).cast("long"), last))))
+        .select("doc_id", "family", F.least("block", "other").alias("low"),
+                F.greatest("block", "other").alias("high")))
+    return (dealt.join(texts, "doc_id").select("family", "low", "high", "doc_id", "text")
+            .groupBy("family", "low", "high").applyInArrow(link, "a long, b long"))
+
+
 def link_classes(
     classes: DataFrame, documents: DataFrame, similarity: int, shingle_words: int, samples: int,
+    cell_shingles: int,
 ) -> DataFrame | None:
-    """node and component for classes (doc_id, bands, sketch) that are linked; None without any."""
+    """node and component for classes (doc_id, n_shingles, bands, sketch) that are linked.
+
+    None if no two classes share a bucket.
+    """
     keys = classes.select("doc_id", F.explode("bands").alias("bucket"))
     shared = keys.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = cut_lineage(keys.join(shared, "bucket"))
-    # Members of large buckets are typical of their group; they lead first.
-    weights = members.groupBy("doc_id").agg(F.sum("size").alias("weight"))
+    # Members of large buckets are typical of their group; they lead.
+    weights = cut_lineage(members.groupBy("doc_id").agg(F.sum("size").alias("weight")))
     if weights.isEmpty():
         return None
-    sketches = cut_lineage(classes.select("doc_id", "sketch").join(weights.select("doc_id"), "doc_id"))
     texts = cut_lineage(documents.join(weights.select("doc_id"), "doc_id", "left_semi"))
-    members = cut_lineage(members.join(weights, "doc_id").select(
-        "bucket", "doc_id", "weight", F.col("doc_id").alias("component")))
-    first = sketches.select(F.col("doc_id").alias("a"), F.col("sketch").alias("sketch_a"))
-    second = sketches.select(F.col("doc_id").alias("b"), F.col("sketch").alias("sketch_b"))
+    sketches = classes.select("doc_id", "sketch")
+    leaders = members.join(weights, "doc_id").groupBy("bucket").agg(
+        F.max(F.struct("weight", "doc_id"))["doc_id"].alias("a"))
+    led = cut_lineage(members.join(leaders, "bucket").where("a != doc_id").select("bucket", "a", "doc_id"))
     flipped = sum(F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i]))
                   for i in range(SKETCH_BITS // 64))
-    links, labels, others = None, None, 0
-    while True:
-        # The most typical member leads, and so do the next ``others`` outside its group.
-        top = members.groupBy("bucket").agg(
-            F.max(F.struct("weight", "doc_id", "component")).alias("top")).select("bucket", "top.*")
-        leaders = top.select("bucket", F.col("doc_id").alias("a"), F.col("component").alias("group"))
-        if others:
-            rank = Window.partitionBy("bucket").orderBy(F.desc("weight"), F.desc("doc_id"))
-            outside = members.join(
-                leaders.select("bucket", "group"), "bucket").where("component != group")
-            leaders = leaders.union(
-                outside.withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= others)
-                .select("bucket", F.col("doc_id").alias("a"), F.col("component").alias("group")))
-        leaders = cut_lineage(leaders)
-        pairs = (
-            members.join(leaders, "bucket").where("component != group")
-            .select("a", F.col("doc_id").alias("b")).distinct()
-            .join(second, "b").join(first, "a")
-            .where(flipped <= most_flipped_bits(similarity, samples)).select("a", "b"))
-        found = cut_lineage(confirm_pairs(pairs, texts, similarity, shingle_words))
-        links = found if links is None else links.union(found)
-        if not found.isEmpty():
-            labels = connected_components(links)
-            members = members.drop("component").join(
-                labels.withColumnRenamed("node", "doc_id"), "doc_id", "left"
-            ).withColumn("component", F.coalesce("component", "doc_id"))
-        members = members.join(leaders.withColumnRenamed("a", "doc_id"), ["bucket", "doc_id"], "left_anti")
-        # A bucket whose members are in one group has nothing left to find.
-        open_buckets = members.groupBy("bucket").agg(
-            F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        members = cut_lineage(members.join(open_buckets.select("bucket"), "bucket", "left_semi")
-                              .select("bucket", "doc_id", "weight", "component"))
-        if members.isEmpty():
-            return labels
-        others = 4 * others or 4
+    pairs = (
+        led.select("a", F.col("doc_id").alias("b")).distinct()
+        .join(sketches.select(F.col("doc_id").alias("b"), F.col("sketch").alias("sketch_b")), "b")
+        .join(sketches.select(F.col("doc_id").alias("a"), F.col("sketch").alias("sketch_a")), "a")
+        .where(flipped <= most_flipped_bits(similarity, samples)).select("a", "b"))
+    links = cut_lineage(confirm_pairs(pairs, texts, similarity, shingle_words))
+    labels = connected_components(links)
+    # What a leader's bucket has outside the leader's group may still be linked to any other member.
+    group = lambda name: labels.select(F.col("node").alias(name), F.col("component").alias(f"{name}_group"))
+    grouped = (led.join(group("doc_id"), "doc_id", "left").join(group("a"), "a", "left")
+               .select("bucket", F.col("a").alias("family"), "doc_id",
+                       F.coalesce("doc_id_group", "doc_id").alias("group"),
+                       (F.coalesce("doc_id_group", "doc_id") == F.coalesce("a_group", "a")).alias("inside")))
+    open_buckets = grouped.groupBy("bucket").agg(
+        F.min("group").alias("first"), F.max("group").alias("last")).where("first < last")
+    left = (grouped.join(open_buckets.select("bucket"), "bucket", "left_semi")
+            .select("family", "doc_id", "inside").distinct()
+            .join(classes.select("doc_id", "n_shingles"), "doc_id"))
+    more = cut_lineage(link_outsiders(cut_lineage(left), texts, similarity, shingle_words, cell_shingles))
+    return labels if more.isEmpty() else connected_components(links.union(more))
 
 
 def near_duplicates(
     documents: DataFrame, similarity: int = 80, shingle_words: int = 5, bands: int = 28, rows: int = 4,
+    cell_shingles: int = 200_000,
 ) -> DataFrame:
     """Near-duplicate group of every document: doc_id, n_shingles, component_id, kept.
 
@@ -193,7 +252,7 @@ def near_duplicates(
         "doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("class_id"))
     leading = signed.join(
         classes.select("set_key", F.col("class_id").alias("doc_id")), ["set_key", "doc_id"], "left_semi")
-    labels = link_classes(leading, rows_in, similarity, shingle_words, bands * rows)
+    labels = link_classes(leading, rows_in, similarity, shingle_words, bands * rows, cell_shingles)
     if labels is not None:
         mapped = mapped.join(labels, mapped["class_id"] == labels["node"], "left").withColumn(
             "class_id", F.coalesce("component", "class_id"))

@@ -65,7 +65,9 @@ def test_copies_linked_only_through_their_original(make_documents):
     chain = [f"c{i}" for i in range(300)]
     texts += [" ".join(chain[3 * step:200 + 3 * step]) for step in range(30)]
     rng.shuffle(texts)
-    assert found(make_documents(texts), similarity=85) == brute_force(dict(enumerate(texts)), 85)
+    expected = brute_force(dict(enumerate(texts)), 85)
+    for cell_shingles in (2_000, 200_000):
+        assert found(make_documents(texts), similarity=85, cell_shingles=cell_shingles) == expected
 
 
 def test_odd_texts(odd_documents, no_documents):
