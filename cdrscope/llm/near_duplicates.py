@@ -200,7 +200,8 @@ def link_classes(
     weights = cut_lineage(members.groupBy("doc_id").agg(F.sum("size").alias("weight")))
     if weights.isEmpty():
         return None
-    texts = cut_lineage(documents.join(weights.select("doc_id"), "doc_id", "left_semi"))
+    # The ids grow with the corpus, so they are never broadcast, however small they are now.
+    texts = cut_lineage(documents.join(weights.select("doc_id").hint("merge"), "doc_id", "left_semi"))
     sketches = classes.select("doc_id", "sketch")
     leaders = members.join(weights, "doc_id").groupBy("bucket").agg(
         F.max(F.struct("weight", "doc_id"))["doc_id"].alias("a"))
