@@ -8,38 +8,17 @@ from pyspark.sql import functions as F
 from cdrscope.functions import parse_event_time, week_fields
 from cdrscope.sources.tables import KEY
 
-# HyperLogLog++ relative standard deviation: about 1% error per count.
-DISTINCT_RSD = 0.01
+# The sketch keeps 2**14 registers: about 1% error per count, far less for small groups.
+SKETCH_BITS = 14
 # Rank accuracy of the quantile sketch: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10000
 QUANTILES = [0.5, 0.9, 0.99]
-# Below this estimate a group is counted exactly. At small counts a single
-# register collision in the sketch is already several percent of the count
-# (1/20 at 20); from about a thousand on, 5% would take dozens of excess
-# collisions, many standard deviations away.
-EXACT_BELOW = 1_000
 
 
-def distinct_estimate(rows: DataFrame, groups: list[str], key: str, alias: str,
-                      exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Distinct ``key`` values per group: a sketch, made exact for small groups.
-
-    Large groups keep the HyperLogLog++ estimate (about 1% error). Groups
-    whose estimate is under ``exact_below`` are recounted exactly from their
-    distinct (group, key) pairs, which are few by definition; only their
-    rows take part in the recount.
-    """
-    sketch = rows.groupBy(*groups).agg(
-        F.approx_count_distinct(key, DISTINCT_RSD).alias("_est")
-    )
-    small = sketch.where(F.col("_est") < exact_below).select(*groups)
-    exact = (
-        rows.join(small, groups, "left_semi")
-        .groupBy(*groups).agg(F.count_distinct(key).alias("_exact"))
-    )
-    return sketch.join(exact, groups, "left").select(
-        *groups, F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias(alias)
-    )
+def distinct_estimate(rows: DataFrame, groups: list[str], key: str, alias: str) -> DataFrame:
+    """Distinct ``key`` values per group, from one HyperLogLog sketch each."""
+    sketch = F.hll_sketch_agg(key, SKETCH_BITS)
+    return rows.groupBy(*groups).agg(F.hll_sketch_estimate(sketch).cast("double").alias(alias))
 
 
 def weekly_subscribers(records: DataFrame, key: str = KEY) -> DataFrame:

@@ -41,7 +41,8 @@ def sessions(
     gap = F.unix_timestamp(F.col(time)) - F.unix_timestamp(F.col("prev_" + time))
     starts = F.when(F.col("prev_" + time).isNull() | (gap > gap_seconds), F.col(time))
     rows = rows.withColumn("_start", starts)
-    running = Window.partitionBy(key, "_bucket").orderBy(time).rowsBetween(
+    # A range frame takes in all rows of the same time, whatever order they come in.
+    running = Window.partitionBy(key, "_bucket").orderBy(time).rangeBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     rows = rows.withColumn("_open", F.max("_start").over(running))

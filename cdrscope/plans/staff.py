@@ -24,8 +24,8 @@ from pyspark.ml.classification import (
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder, TrainValidationSplit
-from pyspark.sql import DataFrame
+from pyspark.ml.tuning import ParamGridBuilder
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cdrscope.operators.apps import active_subscribers, app_usage_tfidf, chi_square_top_apps
@@ -37,9 +37,9 @@ SEED = 20171207
 HELD_OUT = 0.2
 MODEL_FAMILIES = ["logistic", "naive_bayes", "random_forest", "gbt"]
 LABEL_METADATA = {"ml_attr": {"type": "nominal", "name": "label", "vals": ["0", "1"]}}
-# Below this many labelled training rows, folds would be near empty: the
-# first setting of each grid is fitted without tuning.
-MIN_ROWS_TO_TUNE = 20
+FOLDS = 3
+VALIDATION_PARTS = 5
+ROWS_PER_TASK = 20_000
 
 
 def staff_features(counts: DataFrame, labels: DataFrame, cluster_features: DataFrame,
@@ -69,33 +69,58 @@ def _feature_columns(features: DataFrame, key: str) -> list[str]:
     return [c for c in features.columns if c not in (key, "label")]
 
 
-def _estimator(family: str, feature_cols: list[str], tune: bool = True):
-    assembler = VectorAssembler(inputCols=feature_cols, outputCol="features", handleInvalid="keep")
-    evaluator = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC")
+def _estimator(family: str):
+    """The family's estimator, its grid, and the parts to tune with: (number, those held out in turn)."""
+    cross_validation, one_fifth = (FOLDS, range(FOLDS)), (VALIDATION_PARTS, [0])
     if family == "logistic":
         model = LogisticRegression(maxIter=100, labelCol="label")
         grid = (ParamGridBuilder()
                 .addGrid(model.regParam, [1.0, 0.5, 0.2, 0.05])
                 .addGrid(model.elasticNetParam, [0.5, 0.2, 0.07, 0.01]).build())
-        tuner = CrossValidator(numFolds=3, seed=SEED)
-    elif family == "naive_bayes":
+        return model, grid, cross_validation
+    if family == "naive_bayes":
         model = NaiveBayes(modelType="multinomial", labelCol="label")
-        grid = ParamGridBuilder().addGrid(model.smoothing, [10.0, 5.0, 1.0]).build()
-        tuner = CrossValidator(numFolds=3, seed=SEED)
-    elif family == "random_forest":
+        return model, ParamGridBuilder().addGrid(model.smoothing, [10.0, 5.0, 1.0]).build(), cross_validation
+    if family == "random_forest":
         model = RandomForestClassifier(numTrees=100, labelCol="label", seed=SEED)
-        grid = ParamGridBuilder().addGrid(model.maxDepth, [3, 5, 7, 10]).build()
-        tuner = TrainValidationSplit(trainRatio=0.8, seed=SEED)
-    elif family == "gbt":
+        return model, ParamGridBuilder().addGrid(model.maxDepth, [3, 5, 7, 10]).build(), one_fifth
+    if family == "gbt":
         model = GBTClassifier(maxIter=50, labelCol="label", seed=SEED)
-        grid = ParamGridBuilder().addGrid(model.maxDepth, [3, 5, 8]).build()
-        tuner = TrainValidationSplit(trainRatio=0.8, seed=SEED)
-    else:
-        raise ValueError(f"unknown model family: {family}")
-    if not tune:
-        return Pipeline(stages=[assembler, model.copy(grid[0])])
-    tuner = tuner.setEstimator(model).setEstimatorParamMaps(grid).setEvaluator(evaluator)
-    return Pipeline(stages=[assembler, tuner])
+        return model, ParamGridBuilder().addGrid(model.maxDepth, [3, 5, 8]).build(), one_fifth
+    raise ValueError(f"unknown model family: {family}")
+
+
+def _with_parts(rows: DataFrame, key: str, parts: int) -> DataFrame:
+    """Add ``_part``, dealing the rows of each label evenly, from part 0 on.
+
+    Only the ids are sorted, one task per label; labelled subscribers are few.
+    """
+    deal = Window.partitionBy("label").orderBy(F.xxhash64(key), key)
+    ids = rows.select(key, ((F.row_number().over(deal) - 1) % parts).alias("_part"))
+    return rows.join(ids, key)
+
+
+def tune(family: str, rows: DataFrame, key: str = KEY) -> tuple[object, dict, list[float]]:
+    """The estimator, its best setting, and the mean area under ROC of every setting.
+
+    With fewer rows than parts nothing can be held out, and the first setting
+    is taken. Equal settings go to the first.
+    """
+    model, grid, (parts, held_out) = _estimator(family)
+    count = rows.count()
+    if count < parts:
+        return model, grid[0], []
+    # Solvers run a job per iteration, so few rows are best kept in few tasks.
+    dealt = _with_parts(rows, key, parts).repartition(count // ROWS_PER_TASK + 1).persist()
+    sums = [0.0] * len(grid)
+    for part in held_out:
+        learn, check = dealt.where(F.col("_part") != part), dealt.where(F.col("_part") == part)
+        for i, fitted in model.fitMultiple(learn, grid):
+            # Parts that hold one label only say nothing about a setting.
+            sums[i] += _auc(fitted.transform(check)) or 0.0
+    dealt.unpersist()
+    means = [s / len(held_out) for s in sums]
+    return model, grid[means.index(max(means))], means
 
 
 @dataclass
@@ -105,13 +130,17 @@ class StaffModel:
     held_out_auc: float | None
     # The single label of a training part that held only one class, else None.
     only_label: float | None = None
+    # The chosen setting, by parameter name.
+    setting: dict | None = None
 
 
 def _auc(scored: DataFrame) -> float | None:
     labels = scored.select("label").distinct().count()
     if labels < 2:
         return None
-    evaluator = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC")
+    # Naive Bayes' raw predictions are not comparable between rows; probabilities are.
+    evaluator = BinaryClassificationEvaluator(
+        labelCol="label", rawPredictionCol="probability", metricName="areaUnderROC")
     return float(evaluator.evaluate(scored))
 
 
@@ -123,12 +152,14 @@ def train(features: DataFrame, family: str, key: str = KEY) -> StaffModel:
     if not seen:
         # Nothing labelled to learn from: no model, every score is 0.
         return StaffModel(family, None, None, 0.0)
-    tune = sum(r["count"] for r in seen) >= MIN_ROWS_TO_TUNE
-    fitted = _estimator(family, _feature_columns(features, key), tune).fit(train_rows)
+    assembler = VectorAssembler(
+        inputCols=_feature_columns(features, key), outputCol="features", handleInvalid="keep")
+    model, best, _ = tune(family, assembler.transform(train_rows), key)
+    setting = {param.name: value for param, value in best.items()}
+    fitted = Pipeline(stages=[assembler, model.copy(best)]).fit(train_rows)
     if len(seen) < 2:
-        only = seen[0]["label"] if seen else 0.0
-        return StaffModel(family, fitted, None, only)
-    return StaffModel(family, fitted, _auc(fitted.transform(test_rows)))
+        return StaffModel(family, fitted, None, seen[0]["label"], setting)
+    return StaffModel(family, fitted, _auc(fitted.transform(test_rows)), None, setting)
 
 
 def score(model: PipelineModel | None, features: DataFrame, key: str = KEY,

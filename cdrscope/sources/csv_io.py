@@ -12,12 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_TEXT_OPTIONS = {
+TEXT_OPTIONS = {
     "header": "true",
     "inferSchema": "false",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "multiLine": "false",
+    # A quote inside a quoted value is doubled.
+    "escape": '"',
     "mode": "PERMISSIVE",
     # An unquoted empty field is NULL and a quoted "" is empty text. Spark
     # compares every field with nullValue, so it must be a text that never
@@ -30,22 +31,30 @@ _TEXT_OPTIONS = {
 # Text is written as it is: no trimming of blanks (Spark trims by default).
 WRITE_OPTIONS = {
     "header": "true",
+    "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
 
-def csv_scan(spark: SparkSession, paths: str | list[str], delivery_columns: bool = True) -> DataFrame:
+def csv_scan(spark: SparkSession, paths: str | list[str], delivery_columns: bool = True,
+             multi_line: bool = False) -> DataFrame:
     """Read header CSV files with every column as text.
 
     With ``delivery_columns``, files that carry no ``file_name`` column get
     the name of the file each row came from, and files without
     ``received_at`` get the file's modification time as the arrival time;
     a ``received_at`` column in the files is read as a timestamp.
+
+    ``multi_line`` allows line breaks inside quoted values; each file is then
+    read by one task.
     """
-    df = spark.read.options(**_TEXT_OPTIONS).csv(paths)
-    if not delivery_columns:
-        return df
+    df = spark.read.options(**TEXT_OPTIONS, multiLine=multi_line).csv(paths)
+    return with_delivery_columns(df) if delivery_columns else df
+
+
+def with_delivery_columns(df: DataFrame) -> DataFrame:
+    """Add file_name and received_at where rows read from files lack them."""
     names = {c.lower() for c in df.columns}
     if "file_name" not in names:
         df = df.withColumn("file_name", F.col("_metadata.file_name"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cdrscope.sources.csv_io import TEXT_OPTIONS, with_delivery_columns
 from cdrscope.sources.tables import DELIVERED_COLUMNS
 
 BATCH = "batch_id"
@@ -38,16 +39,21 @@ def record_stream(spark: SparkSession, input_folder: str, file_format: str = "pa
     """Delivered call-record files as a stream, oldest files first.
 
     ``file_format`` is ``parquet`` or ``csv`` (header row, every column as
-    text). New files are picked up as they land in ``input_folder``.
+    text). CSV files hold the delivered columns only; the name and arrival
+    time of a row's file are taken from the file itself, as in ``csv_scan``.
+    New files are picked up as they land in ``input_folder``.
     """
+    delivered = file_format == "csv"
+    schema = T.StructType(RECORD_SCHEMA.fields[:len(DELIVERED_COLUMNS)]) if delivered else RECORD_SCHEMA
     reader = (
-        spark.readStream.schema(RECORD_SCHEMA)
+        spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("latestFirst", "false")
     )
-    if file_format == "csv":
-        reader = reader.option("header", "true")
-    return reader.format(file_format).load(input_folder)
+    if not delivered:
+        return reader.format(file_format).load(input_folder)
+    rows = with_delivery_columns(reader.options(**TEXT_OPTIONS).csv(input_folder))
+    return rows.withColumn("received_at", F.col("received_at").cast("timestamp_ntz"))
 
 
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
@@ -63,7 +69,9 @@ def read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> Data
     full = T.StructType(schema.fields + [T.StructField(BATCH, T.LongType())])
     try:
         return spark.read.schema(full).option("basePath", folder).parquet(folder)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], full)
 
 
@@ -190,7 +198,9 @@ class DayHistory:
         write_batch(last, f"{self.folder}/last", batch_id)
 
     def batch_rows(self, batch_id: int) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/rows/{BATCH}={batch_id}").drop("_day")
+        # A batch without a usable row has no file to take the schema from.
+        return self.spark.read.schema(self.schema).parquet(
+            f"{self.folder}/rows/{BATCH}={batch_id}").drop("_day")
 
     def _rows_from(self, cut: Cut, batch_id: int) -> DataFrame:
         stored = read_batches(self.spark, f"{self.folder}/rows", self.schema)

@@ -8,6 +8,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from cdrscope.functions import parse_event_time, week_fields
 from cdrscope.operators import apps, approx
 from cdrscope.operators.activity import weekly_profile
 from cdrscope.operators.outliers import mark_outliers
@@ -43,8 +44,14 @@ def test_approx_counts_within_five_percent(spark, data_dir):
     worst = est.join(exact, "app_bundle").select(
         F.max(F.abs(F.col("users_estimate") - F.col("n")) / F.col("n"))).first()[0]
     assert worst <= 0.05
-    weekly = jobs.approx_weekly_subscribers_job(spark, folder).collect()
-    assert all(r["subscribers_estimate"] > 0 for r in weekly)
+    year, week = week_fields(parse_event_time("event_start_date"), 1, 4)
+    active = call_records(spark, folder).select(year.alias("y"), week.alias("w"), "hash_number_A")
+    exact = {(r["y"], r["w"]): r["n"] for r in active.dropna().groupBy("y", "w").agg(
+        F.count_distinct("hash_number_A").alias("n")).collect()}
+    weekly = {(r["week_year"], r["year_week"]): r["subscribers_estimate"]
+              for r in jobs.approx_weekly_subscribers_job(spark, folder).collect()}
+    assert weekly.keys() == exact.keys() and len(weekly) > 50
+    assert all(abs(weekly[k] - n) <= 0.05 * n for k, n in exact.items())
 
 
 def test_quantiles_law(spark, data_dir):

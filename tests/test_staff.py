@@ -36,3 +36,16 @@ def test_saved_model_reloads_and_reports(spark, data_dir):
     again = staff.score(PipelineModel.load(path), features, only_label=fitted.only_label)
     cols = ["hash_number_A", "probability", "prediction"]
     assert scores.select(*cols).exceptAll(again.select(*cols)).count() == 0
+
+
+def test_few_labelled_rows_are_tuned_too(spark):
+    """Made-up subscribers, 8 of them labelled; the second feature gives the label away."""
+    from pyspark.ml.feature import VectorAssembler
+
+    rows = [(f"s{i}", float(i % 2), 1.0, float(5 * (i % 2))) for i in range(8)]
+    table = spark.createDataFrame(rows, "hash_number_A string, label double, a double, b double")
+    features = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(table)
+    for family, settings in (("naive_bayes", 3), ("random_forest", 4)):
+        _, best, means = staff.tune(family, features)
+        assert len(means) == settings and max(means) == 1.0 and best
+    assert staff.tune("naive_bayes", features.limit(2))[2] == []

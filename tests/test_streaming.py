@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from cdrscope.operators import activity, dedup, movement
 from cdrscope.operators import sessions as session_ops
-from cdrscope.sources.tables import RECORD_COLUMNS
+from cdrscope.sources.csv_io import csv_scan
+from cdrscope.sources.tables import DELIVERED_COLUMNS, RECORD_COLUMNS
 from cdrscope.streaming import jobs as streams
-from cdrscope.streaming.common import RECORD_SCHEMA
+from cdrscope.streaming.common import RECORD_SCHEMA, record_stream
 from tests.compare import assert_same_rows, spark_rows
 
 # Made-up deliveries: subscriber, event time text, LAT, LON, file, arrival.
@@ -47,11 +48,16 @@ def _frame(spark, rows):
         *[F.col(f.name).cast(f.dataType) for f in RECORD_SCHEMA.fields])
 
 
-def _deliver_and_run(spark, run):
+# No subscriber key and no readable time: nothing in this delivery is usable.
+UNUSABLE = [(None, "04DEC17:09:00:00", "50.0", "30.0", "f0", "2017-12-04 09:10:00"),
+            ("a", "31FEB18:09:00:00", "n/a", "30.0", "f0", "2017-12-04 09:10:00")]
+
+
+def _deliver_and_run(spark, run, deliveries=DELIVERIES):
     root = tempfile.mkdtemp(prefix="cdrscope-stream-")
     inbox, work = f"{root}/inbox", f"{root}/work"
     os.makedirs(inbox)
-    for i, rows in enumerate(DELIVERIES):
+    for i, rows in enumerate(deliveries):
         target = f"{root}/staged-{i}"
         _frame(spark, rows).coalesce(1).write.parquet(target)
         for name in os.listdir(target):
@@ -84,6 +90,37 @@ def test_movement_stream(spark):
     assert_same_rows(spark_rows(got.select(*cols), cols), spark_rows(want, cols))
 
 
+def test_deliveries_without_a_usable_row_do_not_stop_the_streams(spark):
+    deliveries = [UNUSABLE, DELIVERIES[0], UNUSABLE, *DELIVERIES[1:], UNUSABLE]
+    work = _deliver_and_run(spark, streams.run_sessions, deliveries)
+    want = session_ops.sessions(session_ops.timed_events(_all(spark)))
+    cols = want.columns
+    assert_same_rows(spark_rows(streams.sessions_table(spark, work).select(*cols), cols), spark_rows(want, cols))
+    work = _deliver_and_run(spark, streams.run_movement, deliveries)
+    want = movement.movement_validation(_all(spark))
+    cols = want.columns
+    assert_same_rows(spark_rows(streams.movement_table(spark, work).select(*cols), cols), spark_rows(want, cols))
+
+
+def test_streams_read_delivered_csv_like_a_scan(spark):
+    root = tempfile.mkdtemp(prefix="cdrscope-csv-stream-")
+    values = {"hash_number_A": "a", "event_start_date": "04DEC17:09:00:00", "event": "call",
+              "hash_tariff": 'say ""x"", y', "call_duration_minutes": ""}
+    line = ",".join(f'"{values[c]}"' if c in values else "" for c in DELIVERED_COLUMNS)
+    os.makedirs(f"{root}/inbox")
+    with open(f"{root}/inbox/day1.csv", "w", encoding="utf-8") as out:
+        out.write(",".join(DELIVERED_COLUMNS) + f"\n{line}\n")
+    cols = ["hash_tariff", "call_duration_minutes", "file_name", "received_at"]
+    scanned = csv_scan(spark, f"{root}/inbox").withColumn("received_at", F.col("received_at").cast("timestamp_ntz"))
+    want = scanned.select(*cols).first()
+    assert tuple(want)[:3] == ('say "x", y', "", "day1.csv") and want["received_at"]
+    stream = record_stream(spark, f"{root}/inbox", "csv")
+    query = (stream.writeStream.format("memory").queryName("csv_rows")
+             .option("checkpointLocation", f"{root}/progress").trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert spark.table("csv_rows").select(*cols).first() == want
+
+
 def test_profile_ingest_and_dedup_streams(spark):
     work = _deliver_and_run(spark, streams.run_weekly_profile)
     want = activity.weekly_profile(_all(spark))
