@@ -80,6 +80,17 @@ def learn_prototypes(labelled: DataFrame) -> dict[str, np.ndarray]:
     return {lang: v / np.linalg.norm(v) for lang, v in sorted(prototypes.items()) if v.any()}
 
 
+def best_match(text: str | None, names: list[str], matrix: np.ndarray) -> tuple[str, float]:
+    """The language with the largest cosine, and that cosine (0 if negative); ``und`` and 0 without letters."""
+    found = profile(text) if names else None
+    size = 0 if found is None else np.linalg.norm(found)
+    if not size:
+        return UNKNOWN, 0.0
+    cosines = matrix @ found / size
+    best = int(cosines.argmax())
+    return names[best], min(1.0, max(0.0, float(cosines[best])))
+
+
 def identify_languages(documents: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
     """Language of every whole text: doc_id, lang_pred, score.
 
@@ -88,20 +99,35 @@ def identify_languages(documents: DataFrame, prototypes: dict[str, np.ndarray])
     get ``und`` and 0. Equal cosines go to the first language by name.
     Repeated rows each give a row.
     """
-    names = [*prototypes, UNKNOWN]
-    matrix = np.array([*prototypes.values()]).reshape(-1, 64 * WORDS)
+    names, matrix = [*prototypes], np.array([*prototypes.values()])
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            langs, scores = [], []
-            for text in batch.column(1).to_pylist():
-                found = profile(text) if len(matrix) else None
-                size = 0 if found is None else np.linalg.norm(found)
-                cosines = matrix @ found / size if size else np.zeros(0)
-                best = int(cosines.argmax()) if size else -1
-                langs.append(names[best])
-                scores.append(min(1.0, max(0.0, float(cosines[best]))) if size else 0.0)
-            yield record(ANSWER, {"doc_id": batch.column(0), "lang_pred": langs, "score": scores})
+            found = [best_match(text, names, matrix) for text in batch.column(1).to_pylist()]
+            yield record(ANSWER, {"doc_id": batch.column(0), "lang_pred": [lang for lang, _ in found],
+                                  "score": [score for _, score in found]})
 
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     return rows.mapInArrow(identify, "doc_id long, lang_pred string, score double")
+
+
+def keep_known_languages(
+    documents: DataFrame, prototypes: dict[str, np.ndarray], least_score: float = 0.05, least_length: int = 50,
+) -> DataFrame:
+    """Rows of ``documents``, with all columns, whose text is in a learned language.
+
+    Texts without a letter go, and so do those whose best cosine is below
+    ``least_score``, as of a script that no learned language uses; texts of
+    fewer than ``least_length`` characters say too little to be judged so.
+    Without any learned language only texts without a letter go.
+    """
+    names, matrix = [*prototypes], np.array([*prototypes.values()])
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            texts = batch.column("text").to_pylist()
+            known = [best_match(t, names, matrix)[1] >= least_score
+                     if names and len(t or "") >= least_length else profile(t) is not None for t in texts]
+            yield batch.filter(pa.array(known, pa.bool_()))
+
+    return documents.mapInArrow(keep, documents.schema)

@@ -7,28 +7,21 @@ the last returns documents with all their columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cdrscope.llm import decontaminate, language, near_duplicates, packing, secret_scan
 from cdrscope.session import fresh_folder
 from cdrscope.sources.tables import read_table
 
 
-def _keep(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose doc_id is in ``wanted``; a null id matches a null id."""
-    ids = wanted.select(F.col("doc_id").alias("wanted_id")).distinct()
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["wanted_id"]), "left_semi")
-
-
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter, or unlike every language that has labels."""
-    found = language.identify_languages(docs, language.learn_prototypes(docs))
-    return _keep(docs, found.where(F.col("lang_pred") != language.UNKNOWN))
+    return language.keep_known_languages(docs, language.learn_prototypes(docs))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group."""
-    return _keep(docs, near_duplicates.near_duplicates(docs).where("kept"))
+    copies = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id").distinct()
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
