@@ -153,7 +153,7 @@ def link_outsiders(
 
     ``members`` has family, doc_id, n_shingles and inside: whether the member
     is in its family's main group. Families are cut into blocks of about
-    ``cell_shingles`` shingles, and every pair of blocks forms a cell, but for
+    ``cell_shingles`` shingles or 1000 sets, and every pair of blocks forms a cell, but for
     pairs of blocks from inside.
     """
 
@@ -166,11 +166,13 @@ def link_outsiders(
         return pa.table({"a": pa.array([ids[i] for i, _ in links], pa.int64()),
                          "b": pa.array([ids[j] for _, j in links], pa.int64())})
 
+    # A set costs its shingles and its row of the table of overlaps: 1000 sets fill a block.
+    cost = F.col("n_shingles") + cell_shingles // 1000
     blocks = lambda inside: F.ceil(
-        F.sum(F.when(F.col("inside") == inside, F.col("n_shingles")).otherwise(0)) / cell_shingles)
+        F.sum(F.when(F.col("inside") == inside, cost).otherwise(0)) / cell_shingles)
     sizes = members.groupBy("family").agg(
         blocks(False).alias("outer"), blocks(True).alias("inner"),
-        (F.sum("n_shingles") <= cell_shingles).alias("small"))
+        (F.sum(cost) <= cell_shingles).alias("small"))
     own = F.when(F.col("inside"), F.col("outer") + F.pmod(F.xxhash64("doc_id"), "inner")).otherwise(
         F.pmod(F.xxhash64("doc_id"), "outer"))
     last = F.when(F.col("inside"), F.col("outer")).otherwise(F.col("outer") + F.col("inner")) - 1

@@ -26,7 +26,7 @@ class WordIds(dict):
     words the table starts afresh, which bounds its memory.
     """
 
-    def __init__(self, definition: str, limit: int = 1_000_000):
+    def __init__(self, definition: str, limit: int = 400_000):
         super().__init__()
         self._tokenizer = Tokenizer.from_str(definition)
         self._limit = limit

@@ -5,8 +5,6 @@ Words are runs of anything but ASCII white space, with A-Z in lower case.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
@@ -28,28 +26,9 @@ def split_words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").lower().split()
 
 
-class WordHashes(dict):
-    """64-bit hash of each word seen so far; starts afresh at ``limit`` words."""
-
-    def __init__(self, limit: int = 1_000_000):
-        super().__init__()
-        self._limit = limit
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self._limit:
-            self.clear()
-        value = self[word] = xxh3_64_intdigest(word)
-        return value
-
-
-@lru_cache(maxsize=1)
-def _word_hashes() -> WordHashes:
-    return WordHashes()
-
-
 def hash_words(words: list[bytes]) -> np.ndarray:
     """One 64-bit hash per word, the same in every process."""
-    return np.fromiter(map(_word_hashes().__getitem__, words), np.uint64, len(words))
+    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
 
 
 def hash_ngrams(words: np.ndarray, n: int) -> np.ndarray:
