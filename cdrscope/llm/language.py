@@ -9,7 +9,6 @@ text gets the language whose prototype has the largest cosine with it.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +21,6 @@ from cdrscope.llm.words import PLACES, mix
 
 #: Length of a profile: 64 bits per word.
 WORDS = 16
-NOT_LETTERS = re.compile(r"[\W\d_]+")
 UNKNOWN = "und"
 SUMS = pa.schema([("lang", pa.string()), ("place", pa.int32()), ("total", pa.int64())])
 ANSWER = pa.schema([("doc_id", pa.int64()), ("lang_pred", pa.string()), ("score", pa.float64())])
@@ -33,25 +31,41 @@ def letter_vectors(codes: np.ndarray) -> np.ndarray:
     return mix(mix(codes.astype(np.uint64))[:, None] + PLACES[:WORDS])
 
 
+def weighted_sum(bits: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Sum of the rows of ``bits``, each taken as often as its count says.
+
+    Rows are added once per binary digit of their counts, in runs short
+    enough for bytes, which is many times faster than a product of floats.
+    """
+    total = np.zeros(bits.shape[1], np.int64)
+    for digit in range(int(counts.max()).bit_length()):
+        rows = bits[counts >> digit & 1 == 1]
+        for at in range(0, len(rows), 255):
+            total += rows[at:at + 255].sum(axis=0, dtype=np.uint8).astype(np.int64) << digit
+    return total
+
+
 def profile(text: str | None) -> np.ndarray | None:
     """Sum of the text's trigram vectors; None if it has no letter."""
-    letters = NOT_LETTERS.sub(" ", text or "").strip().lower()
-    if not letters:
-        return None
-    codes = np.frombuffer(f" {letters} ".encode("utf-32-le", "surrogatepass"), np.uint32)
+    codes = np.frombuffer(f" {(text or '').lower()} ".encode("utf-32-le", "surrogatepass"), np.uint32)
     alphabet, places = np.unique(codes, return_inverse=True)
+    is_letter = np.array([chr(code).isalpha() for code in alphabet.tolist()])
+    if not is_letter.any():
+        return None
+    # Everything between two words becomes one gap, the symbol at place 0.
+    places = np.where(is_letter[places], places + 1, 0)
+    places = places[(places > 0) | np.append(True, places[:-1] > 0)]
+    alphabet = np.append(np.uint32(ord(" ")), alphabet)
     size = len(alphabet)
     trigrams, counts = np.unique(
         (places[:-2] * size + places[1:-1]) * size + places[2:], return_counts=True)
     vectors = letter_vectors(alphabet)
-    total = np.zeros(64 * WORDS, np.float32)
+    total = np.full(64 * WORDS, -counts.sum())
     for at in range(0, len(trigrams), 4096):
         run = trigrams[at:at + 4096]
         bound = (np.roll(vectors, 2, axis=1)[run // size**2]
                  ^ np.roll(vectors, 1, axis=1)[run // size % size] ^ vectors[run % size])
-        bits = np.unpackbits(bound.view(np.uint8), axis=1).astype(np.float32)
-        weight = counts[at:at + 4096].astype(np.float32)
-        total += 2 * (weight @ bits) - weight.sum()
+        total += 2 * weighted_sum(np.unpackbits(bound.view(np.uint8), axis=1), counts[at:at + 4096])
     return total
 
 
@@ -67,7 +81,7 @@ def learn_prototypes(labelled: DataFrame) -> dict[str, np.ndarray]:
         for batch in slices(batches):
             for text, lang in zip(*(c.to_pylist() for c in batch.columns)):
                 if (found := profile(text)) is not None:
-                    sums[lang] = sums.get(lang, 0) + found.astype(np.int64)
+                    sums[lang] = sums.get(lang, 0) + found
         for lang, total in sums.items():
             yield record(SUMS, {"lang": [lang] * len(total), "place": range(len(total)), "total": total})
 
