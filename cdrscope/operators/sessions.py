@@ -38,8 +38,9 @@ def sessions(
     """One row per session: key, session_start, session_end, events."""
     rows = with_previous(events.select(key, time), key, time, [time], [time],
                          bucket_seconds=bucket_seconds, keep_bucket=True)
-    gap = F.unix_timestamp(F.col(time)) - F.unix_timestamp(F.col("prev_" + time))
-    starts = F.when(F.col("prev_" + time).isNull() | (gap > gap_seconds), F.col(time))
+    gap = F.col(time) - F.col("prev_" + time)
+    starts = F.when(
+        F.col("prev_" + time).isNull() | (gap > F.make_dt_interval(secs=F.lit(gap_seconds))), F.col(time))
     rows = rows.withColumn("_start", starts)
     # A range frame takes in all rows of the same time, whatever order they come in.
     running = Window.partitionBy(key, "_bucket").orderBy(time).rangeBetween(

@@ -20,7 +20,7 @@ from cdrscope.operators.filters import (
     subscriber_positions,
     valid_coordinates,
 )
-from cdrscope.operators.outliers import mark_outliers
+from cdrscope.operators.outliers import mark_outliers, weighted_outliers
 from cdrscope.sources.tables import KEY
 
 GEO_FEATURES = ["lat", "lon"]
@@ -82,15 +82,14 @@ def grouped_auto_kmeans(records: DataFrame, key: str = KEY, **opts) -> DataFrame
 def geo_clusters_without_outliers(records: DataFrame, key: str = KEY, **opts) -> DataFrame:
     """Geo clusters after discarding each subscriber's most outlying tenth."""
     positions = valid_positions(exclude_price_category(records), key)
-    kept = mark_outliers(positions, key).where(~F.col("is_outlier")).select(key, *GEO_FEATURES)
-    curve = geo_cost_curve(kept, key, **opts)
+    kept = weighted_outliers(positions, key).where(~F.col("is_outlier")).select(key, *GEO_FEATURES, "weight")
+    curve = kmeans.cost_curve(kmeans.group_costs(kept, key, GEO_FEATURES, **opts), key)
     return _as_geo_result(kmeans.elbow_select(curve, key), key)
 
 
-def position_outliers(records: DataFrame, key: str = KEY) -> DataFrame:
-    """Readable positions with their Gaussian score and outlier flag."""
-    marked = mark_outliers(valid_positions(records, key), key)
-    return marked.select(key, "lat", "lon", "score", "is_outlier")
+def position_outliers(records: DataFrame, key: str = KEY, joint: bool = False) -> DataFrame:
+    """Readable positions with their Gaussian score, per axis or joint, and outlier flag."""
+    return mark_outliers(valid_positions(records, key), key, joint=joint)
 
 
 def kmeans_cost(records: DataFrame, k: int = 5, key: str = KEY, **opts) -> DataFrame:

@@ -361,6 +361,35 @@ SELECT hash_number_A, lat, lon, score, score > threshold AS is_outlier
 FROM s JOIN cut USING (hash_number_A)
 """
 
+POSITION_OUTLIERS_MULTIVARIATE_SQL = f"""
+WITH r AS (
+  SELECT hash_number_A, {_num('LAT')} AS lat, {_num('LON')} AS lon FROM call_records
+  WHERE hash_number_A IS NOT NULL AND {_ok('LAT')} AND {_ok('LON')}
+), m AS (
+  SELECT hash_number_A, avg(lat) AS mlat, stddev_pop(lat) AS slat, min(lat) < max(lat) AS wide,
+         avg(lon) AS mlon, stddev_pop(lon) AS slon, min(lon) < max(lon) AS long,
+         covar_pop(lat, lon) AS cov, count(*) AS n
+  FROM r GROUP BY hash_number_A
+), z AS (
+  SELECT r.hash_number_A, lat, lon, n, wide, long,
+    CASE WHEN wide THEN (lat - mlat) / slat ELSE 0.0 END AS zlat,
+    CASE WHEN long THEN (lon - mlon) / slon ELSE 0.0 END AS zlon,
+    CASE WHEN wide AND long THEN cov / slat / slon ELSE 0.0 END AS r
+  FROM r JOIN m USING (hash_number_A)
+), s AS (
+  SELECT *, CASE WHEN wide AND long AND 1 - r * r < 1e-9 THEN zlat * zlat
+                 ELSE (zlat * zlat - 2 * r * zlat * zlon + zlon * zlon) / (1 - r * r) END AS score
+  FROM z
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY hash_number_A ORDER BY score) AS rn FROM s
+), cut AS (
+  SELECT hash_number_A, max(score) AS threshold FROM ranked
+  WHERE rn = (9 * n + 9) // 10 GROUP BY hash_number_A
+)
+SELECT hash_number_A, lat, lon, score, score > 1.000001 * threshold AS is_outlier
+FROM s JOIN cut USING (hash_number_A)
+"""
+
 AD_REQUESTS_LOAD_SQL = """
 SELECT DISTINCT request_id, request_ts, device_ifa, hash_number_A, app_bundle, app_category,
        os, user_agent, lat, lon, bid_floor
@@ -401,6 +430,36 @@ SELECT hash_number_A, CAST(min(label) AS INTEGER) AS label FROM good
 GROUP BY hash_number_A HAVING min(label) = max(label)
 """
 
+STAFF_CONTACT_FEATURES_SQL = f"""
+WITH labels AS ({SEED_LABELS_LOAD_SQL})
+SELECT c.hash_number_A, count(DISTINCT b) AS contacts,
+       count(DISTINCT b) FILTER (label IS NOT NULL) AS labelled_contacts,
+       count(DISTINCT b) FILTER (label = 1) AS staff_contacts,
+       count(b) AS contact_events, count(b) FILTER (label = 1) AS staff_events
+FROM (SELECT hash_number_A, CASE WHEN hash_number_B <> hash_number_A THEN hash_number_B END AS b
+      FROM call_records WHERE hash_number_A IS NOT NULL) c
+LEFT JOIN labels ON labels.hash_number_A = b
+GROUP BY c.hash_number_A
+"""
+
+DEVICE_PROFILES_SQL = f"""
+WITH r AS ({AD_REQUESTS_LOAD_SQL}), o AS (
+  SELECT device_ifa, hash_number_A, row_number() OVER (
+    PARTITION BY device_ifa ORDER BY count(*) DESC, hash_number_A) AS place
+  FROM r WHERE hash_number_A IS NOT NULL GROUP BY device_ifa, hash_number_A
+), g AS (
+  SELECT *, request_ts - lag(request_ts) OVER (PARTITION BY device_ifa ORDER BY request_ts) AS gap FROM r
+), t AS (
+  SELECT device_ifa, count(*) AS requests, count(DISTINCT lower(app_bundle)) AS apps,
+         count(DISTINCT CAST(request_ts AS DATE)) AS active_days,
+         count(*) FILTER (gap IS NULL OR gap > INTERVAL 300 SECONDS) AS sessions,
+         min(request_ts) AS first_request, max(request_ts) AS last_request
+  FROM g GROUP BY device_ifa
+)
+SELECT t.device_ifa, o.hash_number_A, requests, apps, active_days, sessions, first_request, last_request
+FROM t LEFT JOIN o ON o.device_ifa = t.device_ifa AND place = 1
+"""
+
 CHI_SQUARE_TOP_APPS_SQL = f"""
 WITH labels AS ({SEED_LABELS_LOAD_SQL}),
 c AS ({APP_USAGE_COUNTS_SQL}),
@@ -485,6 +544,9 @@ EXPECTED_SQL = {
     "late_arrival_report": LATE_ARRIVAL_REPORT_SQL,
     "position_weights": POSITION_WEIGHTS_SQL,
     "position_outliers": POSITION_OUTLIERS_SQL,
+    "position_outliers_multivariate": POSITION_OUTLIERS_MULTIVARIATE_SQL,
+    "staff_contact_features": STAFF_CONTACT_FEATURES_SQL,
+    "device_profiles": DEVICE_PROFILES_SQL,
     "ad_requests_load": AD_REQUESTS_LOAD_SQL,
     "app_usage_counts": APP_USAGE_COUNTS_SQL,
     "app_usage_tfidf": APP_USAGE_TFIDF_SQL,

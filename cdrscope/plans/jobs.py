@@ -1,7 +1,8 @@
 """Ready-to-run jobs: each takes a session and the folder holding the tables.
 
 Every function reads ``call_records``, ``ad_requests`` or ``seed_rows`` as
-Parquet from ``folder`` and returns a lazy DataFrame; nothing is collected.
+Parquet from ``folder`` and returns a DataFrame. Cluster, outlier, device,
+TF-IDF and staff jobs run Spark jobs while that DataFrame is built.
 Jobs pin the session time zone to UTC, because delivered times are UTC
 wall-clock times.
 """
@@ -20,7 +21,18 @@ from cdrscope.functions import (
     parse_event_time,
     planar_distance,
 )
-from cdrscope.operators import activity, apps, approx, dedup, filters, kmeans, movement, reports
+from cdrscope.operators import (
+    activity,
+    apps,
+    approx,
+    contacts,
+    dedup,
+    devices,
+    filters,
+    kmeans,
+    movement,
+    reports,
+)
 from cdrscope.operators import sessions as session_ops
 from cdrscope.plans import clusters, staff
 from cdrscope.session import fresh_folder, use_utc
@@ -346,6 +358,11 @@ def position_outliers_job(spark: SparkSession, folder: str) -> DataFrame:
     return clusters.position_outliers(_records(spark, folder))
 
 
+def position_outliers_multivariate_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Readable positions with joint Gaussian score of both axes and outlier flag."""
+    return clusters.position_outliers(_records(spark, folder), joint=True)
+
+
 def grouped_auto_kmeans_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per subscriber: elbow k, its cost and drop, on readable positions."""
     return clusters.grouped_auto_kmeans(_records(spark, folder))
@@ -431,6 +448,11 @@ def ad_active_devices_job(spark: SparkSession, folder: str) -> DataFrame:
     return apps.active_devices(_requests(spark, folder))
 
 
+def device_profiles_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One activity profile per device of the ad log."""
+    return devices.device_profiles(_requests(spark, folder))
+
+
 def approx_app_users_job(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct subscribers per app."""
     return approx.app_users(_requests(spark, folder))
@@ -442,6 +464,11 @@ def seed_labels_load_job(spark: SparkSession, folder: str) -> DataFrame:
     return seeds.seed_labels(seed_rows(spark, folder))[0]
 
 
+def staff_contact_features_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per subscriber: how many of its contacts are labelled and staff."""
+    return contacts.staff_contact_features(_records(spark, folder), seed_labels_load_job(spark, folder))
+
+
 def chi_square_top_apps_job(spark: SparkSession, folder: str) -> DataFrame:
     """The 50 apps most dependent on the staff label."""
     labels = seed_labels_load_job(spark, folder)

@@ -110,3 +110,17 @@ def test_hashed_tf_keeps_every_request(spark, data_dir):
     n = counts.select("hash_number_A").distinct().count()
     for r in hashed.groupBy("bucket").agg(F.count(F.lit(1)).alias("df"), F.first("idf").alias("idf")).collect():
         assert r["idf"] == pytest.approx(math.log((n + 1) / (r["df"] + 1)))
+
+
+def test_tied_outlier_scores_share_the_flag(spark):
+    # Eight rows in the middle and one on either side, equally far: the ninth score is theirs.
+    rows = [("a", 50.0, 30.0)] * 8 + [("a", 50.1, 30.0), ("a", 49.9, 30.0)]
+    # One far row among twenty; nineteen of the same place.
+    rows += [("b", 1.0, 2.0)] * 19 + [("b", 3.0, 2.0)]
+    positions = spark.createDataFrame(rows, "hash_number_A string, lat double, lon double")
+    for joint in (False, True):
+        marked = mark_outliers(positions, joint=joint)
+        assert marked.count() == len(rows)
+        far = marked.where("is_outlier").collect()
+        assert [(r["hash_number_A"], r["lat"]) for r in far] == [("b", 3.0)]
+        assert abs(far[0]["score"] - 19) < 1e-9
