@@ -13,14 +13,12 @@ chosen at the elbow of the cost curve. The work is spread by key:
    the same rules as DataFrame iterations: farthest-first seeds by
    aggregation, then Lloyd rounds that join points to their key's centres,
    assign with higher-order functions and average with a grouped sum. No
-   task ever holds all points of a key; centres are checkpointed each round.
+   task ever holds all points of a key; each round is one aggregation.
 4. ``lag`` over k gives the cost drops and ``max_by`` picks k.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -79,15 +77,16 @@ def spread_by_key(df: DataFrame, key: str) -> DataFrame:
     return df.repartition(parts, key)
 
 
-def _small_group_costs(points: DataFrame, key: str, features: list[str], weight: str,
+def _small_group_fits(points: DataFrame, key: str, features: list[str], weight: str,
                        ks: list[int], max_rounds: int) -> DataFrame:
     key_type = points.schema[key].dataType
     schema = T.StructType([
         T.StructField(key, key_type),
         T.StructField("k", T.IntegerType()),
         T.StructField("cost", T.DoubleType()),
+        T.StructField("centres", T.ArrayType(T.ArrayType(T.DoubleType()))),
     ])
-    body = lloyd.group_cost_curve
+    body = lloyd.group_fits
 
     def fit(pdf):
         return body(pdf, key, features, weight, ks, max_rounds)
@@ -101,7 +100,7 @@ def _sqdist(point: Column, centre: Column) -> Column:
     return F.aggregate(terms, F.lit(0.0), lambda acc, v: acc + v)
 
 
-def _nearest(point: Column, centres: Column) -> Column:
+def nearest_centre(point: Column, centres: Column) -> Column:
     """struct(d, i): smallest squared distance and its centre index (earliest on ties)."""
     scored = F.transform(
         centres, lambda c, i: F.struct(_sqdist(point, c).alias("d"), i.alias("i"))
@@ -109,22 +108,27 @@ def _nearest(point: Column, centres: Column) -> Column:
     return F.array_min(scored)
 
 
-def farthest_first_seeds(pts: DataFrame, key: str, count: int, small_side) -> DataFrame:
+def cut_small_plan(df: DataFrame) -> DataFrame:
+    """``df`` with its rows in place of its plan; only for tables small enough to broadcast."""
+    return df.sparkSession.createDataFrame(df.toArrow(), df.schema)
+
+
+def farthest_first_seeds(pts: DataFrame, key: str, count: int, small_side, cut=cut_lineage) -> DataFrame:
     """(key, ``_seeds``): up to ``count`` farthest-first seeds per key, in order.
 
     The smallest point first, then repeatedly the point farthest from its
     nearest seed, the smallest point on ties; one aggregation per seed.
     ``pts`` holds ``_p``, the point as a double array.
     """
-    seeds = cut_lineage(pts.groupBy(key).agg(F.array(F.min("_p")).alias("_seeds")))
+    seeds = cut(pts.groupBy(key).agg(F.array(F.min("_p")).alias("_seeds")))
     for _ in range(count - 1):
-        scored = pts.join(small_side(seeds), key).withColumn("_d", _nearest(F.col("_p"), F.col("_seeds"))["d"])
+        scored = pts.join(small_side(seeds), key).withColumn("_d", nearest_centre(F.col("_p"), F.col("_seeds"))["d"])
         pick = scored.groupBy(key).agg(
             F.first("_seeds").alias("_seeds"),
             F.min_by("_p", F.struct(-F.col("_d"), F.col("_p"))).alias("_next"),
             F.max("_d").alias("_far"),
         )
-        seeds = cut_lineage(pick.select(
+        seeds = cut(pick.select(
             key,
             F.when(F.col("_far") > 0, F.concat("_seeds", F.array("_next")))
             .otherwise(F.col("_seeds")).alias("_seeds"),
@@ -132,13 +136,13 @@ def farthest_first_seeds(pts: DataFrame, key: str, count: int, small_side) -> Da
     return seeds
 
 
-def _large_group_costs(points: DataFrame, key: str, features: list[str], weight: str,
+def _large_group_fits(points: DataFrame, key: str, features: list[str], weight: str,
                        ks: list[int], max_rounds: int) -> DataFrame:
-    """Distributed version of :func:`lloyd.cost_curve` for oversized keys."""
+    """Distributed version of :func:`lloyd.group_fits` for oversized keys."""
     pts = cut_lineage(points.select(
         F.col(key), F.array(*[F.col(f).cast("double") for f in features]).alias("_p"),
         F.col(weight).cast("double").alias("_w"),
-    ))
+    )).persist()
     counts = cut_lineage(pts.groupBy(key).agg(F.count(F.lit(1)).alias("_n")))
     kmax = max(ks)
 
@@ -147,11 +151,12 @@ def _large_group_costs(points: DataFrame, key: str, features: list[str], weight:
         return F.broadcast(df) if n_groups <= MAX_BROADCAST_KEYS else df
 
     n_groups = counts.count()
+    cut = cut_small_plan if n_groups <= MAX_BROADCAST_KEYS else cut_lineage
 
-    seeds = farthest_first_seeds(pts, key, kmax, small_side)
+    seeds = farthest_first_seeds(pts, key, kmax, small_side, cut)
 
     each_k = F.explode(F.array(*[F.lit(k) for k in ks])).alias("k")
-    state = cut_lineage(
+    state = cut(
         seeds.join(counts, key).select("*", each_k)
         .where(F.col("k") < F.col("_n"))
         .select(key, "k", F.slice("_seeds", 1, F.col("k")).alias("_c"),
@@ -164,7 +169,7 @@ def _large_group_costs(points: DataFrame, key: str, features: list[str], weight:
         if active.limit(1).count() == 0:
             break
         assigned = pts.join(small_side(active.select(key, "k", "_c")), key)
-        assigned = assigned.withColumn("_near", _nearest(F.col("_p"), F.col("_c")))
+        assigned = assigned.withColumn("_near", nearest_centre(F.col("_p"), F.col("_c")))
         per_cluster = assigned.groupBy(key, "k", F.col("_near")["i"].alias("_i")).agg(
             *[F.sum(F.col("_w") * F.col("_p")[j]).alias(f"_s{j}") for j in range(dims)],
             F.sum("_w").alias("_ws"),
@@ -195,27 +200,23 @@ def _large_group_costs(points: DataFrame, key: str, features: list[str], weight:
             converged.alias("_done"),
             F.col("_round_cost").alias("_cost"),
         )
-        state = cut_lineage(state.where(F.col("_done")).unionByName(updated))
-
-    # Groups stopped by the round limit: cost against their last centres.
-    open_groups = state.where(~F.col("_done"))
-    final_cost = (
-        pts.join(small_side(open_groups.select(key, "k", "_c")), key)
-        .groupBy(key, "k")
-        .agg(F.sum(F.col("_w") * _nearest(F.col("_p"), F.col("_c"))["d"]).alias("cost"))
-    )
-    done = state.where(F.col("_done")).select(key, "k", F.col("_cost").alias("cost"))
+        state = cut(state.where(F.col("_done")).unionByName(updated))
+
+    pts.unpersist()
+    done = state.select(key, "k", F.col("_cost").alias("cost"), F.col("_c").alias("centres"))
     zero = (
         counts.select("*", each_k).where(F.col("k") >= F.col("_n"))
-        .select(key, "k", F.lit(0.0).alias("cost"))
+        .select(key, "k", F.lit(0.0).alias("cost"), F.lit(None).cast("array<array<double>>").alias("centres"))
     )
-    return reduce(DataFrame.unionByName, [done, final_cost, zero])
+    return done.unionByName(zero)
 
 
-def group_costs(points: DataFrame, key: str, features: list[str], weight: str = "weight",
+def group_fits(points: DataFrame, key: str, features: list[str], weight: str = "weight",
                 ks: list[int] | None = None, max_rounds: int = MAX_ROUNDS,
                 max_group_points: int | None = MAX_GROUP_POINTS) -> DataFrame:
-    """(key, k, cost) for every key of weighted points and every k in ``ks``.
+    """(key, k, cost, centres) for every key of weighted points and every k in ``ks``.
+
+    centres is NULL if k is at least the number of points: each is its own.
 
     ``max_group_points=None`` states that no key can have more points than
     one task handles (behaviour points: at most one per week), which skips
@@ -229,10 +230,15 @@ def group_costs(points: DataFrame, key: str, features: list[str], weight: str =
     else:
         points = cut_lineage(points)
         small, large = _split_by_size(points, key, max_group_points)
-    out = _small_group_costs(small, key, features, weight, ks, max_rounds)
+    out = _small_group_fits(small, key, features, weight, ks, max_rounds)
     if large is not None:
-        out = out.unionByName(_large_group_costs(large, key, features, weight, ks, max_rounds))
-    return out.select(key, F.col("k").cast("int").alias("k"), F.col("cost").cast("double").alias("cost"))
+        out = out.unionByName(_large_group_fits(large, key, features, weight, ks, max_rounds))
+    return out.select(key, F.col("k").cast("int").alias("k"), F.col("cost").cast("double").alias("cost"), "centres")
+
+
+def group_costs(points: DataFrame, key: str, features: list[str], weight: str = "weight", **opts) -> DataFrame:
+    """(key, k, cost) of :func:`group_fits`, which takes the same options."""
+    return group_fits(points, key, features, weight, **opts).select(key, "k", "cost")
 
 
 def cost_curve(costs: DataFrame, key: str) -> DataFrame:
@@ -261,3 +267,24 @@ def auto_kmeans(points: DataFrame, key: str, features: list[str], weight: str =
     """Per key: chosen k, its cost and its drop."""
     costs = group_costs(points, key, features, weight, max_group_points=max_group_points)
     return elbow_select(cost_curve(costs, key), key)
+
+
+def cluster_summary(points: DataFrame, key: str, features: list[str], weight: str = "weight",
+                    totals: list[str] | None = None, **opts) -> DataFrame:
+    """Clusters of each key at its chosen k: key, cluster, centre, and sums of ``totals``.
+
+    ``points`` are distinct weighted points; ``totals`` (by default the weight)
+    are columns to add up per cluster. A point belongs to its nearest final
+    centre, the earliest on ties. Clusters are numbered from 1 by their
+    smallest point.
+    """
+    points = cut_lineage(points)
+    fits = cut_lineage(group_fits(points, key, features, weight, **opts))
+    chosen = elbow_select(cost_curve(fits, key), key).select(key, "k").join(fits, [key, "k"])
+    point = F.array(*[F.col(f).cast("double") for f in features])
+    centre = F.coalesce(F.get("centres", nearest_centre(point, F.col("centres"))["i"]), point)
+    sums = (points.join(chosen.select(key, "centres"), key)
+            .groupBy(key, centre.alias("centre"))
+            .agg(F.min(point).alias("_first"), *[F.sum(t).alias(t) for t in totals or [weight]]))
+    number = F.row_number().over(Window.partitionBy(key).orderBy("_first"))
+    return sums.withColumn("cluster", number).select(key, "cluster", "centre", *(totals or [weight]))

@@ -45,12 +45,12 @@ def farthest_first(points: np.ndarray, count: int) -> list[int]:
     return seeds
 
 
-def fit_cost(points: np.ndarray, weights: np.ndarray, seeds: list[int], k: int,
-             max_rounds: int) -> float:
-    """Cost after Lloyd rounds from the first k seeds."""
+def fit(points: np.ndarray, weights: np.ndarray, seeds: list[int], k: int,
+        max_rounds: int) -> tuple[float, list | None]:
+    """Cost and centres after Lloyd rounds from the first k seeds; no centres if all points are."""
     n = points.shape[0]
     if k >= n:
-        return 0.0
+        return 0.0, None
     centres = points[seeds[:k]].astype(float).copy()
     assign = np.argmin(squared_distances(points, centres), axis=1)
     weighted = points * weights[:, None]
@@ -65,23 +65,17 @@ def fit_cost(points: np.ndarray, weights: np.ndarray, seeds: list[int], k: int,
             break
         assign = new_assign
     nearest = squared_distances(points, centres).min(axis=1)
-    return float(np.sum(weights * nearest))
+    return float(np.sum(weights * nearest)), centres.tolist()
 
 
-def cost_curve(points: np.ndarray, weights: np.ndarray, ks: list[int],
-               max_rounds: int) -> list[float]:
-    """Costs for each k in ``ks``; ``points`` must be distinct and sorted."""
-    seeds = farthest_first(points, max(ks))
-    return [fit_cost(points, weights, seeds, k, max_rounds) for k in ks]
-
-
-def group_cost_curve(pdf, key: str, features: list[str], weight: str, ks: list[int],
+def group_fits(pdf, key: str, features: list[str], weight: str, ks: list[int],
                      max_rounds: int):
-    """Grouped-map body: one group's weighted points in, (key, k, cost) out."""
+    """Grouped-map body: one group's weighted points in, (key, k, cost, centres) out."""
     import pandas as pd
 
     pdf = pdf.sort_values(features, kind="mergesort")
     points = pdf[features].to_numpy(dtype=float)
     weights = pdf[weight].to_numpy(dtype=float)
-    costs = cost_curve(points, weights, ks, max_rounds)
-    return pd.DataFrame({key: [pdf[key].iloc[0]] * len(ks), "k": ks, "cost": costs})
+    seeds = farthest_first(points, max(ks))
+    costs, centres = zip(*(fit(points, weights, seeds, k, max_rounds) for k in ks))
+    return pd.DataFrame({key: [pdf[key].iloc[0]] * len(ks), "k": ks, "cost": costs, "centres": centres})

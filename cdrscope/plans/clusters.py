@@ -9,10 +9,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cdrscope.functions import parse_coordinate
+from cdrscope.functions import iso_weekday, parse_coordinate, parse_event_time
 from cdrscope.operators import kmeans
 from cdrscope.operators.activity import PROFILE_COLUMNS, weekly_profile
 from cdrscope.operators.filters import (
@@ -79,6 +79,46 @@ def grouped_auto_kmeans(records: DataFrame, key: str = KEY, **opts) -> DataFrame
     return kmeans.elbow_select(curve, key)
 
 
+def position_cluster_centres(records: DataFrame, key: str = KEY, **opts) -> DataFrame:
+    """Centre and number of rows of each subscriber's position clusters."""
+    points = position_weights(valid_positions(records, key), key)
+    found = kmeans.cluster_summary(points, key, GEO_FEATURES, **opts)
+    return found.select(key, "cluster", F.col("centre")[0].alias("lat"), F.col("centre")[1].alias("lon"), "weight")
+
+
+def home_work_locations(records: DataFrame, night_hours: tuple[int, int] = (20, 7),
+                        work_hours: tuple[int, int] = (9, 18), key: str = KEY, **opts) -> DataFrame:
+    """Per subscriber, the position cluster most used on weekday nights and in working hours.
+
+    Night starts at the first hour and ends before the second, across
+    midnight. Ties go to the smaller cluster number. Subscribers with neither
+    kind of row are left out.
+    """
+    time = parse_event_time("event_start_date")
+    hour, workday = F.hour(time), iso_weekday(time) <= 5
+    points = (
+        valid_coordinates(records).where(F.col(key).isNotNull())
+        .select(key, parse_coordinate("LAT").alias("lat"), parse_coordinate("LON").alias("lon"),
+                (workday & ((hour >= night_hours[0]) | (hour < night_hours[1]))).alias("_night"),
+                (workday & (hour >= work_hours[0]) & (hour < work_hours[1])).alias("_work"))
+        .groupBy(key, *GEO_FEATURES)
+        .agg(F.count(F.lit(1)).alias("weight"), F.count_if("_night").alias("home"), F.count_if("_work").alias("work")))
+    found = kmeans.cluster_summary(points, key, GEO_FEATURES, totals=["home", "work"], **opts)
+
+    def most_used(use: str) -> Column:
+        order = F.when(F.col(use) > 0, F.struct(F.col(use), -F.col("cluster")))
+        return F.max_by(F.struct("cluster", "centre", F.col(use).alias("events")), order).alias(use)
+
+    def columns(use: str) -> list[Column]:
+        place = F.col(use)
+        return [place["cluster"].alias(f"{use}_cluster"), place["centre"][0].alias(f"{use}_lat"),
+                place["centre"][1].alias(f"{use}_lon"),
+                F.coalesce(place["events"], F.lit(0).cast("long")).alias(f"{use}_events")]
+
+    places = found.groupBy(key).agg(most_used("home"), most_used("work"))
+    return places.where("home is not null or work is not null").select(key, *columns("home"), *columns("work"))
+
+
 def geo_clusters_without_outliers(records: DataFrame, key: str = KEY, **opts) -> DataFrame:
     """Geo clusters after discarding each subscriber's most outlying tenth."""
     positions = valid_positions(exclude_price_category(records), key)

@@ -368,6 +368,16 @@ def grouped_auto_kmeans_job(spark: SparkSession, folder: str) -> DataFrame:
     return clusters.grouped_auto_kmeans(_records(spark, folder))
 
 
+def position_cluster_centres_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Centre and size of each subscriber's position clusters."""
+    return clusters.position_cluster_centres(_records(spark, folder))
+
+
+def home_work_locations_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per subscriber: the position clusters most used on weekday nights and in working hours."""
+    return clusters.home_work_locations(_records(spark, folder))
+
+
 def cost_curve_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per subscriber and k = 2..6: geo cost and drop."""
     return clusters.geo_cost_curve(clusters.geo_positions(_records(spark, folder)))
