@@ -1,17 +1,18 @@
 """Find copies of benchmark items in training documents, edited ones included.
 
-1. Count in how many documents each word n-gram of the items occurs.
-2. From every few consecutive n-grams of an item take the rarest as a seed.
-3. Documents that hold a seed are aligned with its item around that place by
-   the Smith-Waterman algorithm on words, and reported from a given score.
-
-Rarity only ranks an item's own n-grams, so an item that leaked into many
-documents keeps its seeds. Items are handled in blocks of bounded size.
+1. Every word n-gram of an item is a seed. A copy that still reaches the score
+   keeps a certain number of them, whichever words were edited, so documents
+   with fewer can't hold one.
+2. The other documents are aligned with the item around those places by the
+   Smith-Waterman algorithm on words, and reported from a given score.
+
+No copy is lost on the way to the alignment. Items are handled in blocks of
+bounded size.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -43,17 +44,57 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
-def choose_seeds(item: np.ndarray, rarity: np.ndarray, known: np.ndarray, spacing: int) -> list[int]:
-    """Places of the rarest n-gram in each run of ``spacing`` n-grams; ``item`` has their hashes."""
-    counts = rarity[np.searchsorted(known, item)]
-    return [at + int(counts[at:at + spacing].argmin()) for at in range(0, len(item), spacing)]
-
+def kept_ngrams(length: int, n: int, score: float) -> int:
+    """How many n-grams of an item of ``length`` words every copy with ``score`` keeps at least.
 
-def passages(hits: list[tuple[int, int]], length: int, words: int) -> list[tuple[int, int]]:
-    """Stretches of a document to align, from (place in document, place in item); overlaps merge."""
-    slack, out = length // 2 + 1, []
-    for start, stop in sorted((max(0, at - place - slack), min(words, at - place + length + slack))
-                              for at, place in hits):
+    A replaced word breaks up to n of them, one put in n - 1, and one missing
+    at either end 1; each also costs points, of which a copy can lose only so many.
+    """
+    lost = (1 - score) * MATCH * length
+    broken = lost * max(n / (MATCH - MISMATCH), (n - 1) / GAP, 1 / MATCH)
+    return math.ceil(length - n + 1 - broken - 1e-9)  # less a rounding error
+
+
+def seed_length(length: int, ngram: int, score: float) -> int:
+    """The longest n-gram, up to ``ngram``, of which every copy keeps one; short items need shorter ones."""
+    return next((n for n in range(min(ngram, length), 1, -1) if kept_ngrams(length, n, score) > 0), 1)
+
+
+class Seeds:
+    """All n-grams of some items, to look up those of a document."""
+
+    def __init__(self, items: dict[int, np.ndarray], n: int):
+        grams = {number: hash_ngrams(words, n) for number, words in items.items()}
+        hashes = np.concatenate([*grams.values()])
+        order = np.argsort(hashes, kind="stable")
+        self.n = n
+        self.items = np.repeat([*grams], [len(g) for g in grams.values()])[order]
+        self.places = np.concatenate([np.arange(len(g)) for g in grams.values()])[order]
+        self.hashes, self.starts, self.counts = np.unique(
+            hashes[order], return_index=True, return_counts=True)
+
+    def find(self, words: np.ndarray, least: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Items with ``least`` or more of their n-grams in a document, and where each would start there."""
+        hashes = hash_ngrams(words, self.n)
+        known = np.searchsorted(self.hashes[:-1], hashes)
+        at = np.flatnonzero(self.hashes[known] == hashes)
+        if not len(at):
+            return
+        known = known[at]
+        counts = self.counts[known]
+        # One entry per place in the document and seed with its hash.
+        seeds = np.arange(counts.sum()) + np.repeat(self.starts[known] - np.cumsum(counts) + counts, counts)
+        starts, items = np.repeat(at, counts) - self.places[seeds], self.items[seeds]
+        numbers, kept = np.unique(self.items[np.unique(seeds)], return_counts=True)
+        for number in numbers[kept >= least[numbers]].tolist():
+            yield number, np.unique(starts[items == number])
+
+
+def passages(starts: np.ndarray, length: int, slack: int, words: int) -> list[tuple[int, int]]:
+    """Stretches of a document to align, from where the item would start; overlaps merge."""
+    out = []
+    for at in starts.tolist():
+        start, stop = max(0, at - slack), min(words, at + length + slack)
         if out and start <= out[-1][1]:
             out[-1] = out[-1][0], max(stop, out[-1][1])
         else:
@@ -62,49 +103,29 @@ def passages(hits: list[tuple[int, int]], length: int, words: int) -> list[tuple
 
 
 def _find_in_block(
-    documents: DataFrame, items: list[tuple[object, np.ndarray]], score: float, ngram: int, spacing: int,
+    documents: DataFrame, items: list[tuple[object, np.ndarray]], score: float, ngram: int,
 ) -> DataFrame:
     """doc_id, item (its place in ``items``), score, first_word, n_words."""
-    grams = [hash_ngrams(words, ngram) for _, words in items]
-    known = np.unique(np.concatenate(grams))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(len(known), np.int64)
-        for batch in slices(batches):
-            for text in batch.column(1).to_pylist():
-                found = hash_ngrams(hash_words(split_words(text)), ngram)
-                totals[np.flatnonzero(np.isin(known, found))] += 1
-        seen = np.flatnonzero(totals)
-        yield record(COUNTS, {"place": seen, "documents": totals[seen]})
-
-    rarity = np.zeros(len(known), np.int64)
-    counted = documents.mapInArrow(count, "place int, documents long")
-    for row in counted.groupBy("place").agg(F.sum("documents").alias("documents")).collect():
-        rarity[row["place"]] = row["documents"]
-    seeds = defaultdict(list)
-    for number, hashes in enumerate(grams):
-        for place in choose_seeds(hashes, rarity, known, spacing):
-            seeds[int(hashes[place])].append((number, place))
-    wanted = np.array(sorted(seeds), np.uint64)
     texts = [words for _, words in items]
+    lengths = [seed_length(len(words), ngram, score) for words in texts]
+    least = np.array([max(1, kept_ngrams(len(words), n, score)) for words, n in zip(texts, lengths)])
+    seeds = [Seeds({i: words for i, words in enumerate(texts) if lengths[i] == n}, n) for n in set(lengths)]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             found = []
             for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
                 words = hash_words(split_words(text))
-                hashes = hash_ngrams(words, ngram)
-                hits = defaultdict(list)
-                for at in np.flatnonzero(wanted[np.searchsorted(wanted[:-1], hashes)] == hashes).tolist():
-                    for number, place in seeds[int(hashes[at])]:
-                        hits[number].append((at, place))
-                for number, places in hits.items():
+                for number, starts in (hit for some in seeds for hit in some.find(words, least)):
                     item, best = texts[number], (0, 0, 0)
-                    for start, stop in passages(places, len(item), len(words)):
-                        value, end = align(item, words[start:stop])
-                        best = max(best, (value, start, start + end))
+                    slack = int((1 - score) * MATCH * len(item) / GAP) + 1  # words put in cost a gap each
+                    for start, stop in passages(starts, len(item), slack, len(words)):
+                        # Without enough of the item's words no order of them reaches the score.
+                        if np.isin(item, words[start:stop]).sum() >= kept_ngrams(len(item), 1, score):
+                            value, end = align(item, words[start:stop])
+                            best = max(best, (value, start, start + end))
                     value, start, end = best
-                    if value >= score * MATCH * len(item):
+                    if value and value >= score * MATCH * len(item):
                         # The same alignment backwards ends where the copy starts.
                         n_words = align(item[::-1], words[start:end][::-1])[1]
                         found.append((doc_id, number, value / MATCH / len(item), end - n_words, n_words))
@@ -116,7 +137,7 @@ def _find_in_block(
 
 
 def find_leaks(
-    documents: DataFrame, benchmark: DataFrame, score: float = 0.6, ngram: int = 3, spacing: int = 4,
+    documents: DataFrame, benchmark: DataFrame, score: float = 0.6, ngram: int = 3,
     block_items: int = 10_000,
 ) -> DataFrame:
     """Benchmark items found in documents: doc_id, item_id, score, first_word, n_words.
@@ -138,7 +159,7 @@ def find_leaks(
         if hashed:
             names = spark.createDataFrame(
                 [(i, item_id) for i, (item_id, _) in enumerate(hashed)], f"item int, item_id {kind}")
-            leaks = _find_in_block(rows, hashed, score, ngram, spacing)
+            leaks = _find_in_block(rows, hashed, score, ngram)
             found.append(leaks.join(F.broadcast(names), "item").drop("item"))
     columns = ["doc_id", "item_id", "score", "first_word", "n_words"]
     if not found:

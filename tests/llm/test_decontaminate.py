@@ -52,3 +52,27 @@ def test_edited_copies_and_clean_documents(spark, make_documents, odd_documents,
     assert find_leaks(no_documents, benchmark).count() == 0
     assert find_leaks(odd_documents, benchmark).count() == 0
     assert find_leaks(odd_documents, benchmark.where("false")).count() == 0
+
+
+def test_no_edited_copy_above_the_score_is_lost(spark, make_documents):
+    """Made-up items of 2 to 40 words, copied with 20 and 25 % of their words replaced, next to full copies."""
+    rng = random.Random(6)
+    items = [[f"w{rng.randrange(5000)}" for _ in range(length)] for length in [*range(2, 17), 16, 16, 24, 40] * 4]
+    filler = lambda: [f"f{rng.randrange(5000)}" for _ in range(30)]
+    texts, expected = [], set()
+    for number, item in enumerate(items):
+        spread = [*item]
+        spread[5::8] = ["edit"] * len(spread[5::8])
+        copies = [item, spread]
+        for share in (0.2, 0.25):
+            copy = [*item]
+            for place in rng.sample(range(len(item)), int(share * len(item))):
+                copy[place] = "edit"
+            copies.append(copy)
+        for copy in copies:
+            if align(hash_words(item), hash_words(copy))[0] >= 0.6 * 2 * len(item):
+                expected.add((len(texts), number))
+            texts.append(" ".join(filler() + copy + filler()))
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id int, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in find_leaks(make_documents(texts), benchmark).collect()}
+    assert len(expected) > 250 and expected <= found
