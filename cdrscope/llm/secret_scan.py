@@ -1,8 +1,10 @@
 """Find secrets in texts: plain patterns, and encoded keys confirmed by structure.
 
-Patterns report what looks like a secret by its surroundings. Long base64 and
+Patterns report what looks like a secret by its surroundings. Base64 and
 hexadecimal strings are decoded as well and reported only if the bytes parse
-as a private key or, for three dotted parts, as a signed token.
+as a private key or, for three dotted parts, as a signed token. A key in base64
+may start anywhere and be broken into lines in any way; its own header says
+where it ends.
 """
 
 from __future__ import annotations
@@ -28,15 +30,22 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 HEX_KEY = re.compile(r"[0-9A-Fa-f]{64,}")
 SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{2,}\.[A-Za-z0-9_-]{8,}")
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{40,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+#: The first bytes of a DER sequence, or of an OpenSSH key, in base64.
+KEY_START = re.compile(r"M[A-I]|b3BlbnNzaC1rZXktdjEA")
+BASE64 = re.compile(r"[A-Za-z0-9+/_-]+")
+#: What may break base64 up: white space, quotes, and line ends or slashes escaped as in JSON.
+BREAK = re.compile(r"""(?:[\s"']|\\[nrt]?)*""")
+#: Lines of base64, for an OpenSSH key whose parts don't say where it ends.
+LINES = re.compile(r"[A-Za-z0-9+/_-]+(?:(?:\r?\n|(?:\\+r)?\\+n)[\x20\t]*[A-Za-z0-9+/]+)*")
+PADDING = re.compile(r"={0,2}")
 OPENSSH = b"openssh-key-v1\0"
 
 SPANS = pa.schema([("doc_id", pa.int64()), ("text", pa.string()), ("spans", pa.list_(pa.struct(
     [("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])))])
 
 
-def der_element(data: bytes, at: int) -> tuple[int, int, int] | None:
-    """Tag, start and end of the DER element at ``at``, if it fits in ``data``."""
+def der_header(data: bytes, at: int) -> tuple[int, int, int] | None:
+    """Tag, start and end of the DER element at ``at``, which may end beyond ``data``."""
     if at + 2 > len(data):
         return None
     tag, size, start = data[at], data[at + 1], at + 2
@@ -45,7 +54,13 @@ def der_element(data: bytes, at: int) -> tuple[int, int, int] | None:
         if not 1 <= width <= 4 or start + width > len(data):
             return None
         size, start = int.from_bytes(data[start:start + width], "big"), start + width
-    return (tag, start, start + size) if start + size <= len(data) else None
+    return tag, start, start + size
+
+
+def der_element(data: bytes, at: int) -> tuple[int, int, int] | None:
+    """Tag, start and end of the DER element at ``at``, if it fits in ``data``."""
+    found = der_header(data, at)
+    return found if found and found[2] <= len(data) else None
 
 
 def is_private_key(data: bytes) -> bool:
@@ -82,6 +97,64 @@ def decode_base64(text: str) -> bytes | None:
         return None
 
 
+def read_base64(text: str, at: int, size: int) -> tuple[bytes, int]:
+    """Up to ``size`` bytes of the base64 at ``at``, over line ends, and where their text ends."""
+    wanted, parts = -(-size * 4 // 3), []
+    start = at
+    while wanted and (found := BASE64.match(text, start, start + wanted)):
+        parts.append(found[0])
+        wanted -= len(found[0])
+        at = found.end()
+        start = BREAK.match(text, at).end() if wanted else at
+    plain = "".join(parts)
+    # A single letter left over holds no whole byte.
+    return (decode_base64(plain[:-1] if len(plain) % 4 == 1 else plain) or b"")[:size], at
+
+
+def openssh_end(text: str, at: int) -> int | None:
+    """Where the OpenSSH key at ``at`` ends: after cipher, its options, public keys and private part."""
+    data, place, left, counted = b"", len(OPENSSH), 3, False
+    while left or not counted:
+        if place + 4 > len(data):
+            data, _ = read_base64(text, at, 2 * place + 8)
+            if place + 4 > len(data):
+                return None
+        number, place = int.from_bytes(data[place:place + 4], "big"), place + 4
+        if left:
+            place, left = place + number, left - 1
+        else:
+            left, counted = number + 1, True  # the public keys and the private part
+        if place > len(text):
+            return None
+    data, end = read_base64(text, at, place)
+    return end if len(data) == place else None
+
+
+def key_end(text: str, at: int) -> int | None:
+    """Where the private key in base64 at ``at`` ends; None if there is none."""
+    if text.startswith("b3Bl", at):
+        end = openssh_end(text, at) or LINES.match(text, at).end()
+    else:
+        head, _ = read_base64(text, at, 9)  # enough for the longest header and the version
+        outer = der_header(head, 0)
+        if not outer or outer[2] > len(text) or head[outer[1]:outer[1] + 2] != b"\2\1":
+            return None
+        data, end = read_base64(text, at, outer[2])
+        if not is_private_key(data):
+            return None
+    return PADDING.match(text, end).end()
+
+
+def find_encoded_keys(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of every private key in base64."""
+    at = 0
+    while found := KEY_START.search(text, at):
+        end = key_end(text, found.start())
+        if end:
+            yield found.start(), end
+        at = end or found.start() + 1
+
+
 def is_signed_token(text: str) -> bool:
     """True if the first part is a JSON header that names its algorithm."""
     try:
@@ -97,9 +170,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     found += [("access", *m.span()) for m in ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
     found += [("token", *m.span()) for m in SIGNED.finditer(text) if is_signed_token(m[0])]
-    for m in BASE64.finditer(text):
-        if (data := decode_base64(m[0])) and is_private_key(data):
-            found.append(("key", *m.span()))
+    found += [("key", *span) for span in find_encoded_keys(text)]
     for m in HEX_KEY.finditer(text):
         if len(m[0]) % 2 == 0 and is_private_key(bytes.fromhex(m[0])):
             found.append(("key", *m.span()))

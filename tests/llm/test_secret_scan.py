@@ -40,6 +40,27 @@ def test_encoded_keys_are_confirmed_by_structure():
     assert "key" not in kinds(broken) and kinds("Q" * 80) == []
 
 
+def test_keys_are_found_however_their_lines_are_broken():
+    ed25519 = der(0x30, der(2, b"\0"), der(0x30, der(6, b"\x2b\x65\x70")), der(4, der(4, b"k" * 32)))
+    part = lambda data: len(data).to_bytes(4, "big") + data
+    openssh = (b"openssh-key-v1\0" + part(b"none") + part(b"none") + part(b"") + b"\0\0\0\1"
+               + part(b"p" * 51) + part(b"s" * 136))
+    slashes = der(0x30, der(2, b"\0"), der(4, b"\xff" * 1783))  # its length has a slash in base64, too
+    for data in (RSA, ELLIPTIC, ed25519, openssh, slashes):
+        text = base64.b64encode(data).decode()
+        lines = [text[i:i + 64] for i in range(0, len(text), 64)]
+        pem = "\n".join(["-----BEGIN PRIVATE KEY-----", *lines, "-----END PRIVATE KEY-----", ""])
+        for whole in (json.dumps({"key": pem}), json.dumps(json.dumps({"key": pem})),
+                      json.dumps(pem.replace("\n", "\r\n")), json.dumps(pem).replace("/", "\\/"),
+                      "key: |\n    " + pem.replace("\n", "\n    "), pem.replace("\n", " "), pem.replace("\n", "")):
+            (start, end), = [(a, b) for kind, a, b in find_secrets(whole) if kind == "key"]
+            assert whole[start:].replace("\\/", "/").startswith(text[:20]) and whole[:end].replace("\\/", "/").endswith(text[-5:])
+            assert whole[end:].lstrip("\\nr \n").startswith("-----END")
+        for after in ("\nNext line of text", " next", "\n" + "Q" * 50):
+            bare = text.rstrip("=")
+            assert ("key", 2, 2 + len(bare)) in find_secrets(f"x\n{bare}{after}")
+
+
 def test_signed_tokens_need_a_header():
     part = lambda value: base64.urlsafe_b64encode(json.dumps(value).encode()).decode().rstrip("=")
     assert kinds(f"{part({'alg': 'HS256'})}.{part({'sub': 1})}.{'s' * 43}") == ["token"]
