@@ -3,15 +3,17 @@
 Documents are encoded and cut into pieces of at most one sequence. Pieces are
 dealt at random into groups of a few megabytes, and each group is packed on
 its own by first-fit decreasing, so work and memory per group stay the same
-however large the corpus is.
+however large the corpus is. Many equal rows are dealt apart, too.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +22,11 @@ from cdrscope.llm.tokens import END_ID, read_definition, word_ids
 
 PIECE = pa.schema([
     ("doc_id", pa.int64()), ("start", pa.int64()), ("doc_tokens", pa.int64()), ("ids", pa.binary()),
+    ("row", pa.int64()), ("copy", pa.int64()),
 ])
-PIECE_DDL = "doc_id long, start long, doc_tokens long, ids binary"
+PIECE_DDL = "doc_id long, start long, doc_tokens long, ids binary, row long, copy long"
+#: What a row takes in memory besides its text, in bytes.
+ROW_BYTES = 64
 PACKED = pa.schema([
     ("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("doc_tokens", pa.int64()),
     ("sequence_id", pa.int64()), ("offset", pa.int64()), ("ids", pa.binary()),
@@ -106,12 +111,18 @@ def pack_documents(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of = word_ids(definition)
+        # Equal rows are numbered, so their numbers don't depend on the order of rows.
+        seen, first = Counter(), TaskContext.get().partitionId() << 40
         for batch in slices(batches):
             rows = []
-            for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
+            for doc_id, text, row in zip(*(c.to_pylist() for c in batch.columns)):
+                copy = 0
+                if row in frequent:
+                    seen[row] += 1
+                    copy = first + seen[row]
                 ids = ids_of.encode(text, end_id)
                 count = len(ids) // 4
-                rows += [(doc_id, at, count, ids[4 * at:4 * (at + length)])
+                rows += [(doc_id, at, count, ids[4 * at:4 * (at + length)], row, copy)
                          for at in range(0, count, length)]
             yield record(PIECE, dict(zip(PIECE.names, zip(*rows))))
 
@@ -131,9 +142,14 @@ def pack_documents(
                 offset += b - a
         return pa.Table.from_batches([record(PACKED, dict(zip(PACKED.names, zip(*rows))))])
 
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups = total // group_bytes + 1
-    dealt = F.pmod(F.xxhash64("doc_id", "start", F.lit(seed)), F.lit(groups))
+    rows = documents.select(
+        F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("doc_id", "text").alias("row"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_BYTES
+    equal = rows.groupBy("row").agg(F.sum(size).alias("size"), F.count("*").alias("copies"))
+    # At most four rows a group can be as frequent as this.
+    often = (F.col("copies") > 1) & (F.col("size") * 4 > group_bytes)
+    total, frequent = equal.agg(F.sum("size"), F.collect_list(F.when(often, F.col("row")))).first()
+    groups, frequent = (total or 0) // group_bytes + 1, frozenset(frequent)
+    dealt = F.pmod(F.xxhash64("row", "start", "copy", F.lit(seed)), F.lit(groups))
     return (rows.mapInArrow(encode, PIECE_DDL).groupBy(dealt.alias("group"))
             .applyInArrow(pack, PACKED_DDL))

@@ -70,6 +70,15 @@ def test_sequences_hold_every_id_once_with_little_padding(spark, corpus, odd_doc
     assert sum(sequences.values()) >= 0.99 * 4096 * (len(sequences) - 3)
 
 
+def test_empty_texts_and_repeated_ids_are_spread_over_groups(spark):
+    for rows in ("null", "''", "repeat('word ', id % 50)"):
+        documents = spark.range(4000).selectExpr("cast(null as long) doc_id", f"cast({rows} as string) text")
+        packed = packing.pack_documents(documents, group_bytes=10_000)
+        assert packed.where("start = 0").count() == 4000
+        groups = packed.groupBy(F.shiftright("sequence_id", 32)).count().collect()
+        assert len(groups) > 20 and max(r["count"] for r in groups) < 400
+
+
 def test_first_fit_decreasing_matches_a_plain_scan():
     sizes = np.random.default_rng(1).integers(1, 101, 300)
     bins = []
