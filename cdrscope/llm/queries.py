@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdrscope.llm import (
-    bitpack, chat, decontaminate, language, near_duplicates, nearest, packing, secret_scan, sharding, urls,
+    bitpack, chat, decontaminate, language, manifest, near_duplicates, nearest, packing, prefix_trie, secret_scan,
+    sharding, toxicity, urls,
 )
 from cdrscope.session import fresh_folder
 from cdrscope.sources.tables import read_table
@@ -102,3 +103,43 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return sharding.shard_documents(read_table(spark, folder, "documents")).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def conversation_prefixes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every opening that conversations share, or have alone, with its place in the trie of openings."""
+    trie = prefix_trie.build_trie(turns, conversations)
+    ends = prefix_trie.digest_ends(trie.ends)
+    return trie.nodes.join(ends, "node", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves",
+        F.col("saved_chars").alias("saved_tokens"), F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
+
+
+#: What a document's leaf in the manifest covers.
+DOCUMENT_COLUMNS = ["doc_id", "source", "lang", "n_chars", "text"]
+
+
+def verified_documents(documents: DataFrame, received: dict[str, Column]) -> DataFrame:
+    """Check documents as received against a manifest of the originals.
+
+    ``received`` has an expression over the original row for each column that
+    may have changed on the way.
+    """
+    rows = documents.select(
+        "doc_id", "lang", manifest.leaf_digest([F.col(c) for c in DOCUMENT_COLUMNS]).alias("leaf"),
+        manifest.leaf_digest([received.get(c, F.col(c)) for c in DOCUMENT_COLUMNS]).alias("arrived"))
+    proofs = manifest.prove(manifest.build_manifest(rows, "lang", "doc_id"))
+    folded = manifest.folded_root(F.col("arrived"), F.col("position"), F.col("path"))
+    return proofs.select(
+        "doc_id", "leaf", F.col("top").alias("subroot"), "root",
+        F.sha2(F.array_join("path", ""), 256).alias("proof_sha256"), folded.alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from three quarters of the labelled ones."""
+    held = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    documents = read_table(spark, folder, "documents")
+    labels = read_table(spark, folder, "labels").where(~held)
+    model = toxicity.learn_toxicity(documents, labels)
+    return toxicity.score_toxicity(documents, model).select(
+        "doc_id", held.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
