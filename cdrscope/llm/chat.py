@@ -39,12 +39,22 @@ def text_part(text: Column) -> Column:
         *(F.lit(None).cast(kind).alias(name) for name, kind in missing.items())))
 
 
-def _visit(part: Column) -> Column:
-    """What a part becomes in the text: its escaped words or a placeholder."""
-    out = F.when(part["type"] == "text", escape(F.coalesce(part["text"], F.lit(""))))
-    for kind, mark in PLACEHOLDERS.items():
-        out = out.when(part["type"] == kind, F.lit(mark))
-    return out.otherwise("")
+def _flatten(parts: Column) -> Column:
+    """Text of all parts. Texts between two placeholders are joined first, then escaped.
+
+    Escaped one by one, texts could form a control string where they meet.
+    """
+    known = F.filter(parts, lambda p: p["type"].isin("text", *PLACEHOLDERS))
+    places = F.filter(F.transform(known, lambda p, i: F.when(p["type"] != "text", i + 1)), lambda i: i.isNotNull())
+    cuts = F.concat(F.array(F.lit(0)), places, F.array(F.size(known) + 1))
+    marks = F.create_map(*(F.lit(x) for pair in PLACEHOLDERS.items() for x in pair))
+
+    def run(end: Column, number: Column) -> Column:
+        start = F.get(cuts, number)
+        texts = F.transform(F.slice(known, start + 1, end - start - 1), lambda p: F.coalesce(p["text"], F.lit("")))
+        return F.concat(escape(F.array_join(texts, "")), F.coalesce(marks[F.get(known, end - 1)["type"]], F.lit("")))
+
+    return F.array_join(F.transform(F.slice(cuts, 2, F.size(cuts) - 1), run), "")
 
 
 def _expanded_tokens(part: Column) -> Column:
@@ -76,7 +86,7 @@ def format_chats(turns: DataFrame, trained_role: str = "assistant") -> DataFrame
                            _expanded_tokens(p).alias("tokens")))
     rows = turns.select(
         "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"),
-        F.array_join(F.transform(parts, _visit), "").alias("content"),
+        _flatten(parts).alias("content"),
         attached.alias("attachments"))
     head = F.concat(F.lit(START), escape(F.col("role")), F.lit(SEPARATOR))
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "content")

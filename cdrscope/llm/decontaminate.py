@@ -25,7 +25,8 @@ from cdrscope.llm.arrow import record, slices
 from cdrscope.llm.words import hash_ngrams, hash_words, split_words
 
 MATCH, MISMATCH, GAP = 2, -1, 2
-COUNTS = pa.schema([("place", pa.int32()), ("documents", pa.int64())])
+#: Starts that may be held before equal ones are merged.
+MOST_STARTS = 1 << 20
 LEAK = pa.schema([("doc_id", pa.int64()), ("item", pa.int32()), ("score", pa.float64()),
                   ("first_word", pa.int64()), ("n_words", pa.int64())])
 
@@ -80,14 +81,33 @@ class Seeds:
         at = np.flatnonzero(self.hashes[known] == hashes)
         if not len(at):
             return
-        known = known[at]
-        counts = self.counts[known]
-        # One entry per place in the document and seed with its hash.
-        seeds = np.arange(counts.sum()) + np.repeat(self.starts[known] - np.cumsum(counts) + counts, counts)
-        starts, items = np.repeat(at, counts) - self.places[seeds], self.items[seeds]
-        numbers, kept = np.unique(self.items[np.unique(seeds)], return_counts=True)
+        # The document's places by hash, in runs.
+        order = np.argsort(known[at], kind="stable")
+        found, first, size = np.unique(known[at][order], return_index=True, return_counts=True)
+        at = at[order]
+        counts = self.counts[found]
+        seeds = np.arange(counts.sum()) + np.repeat(self.starts[found] - np.cumsum(counts) + counts, counts)
+        run = np.repeat(np.arange(len(found)), counts)
+        items = self.items[seeds]
+        numbers, kept = np.unique(items, return_counts=True)
         for number in numbers[kept >= least[numbers]].tolist():
-            yield number, np.unique(starts[items == number])
+            own = np.flatnonzero(items == number)
+            yield number, self._starts(at, first[run[own]], size[run[own]], self.places[seeds[own]])
+
+    @staticmethod
+    def _starts(at: np.ndarray, first: np.ndarray, size: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Where an item would start, by each of its seeds, without repeats.
+
+        Many seeds may stand at many places, so starts are merged on the way.
+        """
+        held, count, least = [], 0, 0
+        for a, n, place in zip(first.tolist(), size.tolist(), places.tolist()):
+            held.append(at[a:a + n] - place)
+            count += n
+            if count > 2 * least + MOST_STARTS:
+                held = [np.unique(np.concatenate(held))]
+                count = least = len(held[0])
+        return np.unique(np.concatenate(held))
 
 
 def passages(starts: np.ndarray, length: int, slack: int, words: int) -> list[tuple[int, int]]:

@@ -13,6 +13,8 @@ import base64
 import binascii
 import json
 import re
+import sys
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -39,6 +41,8 @@ BREAK = re.compile(r"""(?:[\s"']|\\[nrt]?)*""")
 LINES = re.compile(r"[A-Za-z0-9+/_-]+(?:(?:\r?\n|(?:\\+r)?\\+n)[\x20\t]*[A-Za-z0-9+/]+)*")
 PADDING = re.compile(r"={0,2}")
 OPENSSH = b"openssh-key-v1\0"
+#: Elements after the version in the longest layout of a private key, and public keys in an OpenSSH one, with room to spare.
+MOST_ELEMENTS = 16
 
 SPANS = pa.schema([("doc_id", pa.int64()), ("text", pa.string()), ("spans", pa.list_(pa.struct(
     [("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])))])
@@ -63,14 +67,14 @@ def der_element(data: bytes, at: int) -> tuple[int, int, int] | None:
     return found if found and found[2] <= len(data) else None
 
 
-def is_private_key(data: bytes) -> bool:
+def is_private_key(data: bytes | Base64) -> bool:
     """True for an OpenSSH key, or a DER sequence laid out like a private key.
 
     Private keys open with a small version number, followed by another
     number (RSA, DSA), a sequence (PKCS 8) or a byte string (elliptic
-    curves); all lengths must nest exactly.
+    curves); all lengths must nest exactly. Only the elements' headers are read.
     """
-    if data.startswith(OPENSSH):
+    if data[:len(OPENSSH)] == OPENSSH:
         return True
     outer = der_element(data, 0)
     if not outer or outer[0] != 0x30 or outer[2] != len(data):
@@ -81,7 +85,7 @@ def is_private_key(data: bytes) -> bool:
     at, tags = version[2], []
     while at < outer[2]:
         element = der_element(data, at)
-        if not element:
+        if not element or len(tags) == MOST_ELEMENTS:
             return False
         tags.append(element[0])
         at = element[2]
@@ -97,62 +101,98 @@ def decode_base64(text: str) -> bytes | None:
         return None
 
 
-def read_base64(text: str, at: int, size: int) -> tuple[bytes, int]:
-    """Up to ``size`` bytes of the base64 at ``at``, over line ends, and where their text ends."""
-    wanted, parts = -(-size * 4 // 3), []
-    start = at
-    while wanted and (found := BASE64.match(text, start, start + wanted)):
-        parts.append(found[0])
-        wanted -= len(found[0])
-        at = found.end()
-        start = BREAK.match(text, at).end() if wanted else at
-    plain = "".join(parts)
-    # A single letter left over holds no whole byte.
-    return (decode_base64(plain[:-1] if len(plain) % 4 == 1 else plain) or b"")[:size], at
+class Stretch:
+    """Base64 of a text from one place on, joined over breaks, with the place of each letter.
 
+    ``most`` letters are read, for where only a beginning is wanted.
+    """
 
-def openssh_end(text: str, at: int) -> int | None:
-    """Where the OpenSSH key at ``at`` ends: after cipher, its options, public keys and private part."""
-    data, place, left, counted = b"", len(OPENSSH), 3, False
+    def __init__(self, text: str, at: int, most: int = sys.maxsize):
+        parts, size = [], 0
+        self.starts, self.places = [], []
+        while size < most and (found := BASE64.match(text, at, min(at + most - size, len(text)))):
+            self.starts.append(size)
+            self.places.append(at)
+            parts.append(found[0])
+            size += len(found[0])
+            self.end = found.end()
+            at = BREAK.match(text, self.end).end()
+        self.letters = "".join(parts)
+
+    def number(self, place: int) -> int:
+        """Number of the letter at a place of the text."""
+        run = bisect_right(self.places, place) - 1
+        return self.starts[run] + place - self.places[run]
+
+    def place(self, number: int) -> int:
+        """Place of a letter in the text."""
+        run = bisect_right(self.starts, number) - 1
+        return self.places[run] + number - self.starts[run]
+
+
+class Base64:
+    """The bytes from one letter of a stretch on. Only those asked for are decoded."""
+
+    def __init__(self, stretch: Stretch, first: int, size: int | None = None):
+        self.stretch, self.first = stretch, first
+        whole = (len(stretch.letters) - first) * 3 // 4
+        self.size = whole if size is None else min(size, whole)
+
+    def __len__(self) -> int:
+        return self.size
+
+    def __getitem__(self, key: int | slice) -> int | bytes:
+        start, stop, _ = (key if isinstance(key, slice) else slice(key, key + 1)).indices(self.size)
+        first = self.first + start // 3 * 4
+        letters = self.stretch.letters[first:self.first - (-stop // 3) * 4]
+        # A single letter left over holds no whole byte.
+        data = (decode_base64(letters[:-1] if len(letters) % 4 == 1 else letters) or b"")[start % 3:start % 3 + max(0, stop - start)]
+        return data if isinstance(key, slice) else data[0]
+
+    def text_end(self, size: int) -> int:
+        """Where the text of the first ``size`` bytes ends."""
+        return self.stretch.place(self.first - (-size * 4 // 3) - 1) + 1
+
+
+def openssh_size(data: Base64) -> int | None:
+    """Size of the OpenSSH key: cipher, its options, public keys and private part; None if it is cut short."""
+    place, left, counted = len(OPENSSH), 3, False
     while left or not counted:
-        if place + 4 > len(data):
-            data, _ = read_base64(text, at, 2 * place + 8)
-            if place + 4 > len(data):
-                return None
-        number, place = int.from_bytes(data[place:place + 4], "big"), place + 4
+        head = data[place:place + 4]
+        number, place = int.from_bytes(head, "big"), place + 4
+        if len(head) < 4 or not left and number > MOST_ELEMENTS:
+            return None
         if left:
             place, left = place + number, left - 1
         else:
             left, counted = number + 1, True  # the public keys and the private part
-        if place > len(text):
-            return None
-    data, end = read_base64(text, at, place)
-    return end if len(data) == place else None
-
-
-def key_end(text: str, at: int) -> int | None:
-    """Where the private key in base64 at ``at`` ends; None if there is none."""
-    if text.startswith("b3Bl", at):
-        end = openssh_end(text, at) or LINES.match(text, at).end()
-    else:
-        head, _ = read_base64(text, at, 9)  # enough for the longest header and the version
-        outer = der_header(head, 0)
-        if not outer or outer[2] > len(text) or head[outer[1]:outer[1] + 2] != b"\2\1":
-            return None
-        data, end = read_base64(text, at, outer[2])
-        if not is_private_key(data):
-            return None
-    return PADDING.match(text, end).end()
+    return place if place <= len(data) else None
 
 
 def find_encoded_keys(text: str) -> Iterator[tuple[int, int]]:
     """Start and end of every private key in base64."""
-    at = 0
+    at, stretch = 0, None
     while found := KEY_START.search(text, at):
-        end = key_end(text, found.start())
-        if end:
-            yield found.start(), end
-        at = end or found.start() + 1
+        start = found.start()
+        at = start + 1
+        openssh = text.startswith("b3Bl", start)
+        if not openssh:
+            head = Base64(Stretch(text, start, 12), 0)[:9]  # enough for the longest header and the version
+            outer = der_header(head, 0)
+            if not outer or head[outer[1]:outer[1] + 2] != b"\2\1":
+                continue
+        if stretch is None or start >= stretch.end:
+            stretch = Stretch(text, start)
+        data = Base64(stretch, stretch.number(start))
+        if openssh:
+            size = openssh_size(data)
+            end = data.text_end(size) if size else LINES.match(text, start).end()
+        else:
+            if outer[2] > len(data) or not is_private_key(Base64(stretch, data.first, outer[2])):
+                continue
+            end = data.text_end(outer[2])
+        at = PADDING.match(text, end).end()
+        yield start, at
 
 
 def is_signed_token(text: str) -> bool:

@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from functools import lru_cache
 from pathlib import Path
+from struct import pack
 
 import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 END_ID = 2
+#: Letters that stay as they are when composed and have a single lower-case form wherever they stand.
+LETTERS = "".join(c for c in map(chr, range(0x250)) if c.isalpha() and len(c.lower()) == 1)
+#: A word of such letters, and closing marks that the tokenizer splits off (an apostrophe may open a part).
+PLAIN_WORD = re.compile(rf"([{LETTERS}]+)([!-&(-/:-@\[-`{{-~]*)")
 
 
 def default_tokenizer() -> str:
@@ -24,18 +32,35 @@ class WordIds(dict):
     a text's ids are those of its words in order. Words repeat; encoding each
     once is several times faster than encoding whole texts. At ``limit``
     words the table starts afresh, which bounds its memory.
+
+    Plain words need no normalising and splitting, so they go straight to the
+    tokenizer's model, if its file has the steps that this takes for granted.
     """
 
     def __init__(self, definition: str, limit: int = 400_000):
         super().__init__()
         self._tokenizer = Tokenizer.from_str(definition)
         self._limit = limit
+        self._model = self._tokenizer.model if has_known_steps(definition) else None
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self._bytes = {ord(c): as_bytes.pre_tokenize_str(c)[0][0] for c in LETTERS}
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= self._limit:
             self.clear()
-        encoded = self._tokenizer.encode(word, add_special_tokens=False)
-        ids = self[word] = np.array(encoded.ids, "<u4").tobytes()
+        plain = self._model and PLAIN_WORD.fullmatch(word)
+        if plain:
+            letters, marks = plain.groups()
+            letters = letters.lower()
+            if letters == word:
+                parts = self._model.tokenize(letters.translate(self._bytes))
+                ids = pack(f"<{len(parts)}I", *[part.id for part in parts])
+            else:
+                ids = self[letters] + (self[marks] if marks else b"")
+        else:
+            encoded = self._tokenizer.encode(word, add_special_tokens=False)
+            ids = np.array(encoded.ids, "<u4").tobytes()
+        self[word] = ids
         return ids
 
     def encode(self, text: str | None, end_id: int = END_ID) -> bytes:
@@ -44,6 +69,17 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, words)) + end_id.to_bytes(4, "little")
 
 
+def has_known_steps(definition: str) -> bool:
+    """Whether the tokenizer composes, lowers and splits texts into runs of letters or marks, then bytes."""
+    steps = json.loads(definition)
+    kinds = lambda step, parts: [part["type"] for part in (steps[step] or {}).get(parts, [])]
+    if (kinds("normalizer", "normalizers") != ["NFC", "Replace", "Lowercase"]
+            or kinds("pre_tokenizer", "pretokenizers") != ["Split", "ByteLevel"]):
+        return False
+    split = Tokenizer.from_str(definition).pre_tokenizer.pre_tokenize_str("word?!")
+    return [piece for piece, _ in split] == ["word", "?!"]
+
+
 @lru_cache(maxsize=1)
 def word_ids(definition: str) -> WordIds:
     """One table for all tasks of a worker process."""

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
-from cdrscope.llm.decontaminate import align, find_leaks
+import numpy as np
+
+from cdrscope.llm.decontaminate import Seeds, align, find_leaks
 from cdrscope.llm.queries import benchmark_leaks
 from cdrscope.llm.words import hash_words
 from cdrscope.sources.tables import read_table
@@ -76,3 +79,30 @@ def test_no_edited_copy_above_the_score_is_lost(spark, make_documents):
     benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id int, text string")
     found = {(r["doc_id"], r["item_id"]) for r in find_leaks(make_documents(texts), benchmark).collect()}
     assert len(expected) > 250 and expected <= found
+
+
+def test_memory_stays_bounded_on_a_repeated_word(spark):
+    """A made-up text of 10 MB that repeats one word, against an item of 60 such words."""
+    words = hash_words(["word"] * 2_000_000)
+    seeds = Seeds({0: words[:60]}, 3)
+    tracemalloc.start()
+    (number, starts), = seeds.find(words, np.array([30]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert number == 0 and starts.tolist() == list(range(-57, len(words) - 2))
+    assert peak < 300_000_000
+
+
+def test_seeds_equal_a_plain_scan():
+    draw = np.random.default_rng(2)
+    items = {i: draw.integers(0, 6, n).astype(np.uint64) for i, n in enumerate((9, 5, 14))}
+    words = draw.integers(0, 6, 400).astype(np.uint64)
+    grams = lambda x: [tuple(x[i:i + 3].tolist()) for i in range(len(x) - 2)]
+    expected = {}
+    for number, item in items.items():
+        known = {g for g in grams(item) if g in grams(words)}
+        if sum(g in known for g in grams(item)) >= 2:
+            expected[number] = sorted({i - j for i, a in enumerate(grams(words))
+                                       for j, b in enumerate(grams(item)) if a == b})
+    assert expected and expected == {
+        number: starts.tolist() for number, starts in Seeds(items, 3).find(words, np.array([2, 2, 2]))}

@@ -4,8 +4,13 @@ from __future__ import annotations
 
 import base64
 import json
+import re
+from hashlib import sha256
+from time import process_time
 
+from cdrscope.llm.queries import secrets
 from cdrscope.llm.secret_scan import find_secrets, redact, redact_documents, scan_secrets
+from cdrscope.sources.tables import read_table
 
 
 def der(tag: int, *content: bytes) -> bytes:
@@ -80,3 +85,32 @@ def test_tables(spark, make_documents, odd_documents, no_documents):
     assert [(r["text"], r["n_chars"]) for r in clean.orderBy("doc_id").collect()] == [
         ("[secret]", 8), (None, 1), ("fine", 1)]
     assert scan_secrets(no_documents).count() == 0 and redact_documents(no_documents).count() == 0
+
+
+def test_time_grows_in_proportion_on_repeated_key_starts():
+    # Made-up key headers whose lengths all fit but lead nowhere.
+    start = base64.b64encode(b"\x30\x82\x3f\xff\x02\x01\x00\x02\x82\x1f\xff\x01").decode()
+
+    def seconds(repeats: int) -> float:
+        text, began = start * repeats, process_time()
+        assert "key" not in kinds(text)
+        return process_time() - began
+
+    seconds(1000)
+    assert seconds(40_000) < 3 * seconds(20_000)
+
+
+def test_scan_equals_plain_patterns_on_documents(spark, corpus):
+    found = {r["doc_id"]: r for r in secrets(spark, corpus).collect()}
+    patterns = {
+        "assign": r"""(?ai)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        "access": r"(AKIA[A-Z0-9]+)", "hex": r"([0-9a-f]+)"}
+    least = {"assign": 6, "access": 20, "hex": 24}
+    for row in read_table(spark, corpus, "documents").collect():
+        spans = [(m.start(), order, kind, m.end()) for order, (kind, pattern) in enumerate(patterns.items())
+                 for m in re.finditer(pattern, row["text"] or "") if len(m[1]) >= least[kind]]
+        plain = ",".join(f"{kind}:{start}:{end}" for start, _, kind, end in sorted(spans))
+        answer = found[row["doc_id"]]
+        assert answer["base_sha256"] == sha256(plain.encode()).hexdigest()
+        assert [answer[f"n_{k}"] for k in least] == [sum(s[2] == k for s in spans) for k in least]
+        assert set(filter(None, plain.split(","))) <= set(answer["spans"].split(","))

@@ -86,3 +86,14 @@ def test_first_fit_decreasing_matches_a_plain_scan():
         room = next((b for b in bins if sum(sizes[i] for i in b) + sizes[item] <= 100), None)
         bins.append([item]) if room is None else room.append(item)
     assert packing.first_fit_decreasing(sizes, 100) == bins
+
+
+def test_words_have_the_ids_that_the_tokenizer_gives_them():
+    """Made-up words: accents composed and apart, capitals with special rules, numbers, marks and control strings."""
+    definition = tokens.read_definition(None)
+    known, tokenizer = tokens.WordIds(definition), Tokenizer.from_str(definition)
+    words = ["Word", "word,", "WORD?!", "don't", "it's,", "ÜBER.", "éte", "été", "ΣΊΣΥΦΟΣ", "İstanbul", "straße", "ẞ",
+             "ﬁne", "ª", "²", "x²", "word1", "<|endoftext|>", "a<|endoftext|>", "word gap", "ǅ", "ŉa", "", "...", "à", "'ll",
+             "word'", "Kelvin", "東京,", *tokens.LETTERS]
+    for word in words:
+        assert ids(known.encode(word)) == [*tokenizer.encode(word, add_special_tokens=False).ids, 2], word
