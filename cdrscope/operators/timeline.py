@@ -33,7 +33,9 @@ def with_previous(
     Rows are ordered per ``key`` by ``time`` (a timestamp) and then by the
     extra ``order`` columns. The first row of a key gets NULLs. ``values``
     must be among ``[time] + order`` so the previous row can be recovered
-    from a per-bucket maximum. Rows with a NULL key or time are not allowed.
+    from a per-bucket maximum. Columns that come after the last of ``values``
+    in the order only break ties, so the summary reads without them. Rows with
+    a NULL key or time are not allowed.
     With ``keep_bucket`` the ``_bucket`` column stays, so a later step by
     (key, bucket) can reuse the partitioning.
     """
@@ -47,10 +49,11 @@ def with_previous(
     rows = df.withColumn("_bucket", bucket).repartition(key, "_bucket")
 
     in_bucket = Window.partitionBy(key, "_bucket").orderBy(*sort_cols)
-    sort_struct = F.struct(*[F.col(c).alias(c) for c in sort_cols])
-    rows = rows.withColumn("_prev", F.lag(sort_struct).over(in_bucket))
+    needed = sort_cols[:max(map(sort_cols.index, values)) + 1]
+    row = F.struct(*[F.col(c).alias(c) for c in needed])
+    rows = rows.withColumn("_prev", F.lag(row).over(in_bucket))
 
-    last_per_bucket = rows.groupBy(key, "_bucket").agg(F.max(sort_struct).alias("_last"))
+    last_per_bucket = rows.groupBy(key, "_bucket").agg(F.max(row).alias("_last"))
     by_bucket = Window.partitionBy(key).orderBy("_bucket")
     carried = last_per_bucket.select(
         key, "_bucket", F.lag("_last").over(by_bucket).alias("_carried")

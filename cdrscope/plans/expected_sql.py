@@ -257,7 +257,6 @@ _EXPORT_ORDER = ", ".join(
         "LAT",
         "LON",
         "received_at",
-        "file_name",
         "hash_tariff",
         "event",
         "event_sub",
@@ -275,6 +274,7 @@ _EXPORT_ORDER = ", ".join(
         "interest_3",
         "interest_4",
         "interest_5",
+        "file_name",
     ]
 )
 

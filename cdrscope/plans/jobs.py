@@ -252,12 +252,12 @@ def workday_export_rows(records: DataFrame) -> DataFrame:
     """Cleaned Monday-to-Friday records with movement columns.
 
     Rows with the same time and position (a record and its re-sent copy,
-    say) are ordered by arrival, then by their other columns, so the
-    previous-row columns are the same on every run.
+    say) are ordered by arrival, then by their other columns in table order,
+    the file name last, so the previous-row columns are the same on every run.
     """
     rows = movement.timed_positions(records, keep_columns=True, workdays=True)
-    ties = ["received_at", "file_name"] + [c for c in RECORD_COLUMNS if c not in (
-        KEY, "event_start_date", "LAT", "LON", "received_at", "file_name")]
+    ties = ["received_at", *(c for c in RECORD_COLUMNS if c not in (
+        KEY, "event_start_date", "LAT", "LON", "received_at", "file_name")), "file_name"]
     steps = movement.movement_steps(rows, lat="LAT", lon="LON", tie_breakers=ties)
     return steps.select(
         *RECORD_COLUMNS, "datetime", "weekday", "lat_previous", "lon_previous",

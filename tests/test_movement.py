@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cdrscope.operators import movement, sessions
 from cdrscope.operators.timeline import with_previous
+from cdrscope.plans.jobs import workday_export_rows
 from cdrscope.sources.tables import call_records
 from tests.compare import assert_same_rows, spark_rows
 from tests.test_activity import _records
@@ -78,3 +80,19 @@ def test_session_gap_edge(spark):
     df = spark.createDataFrame([("a", t) for t in stamps], "hash_number_A string, event_time timestamp")
     got = sorted((r["events"], r["session_start"]) for r in sessions.sessions(df).collect())
     assert got == [(1, stamps[2]), (2, base)]
+
+
+def test_export_puts_tied_rows_in_delivered_column_order(spark):
+    # Two invented rows that differ only in kind and file: "call" comes before "sms", whatever the file.
+    rows = [("a", "04DEC17:08:00:00", "Incoming", "49.5", "30.5"), ("a", "04DEC17:09:00:00", "Incoming", "50.5", "30.5")]
+    early, late = (_records(spark, [row]) for row in rows)
+    tied = [late.withColumns({"event": F.lit(event), "file_name": F.lit(name)})
+            for event, name in (("sms", "a.csv"), ("call", "b.csv"))]
+    found = workday_export_rows(early.union(tied[0]).union(tied[1])).where("event is not null").collect()
+    assert {r["event"]: (r["lat_previous"], r["time_delta"]) for r in found} == {"call": (49.5, 3600), "sms": (50.5, 0)}
+
+
+def test_export_reads_only_key_time_and_position_twice(spark, data_dir):
+    plan = workday_export_rows(call_records(spark, f"{data_dir}/sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    narrow = "struct<hash_number_A:string,event_start_date:string,LAT:string,LON:string>"
+    assert len(scans := re.findall(r"ReadSchema: (\S+)", plan)) == 2 and narrow in scans
