@@ -278,13 +278,28 @@ def cluster_summary(points: DataFrame, key: str, features: list[str], weight: st
     centre, the earliest on ties. Clusters are numbered from 1 by their
     smallest point.
     """
+    placed = _with_centres(points, key, features, weight, **opts)
+    return _numbered(placed, key, features, totals or [weight])
+
+
+def clustered_points(points: DataFrame, key: str, features: list[str], weight: str = "weight", **opts) -> DataFrame:
+    """``points`` with the cluster and centre of each, as :func:`cluster_summary` numbers them."""
+    placed = cut_lineage(_with_centres(points, key, features, weight, **opts))
+    return placed.join(_numbered(placed, key, features, [weight]).drop(weight), [key, "centre"])
+
+
+def _with_centres(points: DataFrame, key: str, features: list[str], weight: str, **opts) -> DataFrame:
     points = cut_lineage(points)
     fits = cut_lineage(group_fits(points, key, features, weight, **opts))
     chosen = elbow_select(cost_curve(fits, key), key).select(key, "k").join(fits, [key, "k"])
     point = F.array(*[F.col(f).cast("double") for f in features])
     centre = F.coalesce(F.get("centres", nearest_centre(point, F.col("centres"))["i"]), point)
-    sums = (points.join(chosen.select(key, "centres"), key)
-            .groupBy(key, centre.alias("centre"))
-            .agg(F.min(point).alias("_first"), *[F.sum(t).alias(t) for t in totals or [weight]]))
+    return points.join(chosen.select(key, "centres"), key).withColumn("centre", centre).drop("centres")
+
+
+def _numbered(placed: DataFrame, key: str, features: list[str], totals: list[str]) -> DataFrame:
+    """Clusters of points that have their centre, numbered by their smallest point."""
+    point = F.array(*[F.col(f).cast("double") for f in features])
+    sums = placed.groupBy(key, "centre").agg(F.min(point).alias("_first"), *[F.sum(t).alias(t) for t in totals])
     number = F.row_number().over(Window.partitionBy(key).orderBy("_first"))
-    return sums.withColumn("cluster", number).select(key, "cluster", "centre", *(totals or [weight]))
+    return sums.withColumn("cluster", number).select(key, "cluster", "centre", *totals)

@@ -70,3 +70,38 @@ def session_features(session_rows: DataFrame, key: str = KEY) -> DataFrame:
         F.max(length).cast("long").alias("max_session_seconds"),
         F.avg("events").alias("avg_events_per_session"),
     )
+
+
+def _running(session_rows: DataFrame, key: str, gap_seconds: int) -> DataFrame:
+    """Seconds at which each session starts and, once idle for ``gap_seconds``, ends."""
+    return session_rows.select(
+        key, F.unix_timestamp("session_start").alias("start"),
+        (F.unix_timestamp("session_end") + gap_seconds).alias("end"))
+
+
+def session_overlaps(first: DataFrame, second: DataFrame, names: tuple[str, str], key: str = KEY,
+                     gap_seconds: int = SESSION_GAP_SECONDS, piece_seconds: int = 3600) -> DataFrame:
+    """Per subscriber with sessions of both kinds: their numbers, lengths and shared time.
+
+    A session runs until ``gap_seconds`` after its last event. Columns are
+    ``<name>_sessions`` and ``<name>_seconds`` for each kind, and
+    shared_seconds. Sessions are cut at full hours and joined by subscriber
+    and hour, in which only a few of one kind fit, as they can't overlap.
+    """
+    kinds = [_running(rows, key, gap_seconds) for rows in (first, second)]
+
+    def pieces(rows: DataFrame, start: str, end: str) -> DataFrame:
+        number = lambda second: F.floor(second / piece_seconds)
+        cut = rows.withColumn("_piece", F.explode(F.sequence(number(F.col("start")), number(F.col("end") - 1))))
+        return cut.select(key, "_piece", F.greatest("start", F.col("_piece") * piece_seconds).alias(start),
+                          F.least("end", (F.col("_piece") + 1) * piece_seconds).alias(end))
+
+    both = pieces(kinds[0], "_a", "_b").join(pieces(kinds[1], "_c", "_d"), [key, "_piece"])
+    shared = both.groupBy(key).agg(
+        F.sum(F.greatest(F.least("_b", "_d") - F.greatest("_a", "_c"), F.lit(0))).alias("_shared"))
+    totals = [rows.groupBy(key).agg(F.count(F.lit(1)).alias(f"{name}_sessions"),
+                                    F.sum(F.col("end") - F.col("start")).alias(f"{name}_seconds"))
+              for rows, name in zip(kinds, names)]
+    return totals[0].join(totals[1], key).join(shared, key, "left").select(
+        key, *[f"{name}_sessions" for name in names], *[f"{name}_seconds" for name in names],
+        F.coalesce("_shared", F.lit(0)).cast("long").alias("shared_seconds"))

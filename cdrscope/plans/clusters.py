@@ -20,7 +20,11 @@ from cdrscope.operators.filters import (
     subscriber_positions,
     valid_coordinates,
 )
+from cdrscope.operators.movement import timed_positions
+from cdrscope.operators.neighbours import neighbour_counts
 from cdrscope.operators.outliers import mark_outliers, weighted_outliers
+from cdrscope.operators.stays import dwell_times
+from cdrscope.session import cut_lineage
 from cdrscope.sources.tables import KEY
 
 GEO_FEATURES = ["lat", "lon"]
@@ -119,6 +123,28 @@ def home_work_locations(records: DataFrame, night_hours: tuple[int, int] = (20,
     return places.where("home is not null or work is not null").select(key, *columns("home"), *columns("work"))
 
 
+def cell_dwell_times(records: DataFrame, key: str = KEY, **opts) -> DataFrame:
+    """Per subscriber and position cluster: how often and how long it stayed there."""
+    points = position_weights(valid_positions(records, key), key)
+    clusters = kmeans.clustered_points(points, key, GEO_FEATURES, **opts)
+    return dwell_times(timed_positions(records, key), clusters, key)
+
+
+def staff_workplace_neighbours(records: DataFrame, labels: DataFrame, metres: float = 500.0, key: str = KEY,
+                               **opts) -> DataFrame:
+    """Per subscriber with a work place: labelled subscribers and known staff who work within ``metres``.
+
+    ``labels`` has one label per key, 1 for staff. A subscriber is not its own
+    neighbour, so its own label doesn't change its row.
+    """
+    work = home_work_locations(records, key=key, **opts).where("work_cluster is not null")
+    places = cut_lineage(work.join(labels.select(key, "label"), key, "left").select(
+        key, F.col("work_lat").alias("lat"), F.col("work_lon").alias("lon"),
+        F.col("label").isNotNull().cast("long").alias("labelled_neighbours"),
+        F.coalesce((F.col("label") == 1).cast("long"), F.lit(0)).alias("staff_neighbours")))
+    return neighbour_counts(places, key, ["labelled_neighbours", "staff_neighbours"], metres)
+
+
 def geo_clusters_without_outliers(records: DataFrame, key: str = KEY, **opts) -> DataFrame:
     """Geo clusters after discarding each subscriber's most outlying tenth."""
     positions = valid_positions(exclude_price_category(records), key)

@@ -508,6 +508,43 @@ SELECT hash_number_A, count(*) AS sessions,
 FROM s GROUP BY hash_number_A
 """
 
+AD_REQUEST_POSITIONS_SQL = f"""
+WITH q AS (
+  SELECT DISTINCT request_id, hash_number_A, request_ts FROM ad_requests
+), p AS (
+  SELECT DISTINCT hash_number_A, {_ET} AS position_time, {_num('LAT')} AS lat, {_num('LON')} AS lon
+  FROM call_records WHERE {_ok('LAT')} AND {_ok('LON')} AND {_ET} IS NOT NULL
+)
+SELECT q.*, position_time, lat, lon,
+  CAST(floor((epoch_us(request_ts) - epoch_us(position_time)) / 1000000) AS BIGINT) AS age_seconds
+FROM q LEFT JOIN p ON p.hash_number_A = q.hash_number_A AND position_time < request_ts
+QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY position_time DESC NULLS LAST, lat DESC, lon DESC) = 1
+"""
+
+SESSION_OVERLAPS_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT hash_number_A, date_trunc('second', request_ts) AS t FROM ad_requests WHERE hash_number_A IS NOT NULL
+), l AS (
+  SELECT *, lag(t) OVER (PARTITION BY hash_number_A ORDER BY t) AS p FROM r
+), s AS (
+  SELECT *, sum(CASE WHEN p IS NULL OR epoch(t) - epoch(p) > 300 THEN 1 ELSE 0 END)
+         OVER (PARTITION BY hash_number_A ORDER BY t ROWS UNBOUNDED PRECEDING) AS sid
+  FROM l
+), a AS (
+  SELECT hash_number_A, epoch(min(t)) AS b, epoch(max(t)) + 300 AS e FROM s GROUP BY hash_number_A, sid
+), c AS (
+  SELECT hash_number_A, epoch(session_start) AS b, epoch(session_end) + 300 AS e FROM ({CALL_SESSIONS_SQL})
+), o AS (
+  SELECT a.hash_number_A, sum(least(a.e, c.e) - greatest(a.b, c.b)) AS shared
+  FROM a JOIN c ON a.hash_number_A = c.hash_number_A AND a.b < c.e AND c.b < a.e GROUP BY ALL
+)
+SELECT hash_number_A, x.n AS ad_sessions, y.n AS call_sessions, CAST(x.t AS BIGINT) AS ad_seconds,
+  CAST(y.t AS BIGINT) AS call_seconds, CAST(coalesce(shared, 0) AS BIGINT) AS shared_seconds
+FROM (SELECT hash_number_A, count(*) AS n, sum(e - b) AS t FROM a GROUP BY ALL) x
+JOIN (SELECT hash_number_A, count(*) AS n, sum(e - b) AS t FROM c GROUP BY ALL) y USING (hash_number_A)
+LEFT JOIN o USING (hash_number_A)
+"""
+
 # Job name -> SQL, for every job SQL can state.
 EXPECTED_SQL = {
     "decimal_text_check": DECIMAL_TEXT_CHECK_SQL,
@@ -555,4 +592,6 @@ EXPECTED_SQL = {
     "chi_square_top_apps": CHI_SQUARE_TOP_APPS_SQL,
     "subscriber_activity_summary": SUBSCRIBER_ACTIVITY_SUMMARY_SQL,
     "session_features": SESSION_FEATURES_SQL,
+    "ad_request_positions": AD_REQUEST_POSITIONS_SQL,
+    "session_overlaps": SESSION_OVERLAPS_SQL,
 }

@@ -25,6 +25,7 @@ from cdrscope.operators import (
     activity,
     apps,
     approx,
+    asof,
     contacts,
     dedup,
     devices,
@@ -378,6 +379,16 @@ def home_work_locations_job(spark: SparkSession, folder: str) -> DataFrame:
     return clusters.home_work_locations(_records(spark, folder))
 
 
+def cell_dwell_times_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per subscriber and position cluster: the time spent there between consecutive events."""
+    return clusters.cell_dwell_times(_records(spark, folder))
+
+
+def staff_workplace_neighbours_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per subscriber: known staff and other labelled subscribers who work at the same place."""
+    return clusters.staff_workplace_neighbours(_records(spark, folder), seed_labels_load_job(spark, folder))
+
+
 def cost_curve_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per subscriber and k = 2..6: geo cost and drop."""
     return clusters.geo_cost_curve(clusters.geo_positions(_records(spark, folder)))
@@ -468,6 +479,22 @@ def approx_app_users_job(spark: SparkSession, folder: str) -> DataFrame:
     return approx.app_users(_requests(spark, folder))
 
 
+def ad_request_positions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ad request with its subscriber's last position before it, from the call records."""
+    requests = ads.ad_requests_once(_requests(spark, folder)).select("request_id", KEY, "request_ts")
+    positions = movement.timed_positions(_records(spark, folder)).withColumnRenamed("datetime", "position_time")
+    found = asof.last_before(requests, positions, KEY, "request_ts", "position_time", ["lat", "lon"])
+    age = F.unix_micros(F.col("request_ts").cast("timestamp")) - F.unix_micros("position_time")
+    return found.withColumn("age_seconds", F.floor(age / 1_000_000))
+
+
+def session_overlaps_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per subscriber: how long app sessions and call sessions run at the same time."""
+    times = _requests(spark, folder).where(F.col(KEY).isNotNull()).select(
+        KEY, F.date_trunc("second", "request_ts").alias("event_time"))
+    return session_ops.session_overlaps(session_ops.sessions(times), call_sessions_job(spark, folder), ("ad", "call"))
+
+
 def seed_labels_load_job(spark: SparkSession, folder: str) -> DataFrame:
     """One staff label per subscriber from the seed file."""
     use_utc(spark)

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from cdrscope.operators import kmeans
+from cdrscope.operators.movement import timed_positions
+from cdrscope.operators.neighbours import neighbour_counts
 from cdrscope.plans import clusters, jobs
 
 
@@ -45,3 +50,64 @@ def test_home_and_work(spark):
     found = sorted(map(tuple, clusters.home_work_locations(records).collect()))
     assert found == [("a", 1, 50.000001, 30.000001, 2, 2, 51.000001, 31.000001, 2),
                      ("b", None, None, None, 0, 1, 50.000001, 30.000001, 1)]
+
+
+@pytest.mark.parametrize("block_places", [1000, 3])
+def test_neighbours_equal_a_comparison_of_all_pairs(spark, block_places):
+    """Invented places: a crowded spot, a pole, and both sides of the 180th meridian."""
+    draw = np.random.default_rng(7)
+    centres, spread = [(50.45, 30.52), (89.999, 0.0), (10.0, 180.0)], [0.006, 0.004, 0.004]
+    rows = []
+    for number in range(600):
+        (lat, lon), width = centres[number % 3], spread[number % 3]
+        lat, lon = lat + draw.uniform(-width, width) * (number % 3 != 1), lon + draw.uniform(-width, width) * (1 + 9999 * (number % 3 == 1))
+        rows.append((number, lat, lon - 360 if lon > 180 else lon, int(number % 2), int(number % 4 == 1)))
+    rows += [(1000 + i, 50.45, 30.52, 1, 0) for i in range(40)]
+    places = spark.createDataFrame(rows, "id long, lat double, lon double, known long, staff long")
+    found = {r["id"]: (r["known"], r["staff"]) for r in neighbour_counts(
+        places, "id", ["known", "staff"], block_places=block_places).collect()}
+    ids, lat, lon, known, staff = (np.array(c) for c in zip(*rows))
+    phi, lam = np.radians(lat), np.radians(lon)
+    half = (np.sin((phi[:, None] - phi) / 2) ** 2
+            + np.cos(phi[:, None]) * np.cos(phi) * np.sin((lam[:, None] - lam) / 2) ** 2)
+    near = (2 * 6371000.0 * np.arcsin(np.sqrt(half)) <= 500) & ~np.eye(len(ids), dtype=bool)
+    assert found == dict(zip(ids.tolist(), zip((near @ known).tolist(), (near @ staff).tolist())))
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_workplace_neighbours_of_subscribers(spark, data_dir, folder_name):
+    folder = f"{data_dir}/{folder_name}"
+    labels = {r["hash_number_A"]: r["label"] for r in jobs.seed_labels_load_job(spark, folder).collect()}
+    work = {r["hash_number_A"]: (r["work_lat"], r["work_lon"])
+            for r in jobs.home_work_locations_job(spark, folder).where("work_cluster is not null").collect()}
+
+    def metres(a, b):
+        (p, q), (r, s) = ([math.radians(v) for v in x] for x in (a, b))
+        h = math.sin((r - p) / 2) ** 2 + math.cos(p) * math.cos(r) * math.sin((s - q) / 2) ** 2
+        return 2 * 6371000.0 * math.asin(math.sqrt(h))
+
+    near = {k: [labels[o] for o in work if o != k and o in labels and metres(work[k], work[o]) <= 500] for k in work}
+    found = {r[0]: tuple(r)[1:] for r in jobs.staff_workplace_neighbours_job(spark, folder).collect()}
+    assert found == {k: (len(v), v.count(1)) for k, v in near.items()}
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_dwell_times_equal_a_plain_loop(spark, data_dir, folder_name):
+    folder = f"{data_dir}/{folder_name}"
+    records = spark.read.parquet(f"{folder}/call_records.parquet")
+    centres = {}
+    for r in jobs.position_cluster_centres_job(spark, folder).collect():
+        centres.setdefault(r["hash_number_A"], []).append((r["cluster"], r["lat"], r["lon"]))
+    stays, last = {}, {}
+    events = timed_positions(records).collect()
+    for key, time, lat, lon in sorted(map(tuple, events)):
+        near = min((((lat - y) ** 2 + (lon - x) ** 2, c, y, x) for c, y, x in centres[key]))
+        place = (key, near[1])
+        stay = stays.setdefault(place, [near[2], near[3], 0, 0])
+        if last.get(key, (None,))[0] == place:
+            stay[3] += int((time - last[key][1]).total_seconds())
+        else:
+            stay[2] += 1
+        last[key] = place, time
+    found = {(r[0], r[1]): list(r)[2:] for r in jobs.cell_dwell_times_job(spark, folder).collect()}
+    assert found == stays
