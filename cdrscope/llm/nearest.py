@@ -8,9 +8,7 @@ queries below, which follows from the nodes' centres and covering radii.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -120,8 +118,7 @@ def _by_dimension(ids: list[int], vectors: list) -> dict[int, tuple[np.ndarray,
 
 
 def nearest_by_product(
-    queries: DataFrame, candidates: DataFrame, k: int = 5, block_queries: int = 16_384,
-    run: int = 16_384,
+    queries: DataFrame, candidates: DataFrame, k: int = 5, block_queries: int = 16_384, run: int = 16_384,
 ) -> DataFrame:
     """The k candidates with the largest inner product per query, ties to the smaller id.
 
@@ -129,30 +126,34 @@ def nearest_by_product(
     query_id, rank (from 1), vec_id and score. A query's own vec_id is no
     candidate, and vectors of another length have no product with it; fewer
     candidates than k are all returned. Rows with a null id or vector take no
-    part. Products must fit in 64 bits.
+    part. Products must fit in 64 bits. Of queries that share a vec_id the
+    smallest vector is searched for; candidates that do are each ranked.
 
-    Queries are searched in blocks of about ``block_queries``, each against
-    all candidates.
+    Queries in blocks of about ``block_queries`` meet candidates in runs of
+    about ``run``. Every block meets every run, each pair in a task of its own.
     """
-    queries = queries.select("vec_id", "vector").where("vec_id is not null and vector is not null")
     rows = candidates.select("vec_id", "vector").where("vec_id is not null and vector is not null")
-    blocks, found = queries.count() // block_queries + 1, []
-    for block in range(blocks):
-        part = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toArrow()
-        grouped = _by_dimension(part["vec_id"].to_pylist(), part["vector"].to_pylist())
-
-        def search(batches: Iterator[pa.RecordBatch], grouped=grouped) -> Iterator[pa.RecordBatch]:
-            best = {n: TopK(ids, vectors, k) for n, (ids, vectors) in grouped.items()}
-            for batch in batches:
-                for at in range(0, batch.num_rows, run):
-                    ids, vectors = (c.to_pylist() for c in batch.slice(at, run).columns)
-                    for n, points in _by_dimension(ids, vectors).items():
-                        if n in best:
-                            best[n].add(*points)
-            for top in best.values():
-                yield top.hits()
-
-        found.append(rows.mapInArrow(search, "query_id long, vec_id long, score long"))
+    asked = (queries.where("vec_id is not null and vector is not null")
+             .groupBy("vec_id").agg(F.min("vector").alias("vector")))
+    blocks, runs = asked.count() // block_queries + 1, rows.count() // run + 1
+    dealt = lambda count: F.pmod(F.xxhash64("vec_id"), F.lit(count))
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long")))
+
+    def search(asked: pa.Table, rows: pa.Table) -> pa.Table:
+        best = {n: TopK(ids, vectors, k) for n, (ids, vectors) in _by_dimension(
+            asked["vec_id"].to_pylist(), asked["vector"].to_pylist()).items()}
+        found = _by_dimension(rows["vec_id"].to_pylist(), rows["vector"].to_pylist())
+        for n in best.keys() & found.keys():
+            best[n].add(*found[n])
+        return pa.Table.from_batches([top.hits() for top in best.values()], HIT)
+
+    # A fixed number of partitions keeps pairs apart that are small in bytes but not in work.
+    parts = min(blocks * runs, 10_000)
+    left = asked.select("vec_id", "vector", dealt(blocks).alias("block"), every(runs).alias("run"))
+    right = rows.select("vec_id", "vector", every(blocks).alias("block"), dealt(runs).alias("run"))
+    found = left.repartition(parts, "block", "run").groupBy("block", "run").cogroup(
+        right.repartition(parts, "block", "run").groupBy("block", "run")).applyInArrow(
+        search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (reduce(DataFrame.union, found).withColumn("rank", F.row_number().over(order))
+    return (found.withColumn("rank", F.row_number().over(order))
             .where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))

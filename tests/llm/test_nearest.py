@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 
 from cdrscope.llm.nearest import nearest_by_product
 from cdrscope.llm.queries import nearest_vectors
@@ -42,3 +43,20 @@ def test_clusters_ties_lengths_and_large_values(spark):
     assert {tuple(r) for r in found.collect()} == brute_force(vectors, queries)
     assert nearest_by_product(table.where("false"), table).count() == 0
     assert nearest_by_product(table, table.where("false")).count() == 0
+
+
+def test_repeated_ids_have_a_defined_result(spark):
+    rows = [(1, [1, 0]), (1, [0, 1]), (2, [3, 4]), (2, [3, 4]), (3, [1, 1])]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    found = nearest_by_product(table.where("vec_id = 1"), table, k=2, run=2).orderBy("rank").collect()
+    # Query 1 is its smaller vector, [0, 1]; both rows of candidate 2 are ranked.
+    assert [tuple(r) for r in found] == [(1, 1, 2, 4), (1, 2, 2, 4)]
+
+
+def test_vectors_stay_in_tasks(spark, corpus, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("vectors were brought to the driver")
+
+    for name in ("collect", "toArrow", "toPandas", "take", "toLocalIterator"):
+        monkeypatch.setattr(DataFrame, name, refuse)
+    nearest_vectors(spark, corpus)
