@@ -545,6 +545,63 @@ JOIN (SELECT hash_number_A, count(*) AS n, sum(e - b) AS t FROM c GROUP BY ALL)
 LEFT JOIN o USING (hash_number_A)
 """
 
+SUBSCRIBER_RETENTION_SQL = f"""
+WITH r AS (
+  SELECT lower(trim(hash_number_A, ' ')) AS who, {_ET} AS t, hash_tariff FROM call_records
+  WHERE hash_number_A IS NOT NULL AND {_ET} IS NOT NULL
+), w AS (
+  SELECT who, CAST(min(t) AS DATE) AS a, CAST(max(t) AS DATE) AS b,
+    (SELECT CAST(max(t) AS DATE) FROM r) AS today FROM r GROUP BY who
+), f AS (
+  SELECT who, hash_tariff FROM r QUALIFY row_number() OVER (PARTITION BY who ORDER BY t, hash_tariff) = 1
+), l AS (
+  SELECT hash_tariff, today - b > 30 AS gone, CASE WHEN today - b > 30 THEN b - a ELSE today - a END AS days
+  FROM w JOIN f USING (who)
+), d AS (
+  SELECT hash_tariff, days FROM l WHERE gone UNION SELECT hash_tariff, 0 FROM l
+), c AS (
+  SELECT d.hash_tariff, d.days, count(*) FILTER (l.days >= d.days) AS at_risk,
+    count(*) FILTER (gone AND l.days = d.days) AS lost
+  FROM d JOIN l USING (hash_tariff) GROUP BY ALL
+)
+SELECT hash_tariff, CAST(days AS INTEGER) AS days, at_risk, lost,
+  product(1 - lost / at_risk) OVER (PARTITION BY hash_tariff ORDER BY days) AS survival
+FROM c
+"""
+
+TRAFFIC_ANOMALIES_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT {_DELIVERED} FROM call_records
+), r AS (
+  SELECT lower(event) AS event, date_trunc('hour', {_ET}) AS hour FROM d WHERE {_ET} IS NOT NULL
+), g AS (
+  SELECT event, unnest(generate_series((SELECT min(hour) FROM r), (SELECT max(hour) FROM r), INTERVAL 1 HOUR)) AS hour
+  FROM (SELECT DISTINCT event FROM r)
+), c AS (
+  SELECT g.event, g.hour, count(r.hour) AS events
+  FROM g LEFT JOIN r ON r.event = g.event AND r.hour = g.hour GROUP BY ALL
+), b AS (
+  SELECT *, median(events) OVER (PARTITION BY event, isodow(hour), hour(hour)) AS baseline FROM c
+), m AS (
+  SELECT *, median(abs(events - baseline)) OVER (PARTITION BY event, isodow(hour), hour(hour)) AS deviation FROM b
+)
+SELECT *, abs(events - baseline) > 6 * greatest(deviation, sqrt(baseline), 1) AS is_anomaly FROM m
+"""
+
+CONTACT_TRIANGLES_SQL = """
+WITH l AS (
+  SELECT DISTINCT unnest([{'u': hash_number_A, 'v': hash_number_B}, {'u': hash_number_B, 'v': hash_number_A}], recursive := true)
+  FROM call_records WHERE hash_number_A <> hash_number_B
+), t AS (
+  SELECT x.u, count(*) AS n FROM l x JOIN l y ON x.v = y.u JOIN l z ON y.v = z.u AND z.v = x.u WHERE x.v < y.v GROUP BY x.u
+), d AS (
+  SELECT u, count(*) AS links FROM l GROUP BY u
+)
+SELECT u AS hash_number, links, coalesce(n, 0) AS triangles,
+  CASE WHEN links > 1 THEN coalesce(n, 0) / (links * (links - 1) / 2) END AS clustering
+FROM d LEFT JOIN t USING (u)
+"""
+
 # Job name -> SQL, for every job SQL can state.
 EXPECTED_SQL = {
     "decimal_text_check": DECIMAL_TEXT_CHECK_SQL,
@@ -594,4 +651,7 @@ EXPECTED_SQL = {
     "session_features": SESSION_FEATURES_SQL,
     "ad_request_positions": AD_REQUEST_POSITIONS_SQL,
     "session_overlaps": SESSION_OVERLAPS_SQL,
+    "subscriber_retention": SUBSCRIBER_RETENTION_SQL,
+    "traffic_anomalies": TRAFFIC_ANOMALIES_SQL,
+    "contact_triangles": CONTACT_TRIANGLES_SQL,
 }

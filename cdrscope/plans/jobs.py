@@ -23,6 +23,7 @@ from cdrscope.functions import (
 )
 from cdrscope.operators import (
     activity,
+    anomalies,
     apps,
     approx,
     asof,
@@ -30,9 +31,11 @@ from cdrscope.operators import (
     dedup,
     devices,
     filters,
+    graph,
     kmeans,
     movement,
     reports,
+    retention,
 )
 from cdrscope.operators import sessions as session_ops
 from cdrscope.plans import clusters, staff
@@ -304,6 +307,16 @@ def coordinate_quality_report_job(spark: SparkSession, folder: str) -> DataFrame
     return reports.coordinate_quality(_records(spark, folder))
 
 
+def subscriber_retention_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per tariff: the share of subscribers still active after each number of days."""
+    return retention.survival_by_tariff(_records(spark, folder))
+
+
+def traffic_anomalies_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours with unusually many or few events of a kind, for that hour of the week."""
+    return anomalies.hourly_anomalies(dedup.first_arrivals(_records(spark, folder)))
+
+
 def late_arrival_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivered file: records arriving more than a day after their event."""
     return reports.late_arrivals(_records(spark, folder))
@@ -506,6 +519,16 @@ def staff_contact_features_job(spark: SparkSession, folder: str) -> DataFrame:
     return contacts.staff_contact_features(_records(spark, folder), seed_labels_load_job(spark, folder))
 
 
+def contact_triangles_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per person in the contact graph: links, and how many of its contacts know each other."""
+    return graph.contact_triangles(_records(spark, folder))
+
+
+def contact_rank_job(spark: SparkSession, folder: str) -> DataFrame:
+    """PageRank of everyone in the contact graph."""
+    return graph.contact_rank(_records(spark, folder))
+
+
 def chi_square_top_apps_job(spark: SparkSession, folder: str) -> DataFrame:
     """The 50 apps most dependent on the staff label."""
     labels = seed_labels_load_job(spark, folder)
