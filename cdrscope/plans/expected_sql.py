@@ -590,8 +590,8 @@ SELECT *, abs(events - baseline) > 6 * greatest(deviation, sqrt(baseline), 1) AS
 
 CONTACT_TRIANGLES_SQL = """
 WITH l AS (
-  SELECT DISTINCT unnest([{'u': hash_number_A, 'v': hash_number_B}, {'u': hash_number_B, 'v': hash_number_A}], recursive := true)
-  FROM call_records WHERE hash_number_A <> hash_number_B
+  SELECT hash_number_A AS u, hash_number_B AS v FROM call_records WHERE hash_number_A <> hash_number_B
+  UNION SELECT hash_number_B, hash_number_A FROM call_records WHERE hash_number_A <> hash_number_B
 ), t AS (
   SELECT x.u, count(*) AS n FROM l x JOIN l y ON x.v = y.u JOIN l z ON y.v = z.u AND z.v = x.u WHERE x.v < y.v GROUP BY x.u
 ), d AS (
