@@ -27,7 +27,9 @@ from cdrscope.operators import (
     apps,
     approx,
     asof,
+    baskets,
     contacts,
+    cube,
     dedup,
     devices,
     filters,
@@ -317,6 +319,13 @@ def traffic_anomalies_job(spark: SparkSession, folder: str) -> DataFrame:
     return anomalies.hourly_anomalies(dedup.first_arrivals(_records(spark, folder)))
 
 
+def traffic_cube_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Events and approximate subscribers by month, tariff and kind of event, with all totals."""
+    path = fresh_folder(spark, "traffic-days")
+    cube.add_days(_records(spark, folder), path)
+    return cube.traffic_cube(spark.read.parquet(path))
+
+
 def late_arrival_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivered file: records arriving more than a day after their event."""
     return reports.late_arrivals(_records(spark, folder))
@@ -529,6 +538,13 @@ def contact_rank_job(spark: SparkSession, folder: str) -> DataFrame:
     return graph.contact_rank(_records(spark, folder))
 
 
+def frequent_app_sets_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Sets of apps that at least 30 % of the subscribers use; their rules are written to a table."""
+    sets, rules = baskets.frequent_app_sets(apps.app_usage_counts(_requests(spark, folder)))
+    rules.write.parquet(fresh_folder(spark, "app-rules"))
+    return sets
+
+
 def chi_square_top_apps_job(spark: SparkSession, folder: str) -> DataFrame:
     """The 50 apps most dependent on the staff label."""
     labels = seed_labels_load_job(spark, folder)
