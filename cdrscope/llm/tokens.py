@@ -8,6 +8,7 @@ import re
 from functools import lru_cache
 from pathlib import Path
 from struct import pack
+from typing import NamedTuple
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -25,6 +26,13 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+class Definition(NamedTuple):
+    """Content of a tokenizer file, and whether it has the steps that plain words can skip."""
+
+    text: str
+    known_steps: bool
+
+
 class WordIds(dict):
     """Ids of each word seen so far, as little-endian 32-bit integers.
 
@@ -37,11 +45,11 @@ class WordIds(dict):
     tokenizer's model, if its file has the steps that this takes for granted.
     """
 
-    def __init__(self, definition: str, limit: int = 400_000):
+    def __init__(self, definition: Definition, limit: int = 100_000):
         super().__init__()
-        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer = Tokenizer.from_str(definition.text)
         self._limit = limit
-        self._model = self._tokenizer.model if has_known_steps(definition) else None
+        self._model = self._tokenizer.model if definition.known_steps else None
         as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
         self._bytes = {ord(c): as_bytes.pre_tokenize_str(c)[0][0] for c in LETTERS}
 
@@ -81,22 +89,22 @@ def has_known_steps(definition: str) -> bool:
 
 
 @lru_cache(maxsize=1)
-def word_ids(definition: str) -> WordIds:
+def word_ids(definition: Definition) -> WordIds:
     """One table for all tasks of a worker process."""
     return WordIds(definition)
 
 
-def read_definition(path: str | None) -> str:
-    """Content of a tokenizer file, read once and sent along with the tasks."""
+def read_definition(path: str | None) -> Definition:
+    """A tokenizer file, read and checked once and sent along with the tasks."""
     definition = Path(path or default_tokenizer()).read_text(encoding="utf-8")
     splitter = Tokenizer.from_str(definition).pre_tokenizer
     if splitter is None or splitter.pre_tokenize_str("a b\nc") != [
         *((w, (i, i + 1)) for w, i in (("a", 0), ("b", 2), ("c", 4)))
     ]:
         raise ValueError("the tokenizer must split texts at white space and drop it")
-    return definition
+    return Definition(definition, has_known_steps(definition))
 
 
-def vocabulary_size(definition: str) -> int:
+def vocabulary_size(definition: Definition) -> int:
     """Number of ids, special tokens included."""
-    return Tokenizer.from_str(definition).get_vocab_size()
+    return Tokenizer.from_str(definition.text).get_vocab_size()

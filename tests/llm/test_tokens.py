@@ -91,7 +91,7 @@ def test_first_fit_decreasing_matches_a_plain_scan():
 def test_words_have_the_ids_that_the_tokenizer_gives_them():
     """Made-up words: accents composed and apart, capitals with special rules, numbers, marks and control strings."""
     definition = tokens.read_definition(None)
-    known, tokenizer = tokens.WordIds(definition), Tokenizer.from_str(definition)
+    known, tokenizer = tokens.WordIds(definition), Tokenizer.from_str(definition.text)
     words = ["Word", "word,", "WORD?!", "don't", "it's,", "ÜBER.", "éte", "été", "ΣΊΣΥΦΟΣ", "İstanbul", "straße", "ẞ",
              "ﬁne", "ª", "²", "x²", "word1", "<|endoftext|>", "a<|endoftext|>", "word gap", "ǅ", "ŉa", "", "...", "à", "'ll",
              "word'", "Kelvin", "東京,", *tokens.LETTERS]
