@@ -1,4 +1,4 @@
-"""Counts of marked places within a distance of each place.
+"""Places within a distance of each other: counts of marked neighbours, and groups of neighbours.
 
 Places are put into cells of a grid in space, so nothing special happens at
 the poles or at the 180th meridian. Two cells that lie wholly within the
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cdrscope.functions.geo import EARTH_RADIUS_METRES, haversine_metres
+from cdrscope.operators.components import connected_components
 from cdrscope.session import cut_lineage
 
 #: Cells along the distance.
@@ -36,6 +37,22 @@ def _blocks(cells: DataFrame, reach: int) -> DataFrame:
     return cells
 
 
+def _near_cells(own: DataFrame, others: DataFrame, metres: float) -> DataFrame:
+    """Pairs of cells that may hold neighbours; ``whole`` where all their places are.
+
+    The axes of ``own`` get the prefix ``own_``; other columns stay.
+    """
+    edge = metres / FINENESS
+    chord = 2 * EARTH_RADIUS_METRES * math.sin(metres / 2 / EARTH_RADIUS_METRES)
+    own = _blocks(own, 0).withColumnsRenamed({a: f"own_{a}" for a in AXES})
+    pairs = own.join(_blocks(others, 1), [f"block_{a}" for a in AXES])
+    apart = [F.abs(F.col(a) - F.col(f"own_{a}")) for a in AXES]
+    least = sum((F.greatest(d - 1, F.lit(0)) * edge) ** 2 for d in apart)
+    most = sum(((d + 1) * edge) ** 2 for d in apart)
+    # A millimetre covers rounding; cells that close to the limit are compared place by place.
+    return pairs.where(least <= (chord + 0.001) ** 2).withColumn("whole", most <= (chord - 0.001) ** 2)
+
+
 def neighbour_counts(places: DataFrame, key: str, marks: list[str], metres: float = 500.0,
                      lat: str = "lat", lon: str = "lon", block_places: int = 1000) -> DataFrame:
     """Per place, how many other places within ``metres`` carry each mark.
@@ -46,7 +63,6 @@ def neighbour_counts(places: DataFrame, key: str, marks: list[str], metres: floa
     not its own neighbour. Positions must not be NULL.
     """
     edge = metres / FINENESS
-    chord = 2 * EARTH_RADIUS_METRES * math.sin(metres / 2 / EARTH_RADIUS_METRES)
     totals = [F.sum(m).cast("long").alias(m) for m in marks]
     marked = F.greatest(*[F.col(m) for m in marks], F.lit(0)) > 0
 
@@ -56,13 +72,7 @@ def neighbour_counts(places: DataFrame, key: str, marks: list[str], metres: floa
     targets = points.where(marked).groupBy(*AXES).agg(
         *totals, F.ceil(F.count("*") / block_places).alias("parts"))
 
-    own = _blocks(points.select(*AXES).distinct(), 0).withColumnsRenamed({a: f"own_{a}" for a in AXES})
-    pairs = own.join(_blocks(targets, 1), [f"block_{a}" for a in AXES])
-    apart = [F.abs(F.col(a) - F.col(f"own_{a}")) for a in AXES]
-    least = sum((F.greatest(d - 1, F.lit(0)) * edge) ** 2 for d in apart)
-    most = sum(((d + 1) * edge) ** 2 for d in apart)
-    # A millimetre covers rounding; cells that close to the limit are compared place by place.
-    near = cut_lineage(pairs.where(least <= (chord + 0.001) ** 2).withColumn("whole", most <= (chord - 0.001) ** 2))
+    near = cut_lineage(_near_cells(points.select(*AXES).distinct(), targets, metres))
 
     cells = near.where("whole").groupBy(*[F.col(f"own_{a}").alias(a) for a in AXES]).agg(*totals)
     whole = points.select("lat", "lon", *AXES).join(cells, AXES).select("lat", "lon", *marks)
@@ -81,3 +91,36 @@ def neighbour_counts(places: DataFrame, key: str, marks: list[str], metres: floa
     rows = places.select(key, F.col(lat).alias("lat"), F.col(lon).alias("lon"), *marks).join(found, ["lat", "lon"], "left")
     # A marked place has counted itself.
     return rows.select(key, *[(F.coalesce(f"near_{m}", F.lit(0)) - F.col(m)).cast("long").alias(m) for m in marks])
+
+
+def neighbour_groups(places: DataFrame, key: str, metres: float = 500.0, lat: str = "lat", lon: str = "lon",
+                     block_places: int = 1000) -> DataFrame:
+    """key and site: the smallest key that chains of neighbours reach, itself included.
+
+    ``places`` has one row per ``key`` and its position in degrees, never
+    NULL. All places of a cell are neighbours, so cells are linked instead of
+    places. Places are compared only between cells that nothing else connects.
+    """
+    edge = metres / FINENESS
+    points = cut_lineage(places.select(key, F.col(lat).alias("lat"), F.col(lon).alias("lon"),
+                                       *_cell(F.col(lat), F.col(lon), edge)))
+    # A cell goes by its smallest key, and a group then by the smallest of its cells.
+    cells = cut_lineage(points.groupBy(*AXES).agg(
+        F.min(key).alias("b"), F.ceil(F.count(F.lit(1)) / block_places).alias("parts")))
+    near = cut_lineage(_near_cells(cells.select(*AXES, F.col("b").alias("a")), cells, metres).where("a < b"))
+    links = near.where("whole").select("a", "b")
+    groups = cut_lineage(connected_components(links))
+    group = lambda name: groups.select(F.col("node").alias(name), F.col("component").alias(f"group_{name}"))
+    between = (near.where("not whole").join(group("a"), "a", "left").join(group("b"), "b", "left")
+               .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")))
+    cut = between.select("a", "b", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+    spots = points.join(cells, AXES).select(F.col("b").alias("cell"), "lat", "lon", "parts").distinct()
+    from_here = spots.select(F.col("cell").alias("a"), "lat", "lon").join(cut, "a")
+    to_there = spots.select(F.col("cell").alias("b"), F.pmod(F.xxhash64("lat", "lon"), "parts").alias("part"),
+                            F.col("lat").alias("to_lat"), F.col("lon").alias("to_lon"))
+    within = haversine_metres(F.col("lat"), F.col("lon"), F.col("to_lat"), F.col("to_lon")) <= metres
+    more = from_here.join(to_there, ["b", "part"]).where(within).select("a", "b").distinct()
+    sites = connected_components(links.union(more))
+    named = cells.join(sites, cells["b"] == sites["node"], "left").select(
+        *AXES, F.coalesce("component", "b").alias("site"))
+    return points.join(named, AXES).select(key, "site")

@@ -21,7 +21,7 @@ from cdrscope.operators.filters import (
     valid_coordinates,
 )
 from cdrscope.operators.movement import timed_positions
-from cdrscope.operators.neighbours import neighbour_counts
+from cdrscope.operators.neighbours import neighbour_counts, neighbour_groups
 from cdrscope.operators.outliers import mark_outliers, weighted_outliers
 from cdrscope.operators.stays import dwell_times
 from cdrscope.session import cut_lineage
@@ -145,6 +145,21 @@ def staff_workplace_neighbours(records: DataFrame, labels: DataFrame, metres: fl
     return neighbour_counts(places, key, ["labelled_neighbours", "staff_neighbours"], metres)
 
 
+def workplace_sites(records: DataFrame, labels: DataFrame, metres: float = 500.0, key: str = KEY, **opts) -> DataFrame:
+    """Places where subscribers work, with the known staff at each.
+
+    Two subscribers are at one site if a chain of work places, each at most
+    ``metres`` from the next, leads from one to the other. A site goes by its
+    smallest subscriber key and lies at the mean of its work places.
+    """
+    work = cut_lineage(home_work_locations(records, key=key, **opts).where("work_cluster is not null")
+                       .select(key, "work_lat", "work_lon"))
+    sites = neighbour_groups(work, key, metres, "work_lat", "work_lon")
+    return (work.join(sites, key).join(labels.select(key, "label"), key, "left").groupBy("site").agg(
+        F.avg("work_lat").alias("lat"), F.avg("work_lon").alias("lon"), F.count(F.lit(1)).alias("subscribers"),
+        F.count("label").alias("labelled_subscribers"), F.count_if(F.col("label") == 1).alias("staff_subscribers")))
+
+
 def geo_clusters_without_outliers(records: DataFrame, key: str = KEY, **opts) -> DataFrame:
     """Geo clusters after discarding each subscriber's most outlying tenth."""
     positions = valid_positions(exclude_price_category(records), key)

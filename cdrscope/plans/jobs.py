@@ -35,13 +35,14 @@ from cdrscope.operators import (
     filters,
     graph,
     kmeans,
+    meetings,
     movement,
     reports,
     retention,
 )
 from cdrscope.operators import sessions as session_ops
 from cdrscope.plans import clusters, staff
-from cdrscope.session import fresh_folder, use_utc
+from cdrscope.session import cut_lineage, fresh_folder, use_utc
 from cdrscope.sources import ads, seeds, typed
 from cdrscope.sources.tables import KEY, RECORD_COLUMNS, ad_requests, call_records, seed_rows
 
@@ -411,6 +412,11 @@ def staff_workplace_neighbours_job(spark: SparkSession, folder: str) -> DataFram
     return clusters.staff_workplace_neighbours(_records(spark, folder), seed_labels_load_job(spark, folder))
 
 
+def workplace_sites_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Places where subscribers work, with the known staff at each."""
+    return clusters.workplace_sites(_records(spark, folder), seed_labels_load_job(spark, folder))
+
+
 def cost_curve_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per subscriber and k = 2..6: geo cost and drop."""
     return clusters.geo_cost_curve(clusters.geo_positions(_records(spark, folder)))
@@ -510,6 +516,12 @@ def ad_request_positions_job(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumn("age_seconds", F.floor(age / 1_000_000))
 
 
+def device_subscriber_match_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Ad devices of unknown owner with the subscriber most often at the same place at the same time."""
+    requests = ads.ad_requests_once(_requests(spark, folder))
+    return meetings.match_devices(requests, movement.timed_positions(_records(spark, folder)))
+
+
 def session_overlaps_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per subscriber: how long app sessions and call sessions run at the same time."""
     times = _requests(spark, folder).where(F.col(KEY).isNotNull()).select(
@@ -562,8 +574,6 @@ def staff_features_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def _staff_job(spark: SparkSession, folder: str, family: str) -> DataFrame:
     """Fit one model family, save it under the checkpoint folder, log its AUC."""
-    from cdrscope.session import cut_lineage
-
     features = cut_lineage(staff_features_job(spark, folder))
     model_path = fresh_folder(spark, f"staff-{family}")
     scores, fitted = staff.train_and_score(features, family, model_path)
@@ -593,11 +603,16 @@ def staff_gbt_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def staff_prediction_job(spark: SparkSession, folder: str) -> DataFrame:
     """Scores from the best of the four staff classifiers, reloaded from disk."""
-    from cdrscope.session import cut_lineage
-
     model_root = fresh_folder(spark, "staff-models")
     scores_path = fresh_folder(spark, "staff-scores")
     features = cut_lineage(staff_features_job(spark, folder))
     _, best = staff.predict_with_best(features, model_root, output_path=scores_path)
     staff.report(best, f"{model_root}/{best.family}")
     return spark.read.parquet(scores_path)
+
+
+def staff_model_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The four staff classifiers side by side: held-out area under ROC and chosen settings."""
+    path = fresh_folder(spark, "staff-report")
+    staff.compare_models(cut_lineage(staff_features_job(spark, folder))).write.parquet(path)
+    return spark.read.parquet(path)

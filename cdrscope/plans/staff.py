@@ -36,6 +36,9 @@ LOG = logging.getLogger("cdrscope.staff")
 SEED = 20171207
 HELD_OUT = 0.2
 MODEL_FAMILIES = ["logistic", "naive_bayes", "random_forest", "gbt"]
+MODEL_NAMES = {family: f"staff_{family}" for family in MODEL_FAMILIES} | {"logistic": "staff_logistic_model"}
+REPORT_COLUMNS = ("model string, training_rows long, held_out_rows long, held_out_auc double, "
+                  "regularisation double, elastic_net double, smoothing double, max_depth int")
 LABEL_METADATA = {"ml_attr": {"type": "nominal", "name": "label", "vals": ["0", "1"]}}
 FOLDS = 3
 VALIDATION_PARTS = 5
@@ -144,10 +147,14 @@ def _auc(scored: DataFrame) -> float | None:
     return float(evaluator.evaluate(scored))
 
 
+def split_labelled(features: DataFrame) -> list[DataFrame]:
+    """The labelled rows to learn from, and those held out; the same for every model family."""
+    return features.where(F.col("label").isNotNull()).randomSplit([1 - HELD_OUT, HELD_OUT], seed=SEED)
+
+
 def train(features: DataFrame, family: str, key: str = KEY) -> StaffModel:
     """Fit one model family on 80% of the labelled rows; AUC on the rest."""
-    labelled = features.where(F.col("label").isNotNull())
-    train_rows, test_rows = labelled.randomSplit([1 - HELD_OUT, HELD_OUT], seed=SEED)
+    train_rows, test_rows = split_labelled(features)
     seen = train_rows.groupBy("label").count().collect()
     if not seen:
         # Nothing labelled to learn from: no model, every score is 0.
@@ -202,6 +209,23 @@ def best_of(models: list[StaffModel]) -> StaffModel:
     return max(models, key=lambda m: -1.0 if m.held_out_auc is None else m.held_out_auc)
 
 
+def compare_models(features: DataFrame, key: str = KEY) -> DataFrame:
+    """One row per model family: sizes of the two parts, held-out AUC and chosen settings.
+
+    With a single label to learn from there is nothing to tell apart, so the
+    models aren't fitted and AUC and settings are NULL.
+    """
+    learn, held_out = split_labelled(features)
+    sizes = (learn.count(), held_out.count())
+    separable = learn.select("label").distinct().count() == 2
+    rows = []
+    for family in MODEL_FAMILIES:
+        fitted = train(features, family, key) if separable else StaffModel(family, None, None, setting={})
+        chosen = [fitted.setting.get(name) for name in ("regParam", "elasticNetParam", "smoothing", "maxDepth")]
+        rows.append((MODEL_NAMES[family], *sizes, fitted.held_out_auc, *chosen))
+    return features.sparkSession.createDataFrame(rows, REPORT_COLUMNS)
+
+
 def train_and_score(features: DataFrame, family: str, model_path: str | None = None,
                     key: str = KEY) -> tuple[DataFrame, StaffModel]:
     """Fit a family, optionally save it, and score every eligible subscriber."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cdrscope.operators import kmeans
 from cdrscope.operators.movement import timed_positions
-from cdrscope.operators.neighbours import neighbour_counts
+from cdrscope.operators.neighbours import neighbour_counts, neighbour_groups
 from cdrscope.plans import clusters, jobs
 
 
@@ -52,9 +52,8 @@ def test_home_and_work(spark):
                      ("b", None, None, None, 0, 1, 50.000001, 30.000001, 1)]
 
 
-@pytest.mark.parametrize("block_places", [1000, 3])
-def test_neighbours_equal_a_comparison_of_all_pairs(spark, block_places):
-    """Invented places: a crowded spot, a pole, and both sides of the 180th meridian."""
+def invented_places():
+    """Rows of a crowded spot, a pole, and both sides of the 180th meridian."""
     draw = np.random.default_rng(7)
     centres, spread = [(50.45, 30.52), (89.999, 0.0), (10.0, 180.0)], [0.006, 0.004, 0.004]
     rows = []
@@ -62,18 +61,69 @@ def test_neighbours_equal_a_comparison_of_all_pairs(spark, block_places):
         (lat, lon), width = centres[number % 3], spread[number % 3]
         lat, lon = lat + draw.uniform(-width, width) * (number % 3 != 1), lon + draw.uniform(-width, width) * (1 + 9999 * (number % 3 == 1))
         rows.append((number, lat, lon - 360 if lon > 180 else lon, int(number % 2), int(number % 4 == 1)))
-    rows += [(1000 + i, 50.45, 30.52, 1, 0) for i in range(40)]
+    return rows + [(1000 + i, 50.45, 30.52, 1, 0) for i in range(40)]
+
+
+def neighbours(lat, lon, metres):
+    """Matrix of places at most ``metres`` apart, each its own neighbour."""
+    phi, lam = np.radians(lat), np.radians(lon)
+    half = (np.sin((phi[:, None] - phi) / 2) ** 2
+            + np.cos(phi[:, None]) * np.cos(phi) * np.sin((lam[:, None] - lam) / 2) ** 2)
+    return 2 * 6371000.0 * np.arcsin(np.sqrt(half)) <= metres
+
+
+def groups_of(ids, near):
+    """id to the smallest id reachable, by plain flooding."""
+    found = {}
+    for start in np.argsort(ids):
+        reached = [start] if ids[start] not in found else []
+        while reached:
+            at = reached.pop()
+            if ids[at] not in found:
+                found[ids[at]] = ids[start]
+                reached += np.flatnonzero(near[at]).tolist()
+    return found
+
+
+@pytest.mark.parametrize("block_places", [1000, 3])
+def test_neighbours_equal_a_comparison_of_all_pairs(spark, block_places):
+    rows = invented_places()
     places = spark.createDataFrame(rows, "id long, lat double, lon double, known long, staff long")
     found = {r["id"]: (r["known"], r["staff"]) for r in neighbour_counts(
         places, "id", ["known", "staff"], block_places=block_places).collect()}
     ids, lat, lon, known, staff = (np.array(c) for c in zip(*rows))
-    phi, lam = np.radians(lat), np.radians(lon)
-    half = (np.sin((phi[:, None] - phi) / 2) ** 2
-            + np.cos(phi[:, None]) * np.cos(phi) * np.sin((lam[:, None] - lam) / 2) ** 2)
-    near = (2 * 6371000.0 * np.arcsin(np.sqrt(half)) <= 500) & ~np.eye(len(ids), dtype=bool)
+    near = neighbours(lat, lon, 500) & ~np.eye(len(ids), dtype=bool)
     assert found == dict(zip(ids.tolist(), zip((near @ known).tolist(), (near @ staff).tolist())))
 
 
+@pytest.mark.parametrize("metres", [20, 60, 500])
+@pytest.mark.parametrize("block_places", [1000, 3])
+def test_groups_equal_plain_flooding(spark, metres, block_places):
+    rows = [r[:3] for r in invented_places()]
+    places = spark.createDataFrame(rows, "id long, lat double, lon double")
+    found = dict(map(tuple, neighbour_groups(places, "id", metres, block_places=block_places).collect()))
+    ids, lat, lon = (np.array(c) for c in zip(*rows))
+    assert found == groups_of(ids, neighbours(lat, lon, metres))
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_workplace_sites(spark, data_dir, folder_name):
+    folder = f"{data_dir}/{folder_name}"
+    labels = {r["hash_number_A"]: r["label"] for r in jobs.seed_labels_load_job(spark, folder).collect()}
+    work = jobs.home_work_locations_job(spark, folder).where("work_cluster is not null").collect()
+    ids, lat, lon = (np.array([r[c] for r in work]) for c in ("hash_number_A", "work_lat", "work_lon"))
+    sites = {}
+    for key, site in groups_of(ids, neighbours(lat, lon, 500)).items():
+        sites.setdefault(site, []).append(key)
+    at = dict(zip(ids, zip(lat, lon)))
+    found = {r["site"]: tuple(r)[1:] for r in jobs.workplace_sites_job(spark, folder).collect()}
+    assert found.keys() == sites.keys()
+    for site, keys in sites.items():
+        known = [labels[k] for k in keys if k in labels]
+        assert found[site][:2] == pytest.approx(np.mean([at[k] for k in keys], axis=0))
+        assert found[site][2:] == (len(keys), len(known), known.count(1))
+
+
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 def test_workplace_neighbours_of_subscribers(spark, data_dir, folder_name):
     folder = f"{data_dir}/{folder_name}"

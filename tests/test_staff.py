@@ -49,3 +49,18 @@ def test_few_labelled_rows_are_tuned_too(spark):
         _, best, means = staff.tune(family, features)
         assert len(means) == settings and max(means) == 1.0 and best
     assert staff.tune("naive_bayes", features.limit(2))[2] == []
+
+
+def test_model_report(spark, monkeypatch):
+    """Made-up subscribers whose first feature gives the label away; then all with one label."""
+    monkeypatch.setattr(staff, "MODEL_FAMILIES", ["naive_bayes", "random_forest"])
+    rows = [(f"s{i}", None if i % 5 == 0 else float(i % 2), float(5 * (i % 2)), 1.0) for i in range(60)]
+    features = spark.createDataFrame(rows, "hash_number_A string, label double, a double, b double").coalesce(1)
+    bayes, forest = staff.compare_models(features).collect()
+    assert bayes["model"] == "staff_naive_bayes" and forest["model"] == "staff_random_forest"
+    assert bayes[1:3] == forest[1:3] and sum(bayes[1:3]) == 48
+    assert bayes["held_out_auc"] == forest["held_out_auc"] == 1.0
+    assert bayes["smoothing"] in (10.0, 5.0, 1.0) and forest["max_depth"] in (3, 5, 7, 10)
+    assert bayes["max_depth"] is forest["smoothing"] is forest["regularisation"] is None
+    alike = staff.compare_models(features.where("label is null or label = 1")).collect()
+    assert all(sum(r[1:3]) == 24 and r[3:] == (None,) * 5 for r in alike)
