@@ -12,7 +12,9 @@ A bucket can hold a large share of a corpus, so its pairs are never listed.
 Only connections count: each bucket's most typical member is compared with the
 others first, and most buckets are then one group. The documents left outside
 are compared with the rest of their bucket in cells of bounded size, which
-return only the links that connect them. No bucket or member is skipped.
+return only the links that connect them. Where too many are left outside, as
+among pages of one template, they are first sorted into buckets of a common
+rare shingle. No bucket or member is skipped.
 """
 
 from __future__ import annotations
@@ -21,17 +23,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from cdrscope.llm.arrow import record, slices
-from cdrscope.llm.components import connected_components
+from cdrscope.llm.rare_shingles import rare_buckets
 from cdrscope.llm.words import PLACES, hash_ngrams, hash_words, mix, split_words
+from cdrscope.operators.components import connected_components
 from cdrscope.session import cut_lineage
 
 #: Bits of an odd sketch, kept as four longs.
 SKETCH_BITS = 256
+#: Blocks of outsiders from which on a family is searched by rare shingles.
+CROWDED_BLOCKS = 4
+#: Pairs of one rare shingle that are listed; larger buckets are compared in cells.
+LISTED_PAIRS = 10_000
 SIGNED = pa.schema([
     ("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_key", pa.binary()),
     ("bands", pa.list_(pa.int64())), ("sketch", pa.list_(pa.int64())),
@@ -89,6 +96,16 @@ def sign_documents(documents: DataFrame, shingle_words: int, bands: int, rows: i
     return documents.mapInArrow(sign, SIGNED_DDL)
 
 
+def drop_by_sketch(pairs: DataFrame, classes: DataFrame, similarity: int, samples: int) -> DataFrame:
+    """Pairs a, b whose odd sketches leave room for ``similarity`` percent."""
+    flipped = sum(F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i]))
+                  for i in range(SKETCH_BITS // 64))
+    return (
+        pairs.join(classes.select(F.col("doc_id").alias("b"), F.col("sketch").alias("sketch_b")), "b")
+        .join(classes.select(F.col("doc_id").alias("a"), F.col("sketch").alias("sketch_a")), "a")
+        .where(flipped <= most_flipped_bits(similarity, samples)).select("a", "b"))
+
+
 def confirm_pairs(pairs: DataFrame, texts: DataFrame, similarity: int, shingle_words: int) -> DataFrame:
     """Pairs a, b whose full shingle sets are at least ``similarity`` percent alike."""
 
@@ -146,6 +163,11 @@ def connecting_links(sets: list[np.ndarray], similarity: int) -> list[tuple[int,
     return links
 
 
+def set_cost(cell_shingles: int) -> Column:
+    """A set's shingles and its row of the table of overlaps: 1000 sets fill a block."""
+    return F.col("n_shingles") + cell_shingles // 1000
+
+
 def link_outsiders(
     members: DataFrame, texts: DataFrame, similarity: int, shingle_words: int, cell_shingles: int,
 ) -> DataFrame:
@@ -166,8 +188,7 @@ def link_outsiders(
         return pa.table({"a": pa.array([ids[i] for i, _ in links], pa.int64()),
                          "b": pa.array([ids[j] for _, j in links], pa.int64())})
 
-    # A set costs its shingles and its row of the table of overlaps: 1000 sets fill a block.
-    cost = F.col("n_shingles") + cell_shingles // 1000
+    cost = set_cost(cell_shingles)
     blocks = lambda inside: F.ceil(
         F.sum(F.when(F.col("inside") == inside, cost).otherwise(0)) / cell_shingles)
     sizes = members.groupBy("family").agg(
@@ -187,6 +208,33 @@ def link_outsiders(
             .groupBy("family", "low", "high").applyInArrow(link, "a long, b long"))
 
 
+def link_crowded(
+    texts: DataFrame, classes: DataFrame, labels: DataFrame, similarity: int, shingle_words: int, samples: int,
+    cell_shingles: int,
+) -> DataFrame:
+    """Links a, b between ``texts`` that ``labels`` (node, component) has in different groups."""
+    group = labels.select(F.col("node").alias("doc_id"), "component")
+    members = cut_lineage(
+        rare_buckets(texts, similarity, shingle_words).join(group, "doc_id", "left")
+        .withColumn("group", F.coalesce("component", "doc_id")).drop("component"))
+    buckets = cut_lineage(members.groupBy("bucket").agg(
+        F.min(F.when(F.col("indexed"), F.col("doc_id"))).alias("family"),
+        (F.count_if("indexed") * F.count(F.lit(1)) <= LISTED_PAIRS).alias("listed"),
+        F.min("group").alias("first"), F.max("group").alias("last"),
+    ).where("family is not null and first < last"))
+    listed = members.join(buckets.where("listed").select("bucket"), "bucket", "left_semi")
+    side = lambda name: listed.select(
+        "bucket", F.col("doc_id").alias(name), F.col("n_shingles").alias(f"size_{name}"), F.col("group").alias(f"group_{name}"))
+    pairs = (side("a").join(listed.where("indexed").select("bucket", F.col("doc_id").alias("a")), ["bucket", "a"], "left_semi")
+             .join(side("b"), "bucket").where("group_a != group_b and size_a <= size_b")
+             .where(F.col("size_b") * similarity <= F.col("size_a") * 100).select("a", "b").distinct())
+    links = confirm_pairs(drop_by_sketch(pairs, classes, similarity, samples), texts, similarity, shingle_words)
+    # Only pairs with an indexed document matter, so the others of a bucket count as its inside.
+    rest = cut_lineage(members.join(buckets.where("not listed").select("bucket", "family"), "bucket")
+                       .groupBy("family", "doc_id", "n_shingles").agg((~F.bool_or("indexed")).alias("inside")))
+    return links.union(link_outsiders(rest, texts, similarity, shingle_words, cell_shingles))
+
+
 def link_classes(
     classes: DataFrame, documents: DataFrame, similarity: int, shingle_words: int, samples: int,
     cell_shingles: int,
@@ -204,17 +252,10 @@ def link_classes(
         return None
     # The ids grow with the corpus, so they are never broadcast, however small they are now.
     texts = cut_lineage(documents.join(weights.select("doc_id").hint("merge"), "doc_id", "left_semi"))
-    sketches = classes.select("doc_id", "sketch")
     leaders = members.join(weights, "doc_id").groupBy("bucket").agg(
         F.max(F.struct("weight", "doc_id"))["doc_id"].alias("a"))
     led = cut_lineage(members.join(leaders, "bucket").where("a != doc_id").select("bucket", "a", "doc_id"))
-    flipped = sum(F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i]))
-                  for i in range(SKETCH_BITS // 64))
-    pairs = (
-        led.select("a", F.col("doc_id").alias("b")).distinct()
-        .join(sketches.select(F.col("doc_id").alias("b"), F.col("sketch").alias("sketch_b")), "b")
-        .join(sketches.select(F.col("doc_id").alias("a"), F.col("sketch").alias("sketch_a")), "a")
-        .where(flipped <= most_flipped_bits(similarity, samples)).select("a", "b"))
+    pairs = drop_by_sketch(led.select("a", F.col("doc_id").alias("b")).distinct(), classes, similarity, samples)
     links = cut_lineage(confirm_pairs(pairs, texts, similarity, shingle_words))
     labels = connected_components(links)
     # What a leader's bucket has outside the leader's group may still be linked to any other member.
@@ -225,10 +266,19 @@ def link_classes(
                        (F.coalesce("doc_id_group", "doc_id") == F.coalesce("a_group", "a")).alias("inside")))
     open_buckets = grouped.groupBy("bucket").agg(
         F.min("group").alias("first"), F.max("group").alias("last")).where("first < last")
-    left = (grouped.join(open_buckets.select("bucket"), "bucket", "left_semi")
-            .select("family", "doc_id", "inside").distinct()
-            .join(classes.select("doc_id", "n_shingles"), "doc_id"))
-    more = cut_lineage(link_outsiders(cut_lineage(left), texts, similarity, shingle_words, cell_shingles))
+    left = cut_lineage(grouped.join(open_buckets.select("bucket"), "bucket", "left_semi")
+                       .select("family", "doc_id", "inside").distinct()
+                       .join(classes.select("doc_id", "n_shingles"), "doc_id"))
+    crowded = cut_lineage(left.where("not inside").groupBy("family").agg(
+        F.sum(set_cost(cell_shingles)).alias("cost")).where(F.col("cost") > CROWDED_BLOCKS * cell_shingles))
+    if crowded.isEmpty():
+        more = cut_lineage(link_outsiders(left, texts, similarity, shingle_words, cell_shingles))
+    else:
+        few = left.join(crowded, "family", "left_anti")
+        many = left.join(crowded, "family", "left_semi").select("doc_id").distinct()
+        more = cut_lineage(link_outsiders(few, texts, similarity, shingle_words, cell_shingles).union(link_crowded(
+            cut_lineage(texts.join(many.hint("merge"), "doc_id", "left_semi")), classes, labels, similarity,
+            shingle_words, samples, cell_shingles)))
     return labels if more.isEmpty() else connected_components(links.union(more))
 
 

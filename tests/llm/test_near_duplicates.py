@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import pytest
 
+from cdrscope.llm import near_duplicates as near_duplicates_module
 from cdrscope.llm.near_duplicates import near_duplicates
 from cdrscope.sources.tables import read_table
 
@@ -70,6 +71,27 @@ def test_copies_linked_only_through_their_original(make_documents):
         assert found(make_documents(texts), similarity=85, cell_shingles=cell_shingles) == expected
 
 
+@pytest.mark.parametrize("listed_pairs", [10_000, 0])
+def test_pages_of_one_template(make_documents, monkeypatch, listed_pairs):
+    """Pages that share most of their words, some of them copied with edits, in more blocks than are compared pairwise."""
+    monkeypatch.setattr(near_duplicates_module, "LISTED_PAIRS", listed_pairs)
+    rng, frame = random.Random(11), [f"frame{i}" for i in range(150)]
+    texts = []
+    for page in range(500):
+        own = [f"p{page}w{i}" for i in range(rng.choice([15, 25, 40, 70]))]
+        words = frame + own
+        texts.append(" ".join(words))
+        for copy in range(page % 3):
+            edited = list(words)
+            for place in rng.sample(range(len(words)), 2 + copy):
+                edited[place] = f"edit{rng.random()}"
+            texts.append(" ".join(edited[:len(words) - 5 * copy]))
+    rng.shuffle(texts)
+    for similarity in (80, 90):
+        assert found(make_documents(texts), similarity=similarity, cell_shingles=5_000) == brute_force(
+            dict(enumerate(texts)), similarity)
+
+
 def test_odd_texts(odd_documents, no_documents):
     texts = {r["doc_id"]: r["text"] for r in odd_documents.collect()}
     assert found(odd_documents) == brute_force(texts, 80)
