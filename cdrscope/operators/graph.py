@@ -18,25 +18,32 @@ def contacts(records: DataFrame, key: str = KEY, other: str = "hash_number_B") -
 def contact_triangles(records: DataFrame, key: str = KEY, other: str = "hash_number_B") -> DataFrame:
     """hash_number, links, triangles and clustering for everyone with a link.
 
-    Each link points from the person with fewer links to the one with more,
-    and a triangle is found at the person both of whose links point away. No
-    one has more such links than about the square root of twice their number,
-    so a contact known to everyone starts hardly any search.
+    People are numbered by how many links they have, and each link points to
+    the higher number. No one has more links away from them than about the
+    square root of twice their number, so a contact known to everyone starts
+    hardly any search. Each person tells those it points to which higher
+    numbers it also points to; what both point to closes a triangle. These
+    lists of numbers are all that is moved, not a row per pair of contacts.
     """
     pairs = contacts(records, key, other)
     links = cut_lineage(pairs.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct())
     ends = links.select(F.explode(F.array("a", "b")).alias("hash_number"))
-    degrees = cut_lineage(ends.groupBy("hash_number").agg(F.count(F.lit(1)).alias("links")))
-    of = lambda name: degrees.select(F.col("hash_number").alias(name), F.struct("links", "hash_number").alias(f"_{name}"))
-    ranked = links.join(of("a"), "a").join(of("b"), "b")
-    arrows = cut_lineage(ranked.select(F.least("_a", "_b").alias("low"), F.greatest("_a", "_b").alias("high")))
-    first, second = (arrows.select(F.col("low").alias("top"), F.col("high").alias(name)) for name in ("low", "high"))
-    corners = first.join(second, "top").where("low < high").join(arrows, ["low", "high"])
-    triangles = corners.select(F.explode(F.array("top", "low", "high")).alias("_who")).groupBy(
-        F.col("_who.hash_number").alias("hash_number")).agg(F.count(F.lit(1)).alias("triangles"))
+    degrees = ends.groupBy("hash_number").agg(F.count(F.lit(1)).alias("links"))
+    people = cut_lineage(degrees.orderBy("links", "hash_number").withColumn("_id", F.monotonically_increasing_id()))
+    of = lambda name: people.select(F.col("hash_number").alias(name), F.col("_id").alias(f"_{name}"))
+    numbered = links.join(of("a"), "a").join(of("b"), "b")
+    above = cut_lineage(numbered.groupBy(F.least("_a", "_b").alias("low")).agg(
+        F.sort_array(F.collect_list(F.greatest("_a", "_b"))).alias("_above")))
+    told = above.select("low", "_above", F.posexplode("_above").alias("_at", "high")).where(
+        F.col("_at") < F.size("_above") - 1).select("low", "high", F.expr("slice(_above, _at + 2, size(_above))").alias("_told"))
+    both = told.join(above.select(F.col("low").alias("high"), "_above"), "high").select(
+        "low", "high", F.explode(F.array_intersect("_told", "_above")).alias("top"))
+    triangles = both.select(F.explode(F.array("low", "high", "top")).alias("_id")).groupBy("_id").agg(
+        F.count(F.lit(1)).alias("triangles"))
     possible = F.col("links") * (F.col("links") - 1) / 2
-    return degrees.join(triangles, "hash_number", "left").fillna(0, ["triangles"]).withColumn(
-        "clustering", F.when(F.col("links") > 1, F.col("triangles") / possible))
+    return people.join(triangles, "_id", "left").fillna(0, ["triangles"]).select(
+        "hash_number", "links", "triangles",
+        F.when(F.col("links") > 1, F.col("triangles") / possible).alias("clustering"))
 
 
 def contact_rank(records: DataFrame, damping: float = 0.85, tolerance: float = 1e-5, most_rounds: int = 100,

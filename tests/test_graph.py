@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from cdrscope.operators.anomalies import hourly_anomalies
+from cdrscope.operators.graph import contact_triangles
 from cdrscope.plans import jobs
 from cdrscope.sources.tables import call_records
 
@@ -40,3 +43,23 @@ def test_planted_peaks_are_found_and_normal_weeks_give_none(spark):
         F.lit("CALL").alias("event"), F.upper(F.date_format("t", "ddMMMyy:HH:mm:ss")).alias("event_start_date"))
     found = hourly_anomalies(records).where("is_anomaly").select("event", "events").collect()
     assert sorted(map(tuple, found)) == [("call", 0), ("call", 90)]
+
+
+def test_triangles_do_not_move_a_row_per_pair_of_contacts(spark):
+    # Made-up links: 60 callers who all reach the same 60 numbers, two of which know each other.
+    known = spark.range(3600).select(F.format_string("a%02d", F.expr("id div 60")).alias("hash_number_A"),
+                                     F.format_string("b%02d", F.col("id") % 60).alias("hash_number_B"))
+    records = known.unionByName(spark.createDataFrame([("b00", "b01")], known.schema))
+    former = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        result = contact_triangles(records)
+        found = {r["hash_number"]: (r["links"], r["triangles"]) for r in result.collect()}
+        formatted = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+        plan = result._jdf.queryExecution().explainString(formatted)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", former)
+    moved = [float(n) for n in re.findall(r"ShuffleQueryStage.*rowCount=([0-9.E+]+)", plan)]
+    assert found == {f"a{i:02d}": (60, 1) for i in range(60)} | {f"b{i:02d}": (60, 0) for i in range(2, 60)} | {
+        "b00": (61, 60), "b01": (61, 60)}
+    assert moved and max(moved) <= 2 * 3601
