@@ -158,3 +158,17 @@ def test_command_line(spark, data_dir):
     back = csv_scan(spark, out, delivery_columns=False)
     assert back.columns == ["hash_number_A", "number_beh_clusters", "beh_cluster_error"]
     assert back.count() == jobs.behaviour_clusters_job(spark, f"{data_dir}/sf0.001").count()
+
+
+def test_coordinates_as_delivered_and_as_degrees_fit_in_one_file(spark, tmp_path):
+    # Made-up coordinates.
+    spark.createDataFrame([("50,45", "-0.5"), ("x", None)], "LAT string, LON string").write.parquet(
+        f"{tmp_path}/call_records.parquet")
+    former = spark.conf.get("spark.sql.caseSensitive")
+    try:
+        jobs.parse_coordinates_job(spark, str(tmp_path)).write.parquet(f"{tmp_path}/degrees")
+        written = spark.read.parquet(f"{tmp_path}/degrees")
+        assert written.columns == ["LAT", "LON", "lat", "lon"]
+        assert set(map(tuple, written.collect())) == {("50,45", "-0.5", 50.45, -0.5), ("x", None, None, None)}
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", former)
