@@ -113,6 +113,14 @@ def cut_small_plan(df: DataFrame) -> DataFrame:
     return df.sparkSession.createDataFrame(df.toArrow(), df.schema)
 
 
+def cut_state(key: str, n_groups: int):
+    """How to cut the plan of a table that grows by a union in every round, with a row or a few per group.
+
+    Small ones are passed as rows; others are dealt anew, or every round would add its partitions.
+    """
+    return cut_small_plan if n_groups <= MAX_BROADCAST_KEYS else lambda df: cut_lineage(df.repartition(key))
+
+
 def farthest_first_seeds(pts: DataFrame, key: str, count: int, small_side, cut=cut_lineage) -> DataFrame:
     """(key, ``_seeds``): up to ``count`` farthest-first seeds per key, in order.
 
@@ -151,7 +159,7 @@ def _large_group_fits(points: DataFrame, key: str, features: list[str], weight:
         return F.broadcast(df) if n_groups <= MAX_BROADCAST_KEYS else df
 
     n_groups = counts.count()
-    cut = cut_small_plan if n_groups <= MAX_BROADCAST_KEYS else cut_lineage
+    cut = cut_state(key, n_groups)
 
     seeds = farthest_first_seeds(pts, key, kmax, small_side, cut)
 

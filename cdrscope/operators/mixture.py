@@ -47,10 +47,10 @@ def _large_mixtures(points: DataFrame, k: int, max_iter: int, tol: float = 1e-6)
     round scores every point against its subscriber's components with
     higher-order functions, then sums responsibilities per component with a
     grouped aggregation. Coordinates are shifted by the subscriber's mean
-    first, so second moments do not cancel. Parameters are checkpointed each
-    round; no task holds a whole subscriber.
+    first, so second moments do not cancel. The points stay where they are in
+    all rounds, which pass only parameters; no task holds a whole subscriber.
     """
-    from cdrscope.operators.kmeans import MAX_BROADCAST_KEYS, farthest_first_seeds
+    from cdrscope.operators.kmeans import MAX_BROADCAST_KEYS, cut_state, farthest_first_seeds
     from cdrscope.session import cut_lineage
 
     ridge = em.RIDGE
@@ -60,17 +60,19 @@ def _large_mixtures(points: DataFrame, k: int, max_iter: int, tol: float = 1e-6)
         F.sum("weight").cast("double").alias("_tw"),
         F.count(F.lit(1)).alias("_n"),
     )
-    pts = cut_lineage(points.join(centre, KEY).select(
-        KEY, F.array("lat", "lon").alias("_p"), F.col("weight").cast("double").alias("_w"),
-        (F.col("lat") - F.col("_cx")).alias("_x"), (F.col("lon") - F.col("_cy")).alias("_y"),
-    ))
     groups = cut_lineage(centre)
     n_groups = groups.count()
+    cut = cut_state(KEY, n_groups)
 
     def small_side(df: DataFrame) -> DataFrame:
         return F.broadcast(df) if n_groups <= MAX_BROADCAST_KEYS else df
 
-    seeds = farthest_first_seeds(pts, KEY, k, small_side)
+    pts = cut_lineage(points.join(small_side(groups), KEY).select(
+        KEY, F.array("lat", "lon").alias("_p"), F.col("weight").cast("double").alias("_w"),
+        (F.col("lat") - F.col("_cx")).alias("_x"), (F.col("lon") - F.col("_cy")).alias("_y"),
+    )).persist()
+
+    seeds = farthest_first_seeds(pts, KEY, k, small_side, cut)
     spread = pts.join(small_side(groups), KEY).groupBy(KEY).agg(
         (F.sum(F.col("_w") * F.col("_x") * F.col("_x")) / F.first("_tw")).alias("_sa"),
         (F.sum(F.col("_w") * F.col("_x") * F.col("_y")) / F.first("_tw")).alias("_sb"),
@@ -85,7 +87,7 @@ def _large_mixtures(points: DataFrame, k: int, max_iter: int, tol: float = 1e-6)
             (F.lit(1.0) / F.size("_seeds")).alias("pi"),
         ),
     )
-    state = cut_lineage(start.select(
+    state = cut(start.select(
         KEY, "_cx", "_cy", "_tw", comp.alias("_comp"),
         F.lit(None).cast("double").alias("_ll"), F.lit(False).alias("_done"),
     ))
@@ -146,8 +148,9 @@ def _large_mixtures(points: DataFrame, k: int, max_iter: int, tol: float = 1e-6)
             KEY, "_cx", "_cy", "_tw", F.transform("_comp", m_step).alias("_comp"),
             F.col("_new_ll").alias("_ll"), done.alias("_done"),
         )
-        state = cut_lineage(state.where(F.col("_done")).unionByName(updated))
+        state = cut(state.where(F.col("_done")).unionByName(updated))
 
+    pts.unpersist()
     comps = state.select(KEY, "_cx", "_cy", "_ll", F.posexplode("_comp").alias("component", "_c"))
     return comps.select(
         KEY, F.col("component").cast("int"), F.col("_c.pi").alias("weight"),

@@ -124,3 +124,13 @@ def test_tied_outlier_scores_share_the_flag(spark):
         far = marked.where("is_outlier").collect()
         assert [(r["hash_number_A"], r["lat"]) for r in far] == [("b", 3.0)]
         assert abs(far[0]["score"] - 19) < 1e-9
+
+
+def test_more_rounds_of_a_mixture_do_not_add_tasks(spark):
+    from cdrscope.operators.mixture import subscriber_mixtures
+
+    points = spark.range(400).select(
+        F.lit("a").alias("hash_number_A"), (F.col("id") % 20 + F.col("id") % 3 * 7).cast("double").alias("lat"),
+        (F.col("id") * F.col("id") % 31).cast("double").alias("lon"))
+    tasks = [subscriber_mixtures(points, max_iter=rounds, max_group_points=0).rdd.getNumPartitions() for rounds in (1, 6)]
+    assert tasks[0] == tasks[1]
