@@ -89,11 +89,11 @@ def _date_bucket() -> F.Column:
 def run_dedup(spark: SparkSession, input_folder: str, work_folder: str, **source) -> None:
     """Append each distinct record once, at its first arrival.
 
-    Within a micro-batch the earliest copy is chosen exactly; records
-    already emitted by earlier batches are then removed with an anti-join
-    on all 21 delivered columns (NULL equal to NULL). Emitted records are
-    stored by event-date bucket, so the anti-join reads only the buckets of
-    the dates in the batch instead of the whole history.
+    The rows of a micro-batch are grouped together with the records already
+    emitted, by all 21 delivered columns (NULL equal to NULL); groups without
+    an emitted record are new, and their earliest copy is kept. Emitted
+    records are stored by event-date bucket, so a batch reads only the
+    buckets of its own dates instead of the whole history.
     """
     use_utc(spark)
     folders = StreamFolders(work_folder)
@@ -102,14 +102,11 @@ def run_dedup(spark: SparkSession, input_folder: str, work_folder: str, **source
     stored_schema = T.StructType(stream.schema.fields + [T.StructField("_bucket", T.IntegerType())])
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        first = dedup.first_arrivals(batch).withColumn("_bucket", _date_bucket()).persist()
-        buckets = [r[0] for r in first.select("_bucket").distinct().collect()]
+        buckets = [r[0] for r in batch.select(_date_bucket()).distinct().collect()]
         seen = read_batches(spark, out, stored_schema).where(
             (F.col(BATCH) < batch_id) & F.col("_bucket").isin(buckets))
-        cond = [first[c].eqNullSafe(seen[c]) for c in DELIVERED_COLUMNS + ["_bucket"]]
-        new = first.join(seen, cond, "left_anti")
+        new = dedup.first_arrivals(batch, seen).withColumn("_bucket", _date_bucket())
         new.write.mode("overwrite").partitionBy("_bucket").parquet(f"{out}/{BATCH}={batch_id}")
-        first.unpersist()
 
     _start(stream, folders, each)
 

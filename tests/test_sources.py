@@ -172,3 +172,15 @@ def test_coordinates_as_delivered_and_as_degrees_fit_in_one_file(spark, tmp_path
         assert set(map(tuple, written.collect())) == {("50,45", "-0.5", 50.45, -0.5), ("x", None, None, None)}
     finally:
         spark.conf.set("spark.sql.caseSensitive", former)
+
+
+def test_known_records_are_left_out_in_one_shuffle(spark, data_dir):
+    records = first_arrivals(call_records(spark, f"{data_dir}/odd"))
+    known = records.where(F.coalesce(F.col("event") == "call", F.lit(False)))
+    new = first_arrivals(records.unionByName(records), known)
+    want = records.exceptAll(known)
+    assert known.count() and want.count()
+    assert new.exceptAll(want).count() == 0 and want.exceptAll(new).count() == 0
+    rows = call_records(spark, f"{data_dir}/odd")
+    plan = first_arrivals(rows, rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
