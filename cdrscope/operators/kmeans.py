@@ -7,13 +7,14 @@ chosen at the elbow of the cost curve. The work is spread by key:
    (``groupBy(key, features).count()``), which keeps the cost function and
    shrinks the data before any shuffle.
 2. Keys whose distinct points fit comfortably in one task
-   (``max_group_points``) are fitted by ``groupBy(key).applyInPandas`` with
-   NumPy (:mod:`cdrscope.operators.lloyd`).
+   (``max_group_points``) are dealt and sorted by key and fitted with NumPy
+   (:mod:`cdrscope.operators.lloyd`), many small keys at a time.
 3. Larger keys (a call centre, or all points as one group) are fitted with
    the same rules as DataFrame iterations: farthest-first seeds by
-   aggregation, then Lloyd rounds that join points to their key's centres,
-   assign with higher-order functions and average with a grouped sum. No
-   task ever holds all points of a key; each round is one aggregation.
+   aggregation, then Lloyd rounds. Their points are stored once in chunks of
+   bounded size; a round joins the chunks to their key's centres, assigns and
+   sums within each chunk with NumPy, and adds up the few sums per cluster.
+   No task ever holds all points of a key.
 4. ``lag`` over k gives the cost drops and ``max_by`` picks k.
 """
 
@@ -32,6 +33,10 @@ cloudpickle.register_pickle_by_value(lloyd)
 K_VALUES = [2, 3, 4, 5, 6]
 MAX_ROUNDS = 50
 MAX_GROUP_POINTS = 200_000
+# Small keys are fitted together until they have this many points.
+FITTED_TOGETHER = 20_000
+# Points of an oversized key that are kept in one row.
+CHUNK_POINTS = 20_000
 # Above this many oversized keys their list is not broadcast but joined.
 MAX_BROADCAST_KEYS = 100_000
 DROP_DECIMALS = 9
@@ -63,7 +68,7 @@ def _split_by_size(points: DataFrame, key: str, max_group_points: int):
     )
 
 
-def spread_by_key(df: DataFrame, key: str) -> DataFrame:
+def spread_by_key(df: DataFrame, *key: str) -> DataFrame:
     """Hash-partition by key into a fixed number of partitions.
 
     Weighted points are small but fitting them is compute-heavy; adaptive
@@ -74,7 +79,7 @@ def spread_by_key(df: DataFrame, key: str) -> DataFrame:
     spark = df.sparkSession
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
                 spark.sparkContext.defaultParallelism)
-    return df.repartition(parts, key)
+    return df.repartition(parts, *key)
 
 
 def _small_group_fits(points: DataFrame, key: str, features: list[str], weight: str,
@@ -86,12 +91,13 @@ def _small_group_fits(points: DataFrame, key: str, features: list[str], weight:
         T.StructField("cost", T.DoubleType()),
         T.StructField("centres", T.ArrayType(T.ArrayType(T.DoubleType()))),
     ])
-    body = lloyd.group_fits
+    whole_groups, body = lloyd.whole_groups, lloyd.group_fits
 
-    def fit(pdf):
-        return body(pdf, key, features, weight, ks, max_rounds)
+    def fit(frames):
+        for groups in whole_groups(frames, key, FITTED_TOGETHER):
+            yield body(groups, key, features, weight, ks, max_rounds)
 
-    return spread_by_key(points, key).groupBy(key).applyInPandas(fit, schema)
+    return spread_by_key(points, key).sortWithinPartitions(key).mapInPandas(fit, schema)
 
 
 def _sqdist(point: Column, centre: Column) -> Column:
@@ -121,37 +127,43 @@ def cut_state(key: str, n_groups: int):
     return cut_small_plan if n_groups <= MAX_BROADCAST_KEYS else lambda df: cut_lineage(df.repartition(key))
 
 
-def farthest_first_seeds(pts: DataFrame, key: str, count: int, small_side, cut=cut_lineage) -> DataFrame:
-    """(key, ``_seeds``): up to ``count`` farthest-first seeds per key, in order.
+def in_chunks(points: DataFrame, key: str, features: list[str], weight: str) -> DataFrame:
+    """(key, ``_chunk``, ``_points``): the weighted points of each key in lists of about CHUNK_POINTS."""
+    point = F.struct(*[F.col(c).cast("double").alias(f"_{i}") for i, c in enumerate([*features, weight])])
+    sizes = points.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / CHUNK_POINTS).alias("_chunks"))
+    chunk = F.pmod(F.xxhash64(*features), F.col("_chunks")).alias("_chunk")
+    dealt = spread_by_key(points.join(sizes, key).select(key, chunk, point.alias("_point")), key, "_chunk")
+    return dealt.groupBy(key, "_chunk").agg(F.collect_list("_point").alias("_points"))
+
+
+def farthest_first_seeds(chunks: DataFrame, key: str, count: int, small_side, cut=cut_lineage) -> DataFrame:
+    """(key, ``_seeds``): up to ``count`` farthest-first seeds per key of :func:`in_chunks`, in order.
 
     The smallest point first, then repeatedly the point farthest from its
     nearest seed, the smallest point on ties; one aggregation per seed.
-    ``pts`` holds ``_p``, the point as a double array.
     """
-    seeds = cut(pts.groupBy(key).agg(F.array(F.min("_p")).alias("_seeds")))
+    body = lloyd.farthest_points
+    schema = T.StructType([chunks.schema[key], T.StructField("_next", T.ArrayType(T.DoubleType())),
+                           T.StructField("_far", T.DoubleType())])
+
+    def pick(seeded: DataFrame) -> DataFrame:
+        found = seeded.select(key, "_points", "_seeds").mapInArrow(lambda batches: body(batches, key), schema)
+        return found.groupBy(key).agg(
+            F.min_by("_next", F.struct(-F.col("_far"), F.col("_next"))).alias("_next"), F.max("_far").alias("_far"))
+
+    none = F.lit(None).cast("array<array<double>>")
+    seeds = cut(pick(chunks.withColumn("_seeds", none)).select(key, F.array("_next").alias("_seeds")))
     for _ in range(count - 1):
-        scored = pts.join(small_side(seeds), key).withColumn("_d", nearest_centre(F.col("_p"), F.col("_seeds"))["d"])
-        pick = scored.groupBy(key).agg(
-            F.first("_seeds").alias("_seeds"),
-            F.min_by("_p", F.struct(-F.col("_d"), F.col("_p"))).alias("_next"),
-            F.max("_d").alias("_far"),
-        )
-        seeds = cut(pick.select(
-            key,
-            F.when(F.col("_far") > 0, F.concat("_seeds", F.array("_next")))
-            .otherwise(F.col("_seeds")).alias("_seeds"),
-        ))
+        more = F.when(F.col("_far") > 0, F.concat("_seeds", F.array("_next"))).otherwise(F.col("_seeds"))
+        seeds = cut(seeds.join(pick(chunks.join(small_side(seeds), key)), key).select(key, more.alias("_seeds")))
     return seeds
 
 
 def _large_group_fits(points: DataFrame, key: str, features: list[str], weight: str,
                        ks: list[int], max_rounds: int) -> DataFrame:
     """Distributed version of :func:`lloyd.group_fits` for oversized keys."""
-    pts = cut_lineage(points.select(
-        F.col(key), F.array(*[F.col(f).cast("double") for f in features]).alias("_p"),
-        F.col(weight).cast("double").alias("_w"),
-    )).persist()
-    counts = cut_lineage(pts.groupBy(key).agg(F.count(F.lit(1)).alias("_n")))
+    chunks = cut_lineage(in_chunks(points, key, features, weight)).persist()
+    counts = cut_lineage(chunks.groupBy(key).agg(F.sum(F.size("_points")).alias("_n")))
     kmax = max(ks)
 
     def small_side(df: DataFrame) -> DataFrame:
@@ -161,7 +173,7 @@ def _large_group_fits(points: DataFrame, key: str, features: list[str], weight:
     n_groups = counts.count()
     cut = cut_state(key, n_groups)
 
-    seeds = farthest_first_seeds(pts, key, kmax, small_side, cut)
+    seeds = farthest_first_seeds(chunks, key, kmax, small_side, cut)
 
     each_k = F.explode(F.array(*[F.lit(k) for k in ks])).alias("k")
     state = cut(
@@ -171,22 +183,24 @@ def _large_group_fits(points: DataFrame, key: str, features: list[str], weight:
                 F.lit(None).cast("long").alias("_sig"), F.lit(False).alias("_done"),
                 F.lit(None).cast("double").alias("_cost"))
     )
-    dims = len(features)
+    body = lloyd.cluster_sums
+    sums_schema = T.StructType([
+        points.schema[key], T.StructField("k", T.IntegerType()), T.StructField("_i", T.IntegerType()),
+        T.StructField("_s", T.ArrayType(T.DoubleType())), T.StructField("_ws", T.DoubleType()),
+        T.StructField("_cc", T.DoubleType()), T.StructField("_h", T.LongType())])
     for round_no in range(max_rounds + 1):
         active = state.where(~F.col("_done"))
-        if active.limit(1).count() == 0:
+        if active.isEmpty():
             break
-        assigned = pts.join(small_side(active.select(key, "k", "_c")), key)
-        assigned = assigned.withColumn("_near", nearest_centre(F.col("_p"), F.col("_c")))
-        per_cluster = assigned.groupBy(key, "k", F.col("_near")["i"].alias("_i")).agg(
-            *[F.sum(F.col("_w") * F.col("_p")[j]).alias(f"_s{j}") for j in range(dims)],
-            F.sum("_w").alias("_ws"),
-            F.sum(F.col("_w") * F.col("_near")["d"]).alias("_cc"),
-            F.bit_xor(F.xxhash64(F.col("_p"), F.col("_near")["i"])).alias("_h"),
+        fits = active.groupBy(key).agg(F.collect_list(F.struct("k", "_c")).alias("_fits"))
+        sums = chunks.join(small_side(fits), key).mapInArrow(lambda batches: body(batches, key), sums_schema)
+        per_cluster = sums.groupBy(key, "k", "_i").agg(
+            *[F.sum(F.col("_s")[j]).alias(f"_s{j}") for j in range(len(features))],
+            F.sum("_ws").alias("_ws"), F.sum("_cc").alias("_cc"), F.bit_xor("_h").alias("_h"),
         )
         means = per_cluster.select(
             key, "k", "_i", "_h", "_cc",
-            F.array(*[F.col(f"_s{j}") / F.col("_ws") for j in range(dims)]).alias("_m"),
+            F.array(*[F.col(f"_s{j}") / F.col("_ws") for j in range(len(features))]).alias("_m"),
         )
         per_group = means.groupBy(key, "k").agg(
             F.map_from_entries(F.collect_list(F.struct("_i", "_m"))).alias("_means"),
@@ -210,7 +224,7 @@ def _large_group_fits(points: DataFrame, key: str, features: list[str], weight:
         )
         state = cut(state.where(F.col("_done")).unionByName(updated))
 
-    pts.unpersist()
+    chunks.unpersist()
     done = state.select(key, "k", F.col("_cost").alias("cost"), F.col("_c").alias("centres"))
     zero = (
         counts.select("*", each_k).where(F.col("k") >= F.col("_n"))

@@ -50,7 +50,7 @@ def _large_mixtures(points: DataFrame, k: int, max_iter: int, tol: float = 1e-6)
     first, so second moments do not cancel. The points stay where they are in
     all rounds, which pass only parameters; no task holds a whole subscriber.
     """
-    from cdrscope.operators.kmeans import MAX_BROADCAST_KEYS, cut_state, farthest_first_seeds
+    from cdrscope.operators.kmeans import MAX_BROADCAST_KEYS, cut_state, farthest_first_seeds, in_chunks
     from cdrscope.session import cut_lineage
 
     ridge = em.RIDGE
@@ -68,11 +68,12 @@ def _large_mixtures(points: DataFrame, k: int, max_iter: int, tol: float = 1e-6)
         return F.broadcast(df) if n_groups <= MAX_BROADCAST_KEYS else df
 
     pts = cut_lineage(points.join(small_side(groups), KEY).select(
-        KEY, F.array("lat", "lon").alias("_p"), F.col("weight").cast("double").alias("_w"),
+        KEY, F.col("weight").cast("double").alias("_w"),
         (F.col("lat") - F.col("_cx")).alias("_x"), (F.col("lon") - F.col("_cy")).alias("_y"),
     )).persist()
 
-    seeds = farthest_first_seeds(pts, KEY, k, small_side, cut)
+    chunks = cut_lineage(in_chunks(points, KEY, ["lat", "lon"], "weight"))
+    seeds = farthest_first_seeds(chunks, KEY, k, small_side, cut)
     spread = pts.join(small_side(groups), KEY).groupBy(KEY).agg(
         (F.sum(F.col("_w") * F.col("_x") * F.col("_x")) / F.first("_tw")).alias("_sa"),
         (F.sum(F.col("_w") * F.col("_x") * F.col("_y")) / F.first("_tw")).alias("_sb"),

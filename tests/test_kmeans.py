@@ -204,3 +204,27 @@ def test_mixed_paths_equal_single_path(spark, data_dir):
     for k in one:
         assert one[k][0] == mixed[k][0]
         assert one[k][1] == pytest.approx(mixed[k][1], rel=1e-9, abs=1e-9)
+
+
+def test_groups_stay_whole_and_are_fitted_together():
+    """Made-up groups of 1 to 9 rows, in frames that cut through them."""
+    import pandas as pd
+
+    from cdrscope.operators import lloyd
+
+    rows = pd.DataFrame({"g": [f"g{n}" for n in range(1, 10) for _ in range(n)]})
+    frames = list(lloyd.whole_groups((rows[i:i + 4] for i in range(0, len(rows), 4)), "g", 10))
+    assert pd.concat(frames)["g"].tolist() == rows["g"].tolist()
+    groups = [sorted(set(frame["g"])) for frame in frames]
+    assert groups == [["g1", "g2", "g3", "g4"], ["g5"], ["g6"], ["g7"], ["g8"], ["g9"]]
+
+
+def test_large_group_is_fitted_in_chunks(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "CHUNK_POINTS", 10)
+    rng = random.Random(3)
+    points = [(round(rng.gauss(20 * (i % 3), 3), 1), round(rng.gauss(0, 3), 1)) for i in range(150)]
+    df = spark.createDataFrame([("g", *p) for p in points], "g string, x double, y double")
+    weighted = kmeans.weighted_points(df, "g", ["x", "y"])
+    assert kmeans.in_chunks(weighted, "g", ["x", "y"], "weight").count() > 5
+    got = {r["k"]: r["cost"] for r in kmeans.group_costs(weighted, "g", ["x", "y"], max_group_points=20).collect()}
+    assert [got[k] for k in range(2, 7)] == pytest.approx(_python_costs(points), rel=1e-9, abs=1e-9)
