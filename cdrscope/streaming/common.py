@@ -194,13 +194,13 @@ class DayHistory:
         dated = rows.withColumn("_day", self._day())
         dated.repartition("_day").write.mode("overwrite").partitionBy("_day").parquet(
             f"{self.folder}/rows/{BATCH}={batch_id}")
-        last = dated.groupBy(self.key, "_day").agg(F.max(F.struct(*self.order)).alias("_last"))
+        # The stored rows are typed and lie by day; the delivered files are not read again.
+        last = self.batch_rows(batch_id).groupBy(self.key, "_day").agg(F.max(F.struct(*self.order)).alias("_last"))
         write_batch(last, f"{self.folder}/last", batch_id)
 
     def batch_rows(self, batch_id: int) -> DataFrame:
         # A batch without a usable row has no file to take the schema from.
-        return self.spark.read.schema(self.schema).parquet(
-            f"{self.folder}/rows/{BATCH}={batch_id}").drop("_day")
+        return self.spark.read.schema(self.schema).parquet(f"{self.folder}/rows/{BATCH}={batch_id}")
 
     def _rows_from(self, cut: Cut, batch_id: int) -> DataFrame:
         stored = read_batches(self.spark, f"{self.folder}/rows", self.schema)

@@ -12,7 +12,7 @@ from cdrscope.operators import sessions as session_ops
 from cdrscope.sources.csv_io import csv_scan
 from cdrscope.sources.tables import DELIVERED_COLUMNS, RECORD_COLUMNS
 from cdrscope.streaming import jobs as streams
-from cdrscope.streaming.common import RECORD_SCHEMA, record_stream
+from cdrscope.streaming.common import RECORD_SCHEMA, DayHistory, record_stream
 from tests.compare import assert_same_rows, spark_rows
 
 # Made-up deliveries: subscriber, event time text, LAT, LON, file, arrival.
@@ -133,3 +133,21 @@ def test_profile_ingest_and_dedup_streams(spark):
     assert_same_rows(spark_rows(streams.dedup_table(spark, work).select(*cols), cols), spark_rows(want, cols))
     work = _deliver_and_run(spark, streams.run_ingest)
     assert streams.ingest_table(spark, work).count() == 11
+
+
+def test_history_takes_the_rows_of_a_batch_once(spark):
+    """Made-up events of two days; a delivered row is read and typed only once."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    events = spark.sql("select k, timestamp '2017-12-04 23:00:00' + make_dt_interval(0, id) as t "
+                       "from range(3) lateral view explode(array('a', 'b')) as k")
+    history = DayHistory(spark, tempfile.mkdtemp(prefix="cdrscope-history-"), events.schema, "k", "t", ["t"])
+    history.append(events.mapInArrow(count, events.schema), 0)
+    assert seen.value == history.batch_rows(0).count() == 6
+    last = spark.read.parquet(f"{history.folder}/last").select("k", F.hour("_last.t")).collect()
+    assert sorted(map(tuple, last)) == [("a", 1), ("a", 23), ("b", 1), ("b", 23)]
