@@ -12,9 +12,13 @@ distributed like any other Spark job.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import partial
+from multiprocessing.pool import ThreadPool
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark import inheritable_thread_target
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
     GBTClassifier,
     LogisticRegression,
@@ -25,7 +29,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import ParamGridBuilder
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cdrscope.operators.apps import active_subscribers, app_usage_tfidf, chi_square_top_apps
@@ -43,6 +47,7 @@ LABEL_METADATA = {"ml_attr": {"type": "nominal", "name": "label", "vals": ["0",
 FOLDS = 3
 VALIDATION_PARTS = 5
 ROWS_PER_TASK = 20_000
+FITS_AT_ONCE = 4
 
 
 def staff_features(counts: DataFrame, labels: DataFrame, cluster_features: DataFrame,
@@ -93,6 +98,22 @@ def _estimator(family: str):
     raise ValueError(f"unknown model family: {family}")
 
 
+def _at_once(spark: SparkSession, call: Callable, items: Iterable) -> list:
+    """``call(item)`` of every item, in order, with several running at a time.
+
+    A fit is a long row of short jobs, which leave most of a cluster idle.
+    """
+    # Wrapped one by one: each thread needs job properties of its own.
+    calls = [inheritable_thread_target(spark)(partial(call, item)) for item in items]
+    with ThreadPool(FITS_AT_ONCE) as pool:
+        return pool.map(lambda run: run(), calls, chunksize=1)
+
+
+def _compact(rows: DataFrame, count: int) -> DataFrame:
+    """Solvers run a job per iteration, so few rows are best kept in few tasks."""
+    return rows.repartition(count // ROWS_PER_TASK + 1).persist()
+
+
 def _with_parts(rows: DataFrame, key: str, parts: int) -> DataFrame:
     """Add ``_part``, dealing the rows of each label evenly, from part 0 on.
 
@@ -113,15 +134,18 @@ def tune(family: str, rows: DataFrame, key: str = KEY) -> tuple[object, dict, li
     count = rows.count()
     if count < parts:
         return model, grid[0], []
-    # Solvers run a job per iteration, so few rows are best kept in few tasks.
-    dealt = _with_parts(rows, key, parts).repartition(count // ROWS_PER_TASK + 1).persist()
-    sums = [0.0] * len(grid)
-    for part in held_out:
-        learn, check = dealt.where(F.col("_part") != part), dealt.where(F.col("_part") == part)
-        for i, fitted in model.fitMultiple(learn, grid):
-            # Parts that hold one label only say nothing about a setting.
-            sums[i] += _auc(fitted.transform(check)) or 0.0
+    dealt = _compact(_with_parts(rows, key, parts), count)
+    # Parts that hold one label only say nothing about a setting.
+    labels = dict(dealt.groupBy("_part").agg(F.count_distinct("label")).collect())
+
+    def area(trial: tuple[int, dict]) -> float:
+        part, setting = trial
+        fitted = model.fit(dealt.where(F.col("_part") != part), setting)
+        return _area_under_roc(fitted.transform(dealt.where(F.col("_part") == part))) if labels.get(part) == 2 else 0.0
+
+    areas = _at_once(rows.sparkSession, area, [(part, setting) for part in held_out for setting in grid])
     dealt.unpersist()
+    sums = [sum(areas[i::len(grid)]) for i in range(len(grid))]
     means = [s / len(held_out) for s in sums]
     return model, grid[means.index(max(means))], means
 
@@ -137,16 +161,17 @@ class StaffModel:
     setting: dict | None = None
 
 
-def _auc(scored: DataFrame) -> float | None:
-    labels = scored.select("label").distinct().count()
-    if labels < 2:
-        return None
+def _area_under_roc(scored: DataFrame) -> float:
     # Naive Bayes' raw predictions are not comparable between rows; probabilities are.
     evaluator = BinaryClassificationEvaluator(
         labelCol="label", rawPredictionCol="probability", metricName="areaUnderROC")
     return float(evaluator.evaluate(scored))
 
 
+def _auc(scored: DataFrame) -> float | None:
+    return _area_under_roc(scored) if scored.select("label").distinct().count() == 2 else None
+
+
 def split_labelled(features: DataFrame) -> list[DataFrame]:
     """The labelled rows to learn from, and those held out; the same for every model family."""
     return features.where(F.col("label").isNotNull()).randomSplit([1 - HELD_OUT, HELD_OUT], seed=SEED)
@@ -161,9 +186,11 @@ def train(features: DataFrame, family: str, key: str = KEY) -> StaffModel:
         return StaffModel(family, None, None, 0.0)
     assembler = VectorAssembler(
         inputCols=_feature_columns(features, key), outputCol="features", handleInvalid="keep")
-    model, best, _ = tune(family, assembler.transform(train_rows), key)
+    learn = _compact(assembler.transform(train_rows).select(key, "label", "features"), sum(r["count"] for r in seen))
+    model, best, _ = tune(family, learn, key)
     setting = {param.name: value for param, value in best.items()}
-    fitted = Pipeline(stages=[assembler, model.copy(best)]).fit(train_rows)
+    fitted = PipelineModel([assembler, model.fit(learn, best)])
+    learn.unpersist()
     if len(seen) < 2:
         return StaffModel(family, fitted, None, seen[0]["label"], setting)
     return StaffModel(family, fitted, _auc(fitted.transform(test_rows)), None, setting)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from threading import Barrier
 
 from pyspark.sql import functions as F
 
@@ -64,3 +65,15 @@ def test_model_report(spark, monkeypatch):
     assert bayes["max_depth"] is forest["smoothing"] is forest["regularisation"] is None
     alike = staff.compare_models(features.where("label is null or label = 1")).collect()
     assert all(sum(r[1:3]) == 24 and r[3:] == (None,) * 5 for r in alike)
+
+
+def test_settings_are_tried_side_by_side(spark, monkeypatch):
+    """Made-up subscribers; each trial waits until the other three have come as far."""
+    from pyspark.ml.feature import VectorAssembler
+
+    met = Barrier(4)
+    monkeypatch.setattr(staff, "_area_under_roc", lambda scored: float(met.wait(timeout=60) >= 0))
+    rows = [(f"s{i}", float(i % 2), float(i % 2)) for i in range(10)]
+    table = spark.createDataFrame(rows, "hash_number_A string, label double, a double")
+    features = VectorAssembler(inputCols=["a"], outputCol="features").transform(table)
+    assert staff.tune("random_forest", features)[2] == [1.0] * 4
