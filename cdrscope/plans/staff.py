@@ -196,6 +196,11 @@ def train(features: DataFrame, family: str, key: str = KEY) -> StaffModel:
     return StaffModel(family, fitted, _auc(fitted.transform(test_rows)), None, setting)
 
 
+def train_all(features: DataFrame, key: str = KEY) -> list[StaffModel]:
+    """Every model family fitted on the same rows, side by side."""
+    return _at_once(features.sparkSession, lambda family: train(features, family, key), MODEL_FAMILIES)
+
+
 def score(model: PipelineModel | None, features: DataFrame, key: str = KEY,
           only_label: float | None = None) -> DataFrame:
     """(key, probability of label 1, prediction = probability >= 0.5).
@@ -265,11 +270,9 @@ def train_and_score(features: DataFrame, family: str, model_path: str | None = N
 def predict_with_best(features: DataFrame, model_root: str, key: str = KEY,
                       output_path: str | None = None) -> tuple[DataFrame, StaffModel]:
     """Fit and save all four families, reload the best one and score with it."""
-    fitted = []
-    for family in MODEL_FAMILIES:
-        m = train(features, family, key)
-        save(m, f"{model_root}/{family}")
-        fitted.append(m)
+    fitted = train_all(features, key)
+    for model in fitted:
+        save(model, f"{model_root}/{model.family}")
     best = best_of(fitted)
     loaded = PipelineModel.load(f"{model_root}/{best.family}") if best.model is not None else None
     scores = score(loaded, features, key, best.only_label)

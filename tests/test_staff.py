@@ -77,3 +77,21 @@ def test_settings_are_tried_side_by_side(spark, monkeypatch):
     table = spark.createDataFrame(rows, "hash_number_A string, label double, a double")
     features = VectorAssembler(inputCols=["a"], outputCol="features").transform(table)
     assert staff.tune("random_forest", features)[2] == [1.0] * 4
+
+
+def _wait_for_all(monkeypatch):
+    """Let each family's training wait until all four have begun."""
+    met = Barrier(4)
+
+    def train(features, family, key):
+        met.wait(timeout=60)
+        return staff.StaffModel(family, None, {"gbt": 0.9}.get(family), 0.0, {})
+
+    monkeypatch.setattr(staff, "train", train)
+
+
+def test_best_model_comes_from_families_trained_side_by_side(spark, monkeypatch):
+    _wait_for_all(monkeypatch)
+    features = spark.createDataFrame([("s1", 1.0, 0.0)], "hash_number_A string, label double, a double")
+    scores, best = staff.predict_with_best(features, tempfile.mkdtemp(prefix="cdrscope-models-"))
+    assert best.family == "gbt" and scores.count() == 1
