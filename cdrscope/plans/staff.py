@@ -250,11 +250,14 @@ def compare_models(features: DataFrame, key: str = KEY) -> DataFrame:
     learn, held_out = split_labelled(features)
     sizes = (learn.count(), held_out.count())
     separable = learn.select("label").distinct().count() == 2
+    if separable:
+        models = train_all(features, key)
+    else:
+        models = [StaffModel(family, None, None, setting={}) for family in MODEL_FAMILIES]
     rows = []
-    for family in MODEL_FAMILIES:
-        fitted = train(features, family, key) if separable else StaffModel(family, None, None, setting={})
+    for fitted in models:
         chosen = [fitted.setting.get(name) for name in ("regParam", "elasticNetParam", "smoothing", "maxDepth")]
-        rows.append((MODEL_NAMES[family], *sizes, fitted.held_out_auc, *chosen))
+        rows.append((MODEL_NAMES[fitted.family], *sizes, fitted.held_out_auc, *chosen))
     return features.sparkSession.createDataFrame(rows, REPORT_COLUMNS)
 
 

@@ -95,3 +95,11 @@ def test_best_model_comes_from_families_trained_side_by_side(spark, monkeypatch)
     features = spark.createDataFrame([("s1", 1.0, 0.0)], "hash_number_A string, label double, a double")
     scores, best = staff.predict_with_best(features, tempfile.mkdtemp(prefix="cdrscope-models-"))
     assert best.family == "gbt" and scores.count() == 1
+
+
+def test_report_trains_the_families_side_by_side(spark, monkeypatch):
+    """Made-up subscribers of both labels."""
+    _wait_for_all(monkeypatch)
+    rows = [(f"s{i}", float(i % 2), 0.0) for i in range(40)]
+    report = staff.compare_models(spark.createDataFrame(rows, "hash_number_A string, label double, a double"))
+    assert [r["model"] for r in report.collect()] == [staff.MODEL_NAMES[f] for f in staff.MODEL_FAMILIES]
