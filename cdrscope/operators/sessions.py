@@ -61,6 +61,24 @@ def sessions(
     )
 
 
+def merged_sessions(parts: DataFrame, within: list[str], gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Sessions put together from parts: ``within`` columns, session_start, session_end, events.
+
+    Parts with equal ``within`` columns (the key among them) belong together if
+    they overlap or are at most ``gap_seconds`` apart. A single event is a part
+    that starts and ends at its time. Each such group is ordered in one task.
+    """
+    ordered = Window.partitionBy(*within).orderBy("session_start")
+    until = F.max("session_end").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    idle = F.col("session_start") - until
+    opens = until.isNull() | (idle > F.make_dt_interval(secs=F.lit(gap_seconds)))
+    rows = parts.withColumn("_opened", F.when(opens, F.col("session_start")))
+    rows = rows.withColumn("_start", F.max("_opened").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+    return rows.groupBy(*within, "_start").agg(
+        F.max("session_end").alias("session_end"), F.sum("events").alias("events")
+    ).withColumnRenamed("_start", "session_start")
+
+
 def session_features(session_rows: DataFrame, key: str = KEY) -> DataFrame:
     """Per subscriber: sessions, average and longest length in seconds, events per session."""
     length = F.unix_timestamp("session_end") - F.unix_timestamp("session_start")

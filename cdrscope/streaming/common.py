@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -88,43 +90,24 @@ def latest_per_group(versions: DataFrame, group: list[str]) -> DataFrame:
     return kept.select(*[F.col(f"v.`{c}`").alias(c) for c in versions.columns if c != BATCH])
 
 
-def write_replacing(rows: DataFrame, markers: DataFrame, folder: str, batch_id: int,
-                    day_of: str | None = None) -> None:
+def write_replacing(rows: DataFrame, markers: DataFrame, folder: str, batch_id: int) -> None:
     """Write a batch's rows and its replace-from markers (key, ``_from``).
 
     A marker says: from this time on, this batch's rows for the key replace
-    every row written for the key by earlier batches. With ``day_of``, rows
-    are stored by the UTC day of that timestamp column (``_day``), so
-    readers can skip whole days.
+    every row written for the key by earlier batches.
     """
-    if day_of is None:
-        write_batch(rows, f"{folder}/rows", batch_id)
-    else:
-        from cdrscope.functions import event_date
-
-        dated = rows.withColumn("_day", event_date(F.col(day_of))).repartition("_day")
-        dated.write.mode("overwrite").partitionBy("_day").parquet(f"{folder}/rows/{BATCH}={batch_id}")
+    write_batch(rows, f"{folder}/rows", batch_id)
     write_batch(markers, f"{folder}/markers", batch_id)
 
 
 def current_rows(spark: SparkSession, folder: str, key: str, time: str,
-                 schema: T.StructType, marker_schema: T.StructType,
-                 since_day=None) -> DataFrame:
+                 schema: T.StructType, marker_schema: T.StructType) -> DataFrame:
     """Rows not replaced by a later batch's marker for their key.
 
     A row written by batch b at time t is current unless a batch b' > b
-    wrote a marker for the same key with ``_from <= t``. For rows stored by
-    day, ``since_day`` reads only the days from that date on.
+    wrote a marker for the same key with ``_from <= t``.
     """
-    if since_day is not None or "_day" in schema.fieldNames():
-        stored_schema = schema if "_day" in schema.fieldNames() else T.StructType(
-            schema.fields + [T.StructField("_day", T.DateType())])
-        rows = read_batches(spark, f"{folder}/rows", stored_schema)
-        if since_day is not None:
-            rows = rows.where(F.col("_day") >= F.lit(since_day))
-        rows = rows.drop("_day").alias("r")
-    else:
-        rows = read_batches(spark, f"{folder}/rows", schema).alias("r")
+    rows = read_batches(spark, f"{folder}/rows", schema).alias("r")
     markers = read_batches(spark, f"{folder}/markers", marker_schema).alias("m")
     replaced = (
         (F.col(f"r.{key}") == F.col(f"m.{key}"))
@@ -132,7 +115,7 @@ def current_rows(spark: SparkSession, folder: str, key: str, time: str,
         & (F.col("m._from") <= F.col(f"r.{time}"))
     )
     kept = rows.join(markers, replaced, "left_anti")
-    return kept.select(*[F.col(f"r.`{c}`").alias(c) for c in schema.fieldNames() if c != "_day"])
+    return kept.select(*[F.col(f"r.`{c}`").alias(c) for c in schema.fieldNames()])
 
 
 def semi_join_keys(rows: DataFrame, keys: DataFrame, key: str, broadcast_limit: int = 1_000_000) -> DataFrame:
@@ -225,6 +208,49 @@ class DayHistory:
         return earlier.unionByName(same_day).groupBy(self.key).agg(F.max("_a").alias("_a"))
 
 
+class DayVersions:
+    """A table stored by day, of which each micro-batch replaces the days it changes.
+
+    A day's rows are those of the newest batch that wrote the day. Which
+    days a batch wrote is kept in a small table, so readers open the
+    folders of current rows only.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: T.StructType, rows_per_file: int = 1_000_000):
+        self.spark, self.folder, self.rows_per_file = spark, folder, rows_per_file
+        self.schema = T.StructType(schema.fields + [T.StructField("_day", T.DateType())])
+
+    def current(self, days: Iterable[date] | None = None, before: int | None = None) -> DataFrame:
+        """The rows of ``days`` (by default all), as they were before batch ``before``."""
+        written = read_batches(self.spark, f"{self.folder}/days", T.StructType([self.schema["_day"]]))
+        if before is not None:
+            written = written.where(F.col(BATCH) < before)
+        newest = dict(written.groupBy("_day").agg(F.max(BATCH)).collect())
+        paths = [f"{self.folder}/rows/{BATCH}={newest[day]}/_day={day}"
+                 for day in (newest if days is None else days) if day in newest]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        rows = self.spark.read.schema(self.schema).option("basePath", f"{self.folder}/rows").parquet(*paths)
+        return rows.select(*self.schema.fieldNames())
+
+    def replace(self, new: DataFrame, sizes: dict[date, int], batch_id: int, key: str,
+                merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Write ``merge`` of the stored and ``new`` rows of each day in ``sizes`` (its number of new rows).
+
+        ``merge`` gets the rows with ``_day`` and ``_part``, a share of the keys
+        that is small enough for one task and file, and must keep both.
+        """
+        if not sizes:
+            return
+        parts = max(sizes.values()) // self.rows_per_file + 1
+        rows = self.current(sizes, batch_id).unionByName(new)
+        rows = rows.withColumn("_part", F.pmod(F.xxhash64(key), F.lit(parts))).repartition("_day", "_part")
+        merge(rows).drop("_part").write.mode("overwrite").partitionBy("_day").parquet(
+            f"{self.folder}/rows/{BATCH}={batch_id}")
+        changed = self.spark.createDataFrame([(day,) for day in sizes], T.StructType([self.schema["_day"]]))
+        write_batch(changed.coalesce(1), f"{self.folder}/days", batch_id)
+
+
 def run_to_end(query) -> None:
     """Wait for an available-now query to finish and surface its failure."""
     query.awaitTermination()

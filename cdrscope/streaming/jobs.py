@@ -26,6 +26,7 @@ from cdrscope.streaming.common import (
     BATCH,
     Cut,
     DayHistory,
+    DayVersions,
     StreamFolders,
     current_rows,
     latest_per_group,
@@ -222,63 +223,45 @@ def movement_table(spark: SparkSession, work_folder: str) -> DataFrame:
                         _marker_schema(schema[KEY].dataType))
 
 
+SESSION_SCHEMA = T.StructType([
+    T.StructField(KEY, T.StringType()), T.StructField("session_start", T.TimestampType()),
+    T.StructField("session_end", T.TimestampType()), T.StructField("events", T.LongType())])
+
+
 def run_sessions(spark: SparkSession, input_folder: str, work_folder: str, **source) -> None:
     """Sessions with a 300-second gap; late rows may extend or merge sessions.
 
-    Per subscriber with new events, sessions are rebuilt from a cut: the
-    earliest new event, or, when that event is within the gap of the stored
-    event before it, the start of that event's current session. Rebuilt
-    sessions replace all earlier output of the subscriber from the cut on.
-    Stored events are kept by event day with a per-day last-event summary.
+    Sessions are stored by UTC day, cut at midnight, so the events of a day
+    change that day's sessions only. A batch merges its events into the stored
+    sessions of their days and replaces these days. Events aren't kept.
     """
     use_utc(spark)
     folders = StreamFolders(work_folder)
-    out_folder = folders.table("sessions")
-    stream = record_stream(spark, input_folder, **source)
-    ev_schema = session_ops.timed_events(spark.createDataFrame([], stream.schema)).schema
-    markers_schema = _marker_schema(ev_schema[KEY].dataType)
-    sessions_schema = T.StructType([
-        T.StructField(KEY, ev_schema[KEY].dataType), T.StructField("session_start", T.TimestampType()),
-        T.StructField("session_end", T.TimestampType()), T.StructField("events", T.LongType())])
-    history = DayHistory(spark, folders.table("history"), ev_schema, KEY, "event_time", ["event_time"])
-    gap = session_ops.SESSION_GAP_SECONDS
+    days = DayVersions(spark, folders.table("sessions"), SESSION_SCHEMA)
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return session_ops.merged_sessions(rows, ["_day", "_part", KEY])
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        history.append(session_ops.timed_events(batch), batch_id)
-        first = Cut(history.batch_rows(batch_id).groupBy(KEY).agg(F.min("event_time").alias("_from")), KEY)
-        last = history.last_before(first, batch_id).select(KEY, F.col("_a.event_time").alias("_last"))
-        joins = first.table.join(last, KEY).where(
-            F.unix_timestamp("_from") - F.unix_timestamp("_last") <= gap).persist()
-        # The session holding an event ends on or after it: skip earlier end days.
-        since = joins.agg(F.min(event_date(F.col("_last")))).first()[0]
-        if since is None:
-            # No new event joins a stored session: rebuild from the new events.
-            cut = first
-        else:
-            current = current_rows(spark, out_folder, KEY, "session_start", sessions_schema,
-                                   markers_schema, since_day=since)
-            open_start = current.join(joins, KEY).where(F.col("session_start") <= F.col("_last")).groupBy(
-                KEY).agg(F.max("session_start").alias("_open"))
-            cut = Cut(first.table.join(open_start, KEY, "left").select(
-                KEY, F.coalesce("_open", "_from").alias("_from")), KEY)
-        rebuilt = session_ops.sessions(history.tail(cut, batch_id).select(KEY, "event_time"))
-        write_replacing(rebuilt.select(*SESSION_COLUMNS), cut.table, out_folder, batch_id,
-                        day_of="session_end")
-        joins.unpersist()
-        if cut is not first:
-            cut.release()
-        first.release()
+        events = session_ops.timed_events(batch).select(
+            KEY, F.col("event_time").alias("session_start"), F.col("event_time").alias("session_end"),
+            F.lit(1).cast("long").alias("events"), event_date("event_time").alias("_day")).persist()
+        sizes = dict(events.groupBy("_day").count().collect())
+        days.replace(events, sizes, batch_id, KEY, merge)
+        events.unpersist()
 
-    _start(stream, folders, each)
+    _start(record_stream(spark, input_folder, **source), folders, each)
 
 
 def sessions_table(spark: SparkSession, work_folder: str) -> DataFrame:
-    """The current sessions."""
-    folders = StreamFolders(work_folder)
-    rows = spark.read.parquet(f"{folders.table('sessions')}/rows")
-    schema = T.StructType([f for f in rows.schema.fields if f.name != BATCH])
-    return current_rows(spark, folders.table("sessions"), KEY, "session_start", schema,
-                        _marker_schema(schema[KEY].dataType)).select(*SESSION_COLUMNS)
+    """The current sessions, those that run past midnight in one piece."""
+    rows = DayVersions(spark, StreamFolders(work_folder).table("sessions"), SESSION_SCHEMA).current()
+    gap = session_ops.SESSION_GAP_SECONDS
+    # Only what lies within the gap of a midnight can go on in another day.
+    at_midnight = ((F.pmod(F.unix_timestamp("session_start"), F.lit(86400)) < gap)
+                   | (F.pmod(F.unix_timestamp("session_end"), F.lit(86400)) >= 86400 - gap))
+    joined = session_ops.merged_sessions(rows.where(at_midnight), [KEY])
+    return rows.where(~at_midnight).select(*SESSION_COLUMNS).unionByName(joined)
 
 
 def run_geo_incremental(spark: SparkSession, input_folder: str, work_folder: str, **source) -> None:

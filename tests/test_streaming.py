@@ -82,6 +82,21 @@ def test_session_stream(spark):
     assert_same_rows(spark_rows(got.select(*cols), cols), spark_rows(want, cols))
 
 
+def test_late_events_change_only_the_sessions_of_their_days(spark):
+    """Made-up events around midnight; the last one, late, joins two sessions of different days."""
+    times = [["04DEC17:23:50:00", "05DEC17:00:01:00", "05DEC17:12:00:00", "07DEC17:09:00:00"],
+             ["04DEC17:23:57:00"], ["04DEC17:23:53:00"]]
+    deliveries = [[("a", t, "1.0", "1.0", f"f{i}", "2017-12-08 09:00:00") for t in day] for i, day in enumerate(times)]
+    work = _deliver_and_run(spark, streams.run_sessions, deliveries)
+    rows = streams.sessions_table(spark, work).orderBy("session_start").select(
+        F.date_format("session_start", "dd HH:mm"), F.date_format("session_end", "dd HH:mm"), "events").collect()
+    assert [tuple(r) for r in rows] == [
+        ("04 23:50", "05 00:01", 4), ("05 12:00", "05 12:00", 1), ("07 09:00", "07 09:00", 1)]
+    # Nothing but the sessions of the late event's day is written again.
+    written = [name for _, folders, _ in os.walk(work) for name in folders if name.startswith("_day=")]
+    assert sorted(written) == ["_day=2017-12-04"] * 3 + ["_day=2017-12-05", "_day=2017-12-07"]
+
+
 def test_movement_stream(spark):
     work = _deliver_and_run(spark, streams.run_movement)
     got = streams.movement_table(spark, work)
